@@ -32,11 +32,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context), if any.
 
-    The library writes intermediate tables only below this folder, so on a
-    cluster they land on shared storage that survives executor loss.
+    The library cuts lineage and writes intermediate tables only below this
+    folder, so on a cluster they land on shared storage that survives
+    executor loss.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
@@ -46,9 +47,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     if d:
         sc.setCheckpointDir(d)
         return d.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    return None
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back (lineage cut).
+
+    Without a checkpoint folder the plan stays lazy and is recomputed by
+    each consumer, which is correct but slower.
+    """
+    if checkpoint_root(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh path under the checkpoint root, unique to this call."""
-    return "/".join([checkpoint_root(spark), "tabwright", *parts, uuid.uuid4().hex])
+    """A fresh output path under the checkpoint folder (else the SQL warehouse folder)."""
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return "/".join([root, "tabwright", *parts, uuid.uuid4().hex])

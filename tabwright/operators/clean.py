@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.session import materialize
+from tabwright.session import materialize as write_once
 from tabwright.functions.columns import (
     category_text,
     is_float_type,
@@ -266,7 +266,7 @@ def clean_table(df: DataFrame, target: str | None, cfg: CleanConfig = CleanConfi
     if cfg.drop_dupes:
         cur = drop_duplicate_rows(cur)
     if materialize:
-        cur = materialize(cur)
+        cur = write_once(cur)
     cur = drop_named_columns(cur, list(cfg.drop_cols), target)
     for c in cfg.drop_cols:
         if c in df.columns and c != target:

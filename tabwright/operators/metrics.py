@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.functions.columns import q, row_hash
+from tabwright.session import ship_package
 
 
 # ---------------------------------------------------------------- classification
@@ -175,6 +176,7 @@ def silhouette(df: DataFrame, cols: list[str], label: str, key_cols: list[str],
     hash-chosen sample of that size; the reference set is collected after
     its size is checked and broadcast. Work grows linearly with rows.
     """
+    ship_package(df.sparkSession)
     d = df
     if isinstance(df.schema[label].dataType, T.NumericType):
         d = df.filter(q(label) != F.lit(-1))

@@ -192,18 +192,24 @@ class PreparedModel:
         keep = keep if keep is not None else []
         fold = _fold_expr(self.key_cols) if oof else None
         cols = []
-        for oc, e in self._unscaled(df, fold):
+        for i, (oc, e) in enumerate(self._unscaled(df, fold)):
             sp = self.scale_params.get(oc.name)
             if sp is not None:
                 e = (e - F.lit(sp[0])) / F.lit(sp[1])
-            cols.append(e.cast("double").alias(oc.name))
+            cols.append(e.cast("double").alias(self.column_id(i)))
         out = df.select(*[q(c) for c in keep], *cols)
+        ids = [self.column_id(i) for i in range(len(cols))]
         if array:
-            out = out.withColumn(array, F.array(*[q(n) for n in self.names]))
+            out = out.withColumn(array, F.array(*[F.col(n) for n in ids]))
         if vector:
-            out = VectorAssembler(inputCols=self.names, outputCol=vector, handleInvalid="keep").transform(out)
+            out = VectorAssembler(inputCols=ids, outputCol=vector, handleInvalid="keep").transform(out)
         return out
 
+    @staticmethod
+    def column_id(i: int) -> str:
+        """Internal name of the i-th prepared column (readable names may collide ignoring case)."""
+        return f"__prep_{i}"
+
     def layout(self) -> list[tuple[int, str, str, str, int]]:
         w = len(self.outputs)
         return [(i + 1, o.name, o.source, o.role, w) for i, o in enumerate(self.outputs)]

@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -65,3 +66,34 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh output path under the checkpoint folder (else the SQL warehouse folder)."""
     root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return "/".join([root, "tabwright", *parts, uuid.uuid4().hex])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run NumPy inside Arrow batches refer to helpers of this
+    package; the package is zipped and sent with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import tabwright
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(tabwright.__file__))
+    root = os.path.dirname(pkg)
+    path = os.path.join(tempfile.mkdtemp(prefix="tabwright-pkg-"), "tabwright.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for d, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)

@@ -69,9 +69,16 @@ def supervised_split(df: DataFrame, target: str, features: list[str], task: str,
     split = materialize(S.train_test_split(df, key_cols, strat, test_frac, salt))
     train = split.filter(F.col("part") == "train").drop("part")
     test = split.filter(F.col("part") == "test").drop("part")
+    return prepare_pair(train, test, target, features, task, key_cols, class_weight, config)
+
+
+def prepare_pair(train: DataFrame, test: DataFrame, target: str, features: list[str], task: str,
+                 key_cols: list[str], class_weight: str = "auto",
+                 config: list[PR.ColumnPrep] | None = None) -> SupervisedSplit:
+    """Learn preparation and class weights on ``train``; prepare both sides."""
     classes, counts, weights = None, None, None
     if task == "classification":
-        rows = (train.groupBy(category_text(q(target), df.schema[target].dataType).alias("c")).count().collect())
+        rows = (train.groupBy(category_text(q(target), train.schema[target].dataType).alias("c")).count().collect())
         counts = {r["c"]: int(r["count"]) for r in rows if r["c"] is not None}
         classes = sorted(counts)
         n = sum(counts.values())
@@ -93,8 +100,10 @@ def supervised_split(df: DataFrame, target: str, features: list[str], task: str,
             m = m.withColumn("weight", F.lit(1.0))
         return m
 
-    return SupervisedSplit(materialize(finish(train, True)), materialize(finish(test, False)), prep, task,
-                           classes, weights, key_cols, target, features, counts)
+    out = SupervisedSplit(materialize(finish(train, True)), materialize(finish(test, False)), prep, task,
+                          classes, weights, key_cols, target, features, counts)
+    out.raw_train, out.raw_test, out.finish = train, test, finish
+    return out
 
 
 def with_array(df: DataFrame, vec: str = "features", out: str = "x") -> DataFrame:

@@ -140,7 +140,8 @@ class PreparedModel:
         vals = {}
         for p in self.config:
             c = p.column
-            dt = self.dtypes[c]
+            # the input's own type: raw rows (numbers as text) are coerced the same way
+            dt = df.schema[c].dataType
             if p.kind == "numeric":
                 x = to_number(q(c), dt)
                 vals[c] = F.coalesce(x, F.lit(self.fill[c]).cast("double"))
@@ -158,7 +159,7 @@ class PreparedModel:
                 out.append((OutputColumn(c, c, "value"), base[c]))
                 if c in self.indicators:
                     out.append((OutputColumn(f"missingindicator_{c}", c, "indicator"),
-                                to_number(q(c), self.dtypes[c]).isNull().cast("double")))
+                                to_number(q(c), df.schema[c].dataType).isNull().cast("double")))
                 continue
             if p.encode == "onehot":
                 for lv in self.levels[c]:

@@ -156,13 +156,14 @@ def unsupervised_leaderboard(spark: SparkSession, base: str, out_dir: str | None
     proj = U.pca(df, 2).project(df, [F.col("id").alias("sample_id")])
     proj.write.mode("overwrite").parquet(f"{out}/projection")
     rows = []
-    for algo in ("kmeans", "minibatch_kmeans", "agglomerative"):
+    for algo, name in (("kmeans", "KMeans"), ("minibatch_kmeans", "MiniBatch KMeans"),
+                       ("agglomerative", "Agglomerative")):
         try:
             lab = clustered(spark, base, algo)
             lab.select(F.col("id").alias("sample_id"), "cluster").write.mode("overwrite").parquet(f"{out}/labels/{algo}")
-            rows.append(_cluster_row(lab, algo))
+            rows.append(_cluster_row(lab, name))
         except Exception as e:  # a failing algorithm becomes an error row
-            rows.append((algo, None, None, None, None, None, f"{type(e).__name__}: {e}"[:120]))
+            rows.append((name, None, None, None, None, None, f"{type(e).__name__}: {e}"[:120]))
     rows.sort(key=lambda r: (r[3] is None, -(r[3] or 0.0)))
     return spark.createDataFrame(rows, "algorithm string, n_clusters bigint, n_noise bigint, silhouette double, "
                                        "davies_bouldin double, calinski_harabasz double, error string")
@@ -175,14 +176,15 @@ def anomaly_leaderboard(spark: SparkSession, base: str, out_dir: str | None = No
     U.pca(df, 2).project(df, [F.col("id").alias("sample_id")]).write.mode("overwrite").parquet(f"{out}/projection")
     n = df.count()
     rows = []
-    for algo in ("isolation_forest", "lof", "one_class_svm"):
+    for algo, name in (("isolation_forest", "Isolation Forest"), ("lof", "Local Outlier Factor"),
+                       ("one_class_svm", "One-Class SVM")):
         try:
             flagged = _anomalies(spark, base, algo)
             flagged.write.mode("overwrite").parquet(f"{out}/labels/{algo}")
             k = spark.read.parquet(f"{out}/labels/{algo}").filter("is_anomaly").count()
-            rows.append((algo, k, missing_pct(k, n), None))
+            rows.append((name, k, missing_pct(k, n), None))
         except Exception as e:  # a failing algorithm becomes an error row
-            rows.append((algo, None, None, f"{type(e).__name__}: {e}"[:120]))
+            rows.append((name, None, None, f"{type(e).__name__}: {e}"[:120]))
     return spark.createDataFrame(rows, "algorithm string, n_anomalies bigint, pct double, error string")
 
 
@@ -191,10 +193,10 @@ def projection_leaderboard(spark: SparkSession, base: str, out_dir: str | None =
     out = out_dir or work_path(spark, "projection_leaderboard")
     df = prepared_measurements(spark, base)
     rows = []
-    for algo, fn in (("pca", U.pca), ("truncated_svd", U.truncated_svd)):
+    for algo, name, fn in (("pca", "PCA", U.pca), ("truncated_svd", "Truncated SVD", U.truncated_svd)):
         p = fn(df, 2)
         p.project(df, [F.col("id").alias("sample_id")]).write.mode("overwrite").parquet(f"{out}/{algo}")
-        rows.append((algo, 2, p.explained))
+        rows.append((name, 2, p.explained))
     return spark.createDataFrame(rows, "algorithm string, n_components int, explained double")
 
 

@@ -95,3 +95,21 @@ def train_only_outlier_fences(spark: SparkSession, base: str) -> DataFrame:
         .select("part", "n_rows", "n_clipped", F.lit(f.lo).alias("lo"), F.lit(f.hi).alias("hi"),
                 F.bround("mean_clipped", 6).alias("mean_clipped")))
     return res.orderBy("part")
+
+
+def isolation_outlier_removal(spark: SparkSession, base: str, contamination: float = 0.05) -> DataFrame:
+    """Drop the most anomalous 5% of rows by an isolation forest over the main numeric columns.
+
+    The forest sees a copy with NULLs replaced by column medians; kept rows
+    keep their original values.
+    """
+    from tabwright.functions.columns import row_hash
+    from tabwright.models.unsupervised import isolation_forest
+    from tabwright.session import materialize
+
+    df = materialize(cleaned_applications(spark, base).table.withColumn("__id", row_hash("row-id", APPLICATION_KEY)))
+    meds = O.quantiles(df, MAIN_NUMERIC, (0.5,))
+    x = F.array(*[F.coalesce(q(c).cast("double"), F.lit(meds[c][0])) for c in MAIN_NUMERIC])
+    scored = isolation_forest(df.select(F.col("__id").alias("id"), x.alias("x")), 100, 256, contamination)
+    kept = df.join(scored.filter(~F.col("is_anomaly")).select(F.col("id").alias("__id")), "__id")
+    return kept.select(*APPLICATION_KEY)

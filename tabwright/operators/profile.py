@@ -236,7 +236,8 @@ def histograms(df: DataFrame, columns: list[str], bins: int = 25) -> DataFrame:
     for c, (a, b) in spans.items():
         w = (b - a) / bins
         x = q(c).cast("double")
-        bucket = F.least(F.floor((x - F.lit(a)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+        # least() skips NULLs, so guard it: a missing value has no bin
+        bucket = F.when(x.isNotNull(), F.least(F.floor((x - F.lit(a)) / F.lit(w)).cast("int"), F.lit(bins - 1)))
         exprs.append(F.struct(F.lit(c).alias("column"), bucket.alias("bin")))
     long = df.select(F.explode(F.array(*exprs)).alias("kv")).select("kv.column", "kv.bin").filter(F.col("bin").isNotNull())
     counts = long.groupBy("column", "bin").agg(F.count(F.lit(1)).alias("n"))

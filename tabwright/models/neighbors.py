@@ -79,13 +79,16 @@ def knn(queries: DataFrame, qid: str, qx: str, refs: DataFrame, rid: str, rx: st
                     idx = np.argpartition(d, m - 1, axis=1)[:, :m]
                     kth = np.take_along_axis(d, idx, 1).max(1)
                     if with_ties:
-                        qi, rj = np.nonzero((d <= kth[:, None]) & np.isfinite(d))
+                        # the expanded form rounds; keep a margin, the exact tie cut comes after
+                        tol = 1e-9 * (1.0 + kth[:, None])
+                        qi, rj = np.nonzero((d <= kth[:, None] + tol) & np.isfinite(d))
                     else:
                         qi = np.repeat(np.arange(len(xb)), m)
                         rj = idx.ravel()
                         fin = np.isfinite(d[qi, rj])
                         qi, rj = qi[fin], rj[fin]
-                    outs.append(pd.DataFrame({"qid": ib[qi], "rid": RID[rj], "dist": d[qi, rj],
+                    exact = np.sqrt(((xb[qi] - R[rj]) ** 2).sum(1))
+                    outs.append(pd.DataFrame({"qid": ib[qi], "rid": RID[rj], "dist": exact,
                                               "payload": PA[rj]}))
                 if outs:
                     yield pd.concat(outs, ignore_index=True)
@@ -102,7 +105,8 @@ def knn(queries: DataFrame, qid: str, qx: str, refs: DataFrame, rid: str, rx: st
         return ranked.filter(F.col("__rk") <= k).drop("__rk")
     kth = ranked.filter(F.col("__rk") == k).select("qid", F.col("dist").alias("__kth"))
     return (ranked.join(kth, "qid", "left")
-            .filter(F.col("__kth").isNull() | (F.col("dist") <= F.col("__kth"))).drop("__rk", "__kth"))
+            .filter(F.col("__kth").isNull() | (F.col("dist") <= F.col("__kth") * F.lit(1 + 1e-9)))
+            .drop("__rk", "__kth"))
 
 
 def radius_counts(points: DataFrame, pid: str, px: str, eps: float, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

@@ -425,45 +425,61 @@ def local_outlier_factor(df: DataFrame, k: int = 20, contamination: float = 0.05
 
 # ---------------------------------------------------------------- one-class boundary
 
-def one_class_svm(df: DataFrame, nu: float = 0.05, components: int = 300, iters: int = 100,
+def nystroem(df: DataFrame, gamma: float, landmarks: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """RBF kernel features from hash-chosen landmark rows: phi(x) = k(x, L) P.
+
+    Far from every landmark the features vanish, as the kernel does; the
+    landmark set is bounded, collected and used as a literal.
+    """
+    rows = df.select("x").orderBy(row_hash("nystroem", ["id"])).limit(landmarks).collect()
+    L = np.array([r["x"] for r in rows], dtype=float)
+    d2 = ((L[:, None, :] - L[None, :, :]) ** 2).sum(-1)
+    K = np.exp(-gamma * d2)
+    vals, vecs = np.linalg.eigh(K)
+    keep = vals > 1e-10 * vals.max()
+    P = vecs[:, keep] / np.sqrt(vals[keep])
+    return L, P
+
+
+def _kernel_rows(X, L, P, gamma):
+    d2 = (X * X).sum(1)[:, None] + (L * L).sum(1)[None, :] - 2.0 * X @ L.T
+    return np.exp(-gamma * np.maximum(d2, 0.0)) @ P
+
+
+def one_class_svm(df: DataFrame, nu: float = 0.05, landmarks: int = 300, iters: int = 100,
                   lr: float = 0.05) -> DataFrame:
-    """(id, score, is_anomaly): RBF one-class boundary on random Fourier features.
+    """(id, score, is_anomaly): RBF one-class boundary on Nystroem kernel features.
 
     Minimises |w|^2 / 2 + 1 / (nu n) * sum(max(0, rho - w.z)) - rho by
-    full-batch Adam, one Spark job per step; the offset is then set at the
-    ``nu`` quantile of w.z, so about ``nu`` of the rows fall outside.
+    full-batch Adam from the kernel mean, one Spark job per step; the
+    offset is then set at the ``nu`` quantile of w.z, so about ``nu`` of
+    the rows fall outside.
     """
     ship_package(df.sparkSession)
     d = len(df.select("x").first()["x"])
     n, s, ss = moments(df, "x", d)
     var = float((np.trace(ss) / n - (s / n) @ (s / n)) / d) or 1.0
     gamma = 1.0 / (d * var)
-    rng = np.random.default_rng(SEED)
-    W = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, d))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    scale = math.sqrt(2.0 / components)
+    L, P = nystroem(df, gamma, landmarks)
+    D = P.shape[1]
     data = materialize(df.select("x"))
-    w = np.full(components, 0.0)
-    # start from the kernel mean embedding, the nu -> 1 solution
+
     def mean_z(pdf):
-        X = np.array(pdf["x"].tolist(), dtype=float)
-        return (scale * np.cos(X @ W.T + b)).sum(0)
-    w = _partition_sums(data, mean_z, components) / n
+        return _kernel_rows(np.array(pdf["x"].tolist(), dtype=float), L, P, gamma).sum(0)
+
+    w = _partition_sums(data, mean_z, D) / n
     rho = 0.0
-    m1, m2 = np.zeros(components + 1), np.zeros(components + 1)
+    m1, m2 = np.zeros(D + 1), np.zeros(D + 1)
     for t in range(1, iters + 1):
         cw, cr = w.copy(), rho
 
         def grad(pdf, cw=cw, cr=cr):
-            X = np.array(pdf["x"].tolist(), dtype=float)
-            Z = scale * np.cos(X @ W.T + b)
+            Z = _kernel_rows(np.array(pdf["x"].tolist(), dtype=float), L, P, gamma)
             out = (Z @ cw) < cr
             return np.concatenate([-(Z[out]).sum(0), [out.sum()]])
 
-        g = _partition_sums(data, grad, components + 1)
-        gw = w + g[:-1] / (nu * n)
-        gr = -1.0 + g[-1] / (nu * n)
-        gv = np.concatenate([gw, [gr]])
+        g = _partition_sums(data, grad, D + 1)
+        gv = np.concatenate([w + g[:-1] / (nu * n), [-1.0 + g[-1] / (nu * n)]])
         m1 = 0.9 * m1 + 0.1 * gv
         m2 = 0.999 * m2 + 0.001 * gv * gv
         step = lr * (m1 / (1 - 0.9 ** t)) / (np.sqrt(m2 / (1 - 0.999 ** t)) + 1e-8)
@@ -472,8 +488,7 @@ def one_class_svm(df: DataFrame, nu: float = 0.05, components: int = 300, iters:
 
     @pandas_udf(T.DoubleType())
     def dec(col: pd.Series) -> pd.Series:
-        X = np.array(col.tolist(), dtype=float)
-        return pd.Series((scale * np.cos(X @ W.T + b)) @ w)
+        return pd.Series(_kernel_rows(np.array(col.tolist(), dtype=float), L, P, gamma) @ w)
 
     scored = materialize(df.select("id", dec(F.col("x")).alias("f")))
     off = scored.agg(F.percentile("f", nu)).first()[0]

@@ -81,7 +81,8 @@ def decision_tree(split: SupervisedSplit, max_depth: int = 5) -> MLlibFitted:
 def random_forest(split: SupervisedSplit, n_estimators: int = 100, max_depth: int = 10) -> MLlibFitted:
     est = MC.RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=n_estimators,
                                     maxDepth=max_depth, featureSubsetStrategy="sqrt", impurity="gini",
-                                    bootstrap=True, maxBins=64, seed=SEED)
+                                    bootstrap=True, maxBins=64, seed=SEED, maxMemoryInMB=1024,
+                                    cacheNodeIds=True)
     return _fit(split, est, True, True)
 
 
@@ -148,7 +149,7 @@ def decision_tree_reg(split: SupervisedSplit, max_depth: int = 5) -> MLlibFitted
 def random_forest_reg(split: SupervisedSplit, n_estimators: int = 100, max_depth: int = 10) -> MLlibFitted:
     est = MR.RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=n_estimators,
                                    maxDepth=max_depth, featureSubsetStrategy="all", bootstrap=True, maxBins=64,
-                                   seed=SEED)
+                                   seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True)
     return _fit(split, est, False, False)
 
 

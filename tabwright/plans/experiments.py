@@ -35,13 +35,15 @@ REGRESSORS = {
 
 # ---------------------------------------------------------------- scoring helpers
 
-def class_scores(split: SupervisedSplit, fitted, df: DataFrame) -> dict:
+def class_scores(split: SupervisedSplit, fitted, df: DataFrame, with_pr_auc: bool = True) -> dict:
     """accuracy, macro F1, balanced accuracy and (binary) PR-AUC for the training minority."""
-    p = materialize(fitted.predict(df).select("label", "prediction", "score"))
+    p = fitted.predict(df).select("label", "prediction", "score")
+    if with_pr_auc:
+        p = materialize(p)
     counts = M.confusion_counts(p, "label", "prediction")
     s = M.scores_from_counts(counts)
     s["pr_auc"] = None
-    if split.positive is not None:
+    if with_pr_auc and split.positive is not None:
         pos = float(split.classes.index(split.positive))
         sc = F.col("score") if pos == 1.0 else -F.col("score")
         d = p.select(F.when(F.col("label") == pos, "p").otherwise("n").alias("y"), sc.alias("s"))
@@ -62,29 +64,44 @@ def fit_label(task: str, train_score: float, gap: float, baseline: float) -> str
     return "ok"
 
 
-def cross_val(split: SupervisedSplit, learner, metric: str) -> list[tuple]:
-    """Per fold: (fold, n_train, n_valid, score), refitting preparation and weights per fold."""
+def fold_pairs(split: SupervisedSplit) -> list[SupervisedSplit]:
+    """Cross-validation folds over the training rows, each with its own preparation.
+
+    Folds are stratified for classification; preparation and class weights
+    are refit on the other folds. The prepared pairs are shared by every
+    algorithm that is compared.
+    """
     strat = split.target if split.task == "classification" else None
     folds, k = S.assign_folds(split.raw_train, split.key_cols, strat, salt="cv-folds")
     folds = materialize(folds)
-    out = []
     cw = "auto" if split.class_weights else "none"
+    pairs = []
     for f in range(k):
         tr = folds.filter(F.col("fold") != f).drop("fold")
         va = folds.filter(F.col("fold") == f).drop("fold")
+        pairs.append(prepare_pair(tr, va, split.target, split.features, split.task, split.key_cols, cw))
+    return pairs
+
+
+def cross_val(pairs: list[SupervisedSplit], learner, metric: str) -> list[float | None]:
+    """Validation score per fold; a failing fold scores None."""
+    out = []
+    for pair in pairs:
         try:
-            pair = prepare_pair(tr, va, split.target, split.features, split.task, split.key_cols, cw)
             fitted = learner(pair)
-            if split.task == "classification":
-                score = class_scores(pair, fitted, pair.test)[metric]
+            if pair.task == "classification":
+                out.append(class_scores(pair, fitted, pair.test, with_pr_auc=False)[metric])
             else:
-                score = reg_scores(fitted, pair.test)["r2"]
-            out.append((f, pair.train.count(), pair.test.count(), score))
+                out.append(reg_scores(fitted, pair.test)["r2"])
         except Exception:  # a failing fold is reported with a null score
-            out.append((f, None, None, None))
+            out.append(None)
     return out
 
 
+def _mean_or_none(scores: list[float | None]) -> float | None:
+    return float(np.mean(scores)) if scores and all(s is not None for s in scores) else None
+
+
 def _error(e: Exception) -> str:
     return f"{type(e).__name__}: {e}"[:120]
 
@@ -97,6 +114,7 @@ def _classifier_board(spark: SparkSession, split: SupervisedSplit, names: list[s
     baseline = 1.0 / len(split.classes) if metric == "f1_macro" else \
         max(split.train_counts.values()) / sum(split.train_counts.values())
     train_eval = materialize(split.finish(split.raw_train, False))
+    pairs = fold_pairs(split) if n_rows <= CV_MAX_ROWS else None
     rows = []
     for name in names:
         learner, takes_weights = CLASSIFIERS[name]
@@ -107,10 +125,7 @@ def _classifier_board(spark: SparkSession, split: SupervisedSplit, names: list[s
             fitted.predict(split.test).select(*split.key_cols, q(split.target).alias("actual"),
                                               split.decode(F.col("prediction")).alias("predicted")) \
                 .write.mode("overwrite").parquet(f"{out}/predictions/{name}")
-            cv = None
-            if n_rows <= CV_MAX_ROWS:
-                scores = [r[3] for r in cross_val(split, learner, metric)]
-                cv = float(np.mean(scores)) if scores and all(s is not None for s in scores) else None
+            cv = _mean_or_none(cross_val(pairs, learner, metric)) if pairs else None
             gap = train[metric] - test[metric]
             row = [name, test["accuracy"], test["f1_macro"], test["balanced_accuracy"]]
             if with_pr_auc:
@@ -152,6 +167,7 @@ def regression_leaderboard(spark: SparkSession, base: str, out_dir: str | None =
     n_rows = cleaned_applications(spark, base, "loan_amount", "regression").after["rows"]
     split = amount_split(spark, base)
     train_eval = materialize(split.finish(split.raw_train, False))
+    pairs = fold_pairs(split) if n_rows <= CV_MAX_ROWS else None
     rows = []
     for name, learner in REGRESSORS.items():
         try:
@@ -161,10 +177,7 @@ def regression_leaderboard(spark: SparkSession, base: str, out_dir: str | None =
             fitted.predict(split.test).select(*split.key_cols, q(split.target).alias("actual"),
                                               F.col("prediction").alias("predicted")) \
                 .write.mode("overwrite").parquet(f"{out}/predictions/{name}")
-            cv = None
-            if n_rows <= CV_MAX_ROWS:
-                scores = [r[3] for r in cross_val(split, learner, "r2")]
-                cv = float(np.mean(scores)) if scores and all(s is not None for s in scores) else None
+            cv = _mean_or_none(cross_val(pairs, learner, "r2")) if pairs else None
             gap = train["r2"] - test["r2"]
             rows.append((name, test["r2"], test["rmse"], test["mae"], train["r2"], gap,
                          fit_label("regression", train["r2"], gap, 0.0), cv, None))

@@ -67,7 +67,7 @@ def _fit(split: SupervisedSplit, est, weighted: bool, has_proba: bool, ovr: bool
 def logistic(split: SupervisedSplit, C: float = 1.0) -> MLlibFitted:
     """L2 logistic regression; regParam = 1 / (C * total weight) matches C * sum(loss) + |w|^2 / 2."""
     est = MC.LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (C * _weight_sum(split)),
-                                elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-7,
+                                elasticNetParam=0.0, standardization=False, maxIter=2000, tol=1e-6,
                                 family="multinomial")
     return _fit(split, est, True, True)
 

@@ -81,7 +81,7 @@ def column_summary(df: DataFrame) -> DataFrame:
                                            "missing_pct double, n_distinct bigint")
 
 
-def approx_column_summary(df: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+def approx_column_summary(df: DataFrame, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
     """Missing counts and approximate distinct counts for very large tables.
 
     Distinct counts come from HyperLogLog++ sketches (fixed memory per
@@ -100,9 +100,16 @@ def approx_column_summary(df: DataFrame, rsd: float = 0.01, exact_below: int = 1
                                            "n_distinct_approx bigint")
 
 
+def null_stats(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """Rows and NULL count per column, one aggregate."""
+    aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(q(c).isNull()).alias(f"z{i}") for i, c in enumerate(df.columns)]
+    r = df.agg(*aggs).first()
+    return int(r["rows"]), {c: int(r[f"z{i}"]) for i, c in enumerate(df.columns)}
+
+
 def missing_ranking(df: DataFrame, top: int = 25) -> DataFrame:
-    rows, st = column_stats(df, exact_distinct=False)
-    cols = [(c, st[c][0]) for c in df.columns if st[c][0] > 0]
+    rows, nulls = null_stats(df)
+    cols = [(c, z) for c, z in nulls.items() if z > 0]
     cols.sort(key=lambda t: (-t[1] / rows, t[0]))
     out = [(i + 1, c, z, missing_pct(z, rows)) for i, (c, z) in enumerate(cols[:top])]
     return _spark(df).createDataFrame(out, "rank int, column string, missing bigint, missing_pct double")

@@ -320,3 +320,22 @@ def permutation_importance(spark: SparkSession, base: str, repeats: int = 5) ->
     return spark.createDataFrame([(f, m, s, i + 1) for i, (f, m, s) in enumerate(rows)],
                                  "feature string, mean_drop double, sd_drop double, rank int")
 
+
+
+def tree_shapley_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Mean absolute exact tree Shapley value of each prepared column of the default-risk forest.
+
+    Values explain the forest's probability of yes on every test row; the
+    forest's node table (bounded by trees x nodes) is read back from its
+    saved files and broadcast.
+    """
+    from tabwright.models.shapley import forest_leaves, shapley_values
+    split, fitted = _fit_forest(spark, base)
+    names = split.prep.names
+    table = forest_leaves(spark, fitted.model, work_path(spark, "forest"), split.classes.index("yes"), len(names))
+    shap = shapley_values(split.test, "features", table, split.key_cols)
+    means = (shap.select(F.posexplode("shap").alias("i", "v")).groupBy("i")
+             .agg(F.avg(F.abs("v")).alias("m")).collect())
+    rows = sorted(((names[r["i"]], float(r["m"])) for r in means), key=lambda t: (-t[1], t[0]))
+    return spark.createDataFrame([(n, m, i + 1) for i, (n, m) in enumerate(rows)],
+                                 "feature string, mean_abs_shapley double, rank int")

@@ -96,3 +96,44 @@ def test_regressors_explain_variance(learnable, learner):
            "mlp": lambda s: custom.mlp(s, max_epochs=60)}[learner](s)
     p = fit.predict(s.test).select(F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
     assert M.regression_scores(p)["r2"] > 0.6
+
+
+def test_tree_shapley_values_add_up_and_match_brute_force(learnable, spark):
+    import itertools
+    import math
+    import tempfile
+
+    from pyspark.ml.functions import vector_to_array
+
+    from tabwright.models.shapley import forest_leaves, shapley_matrix
+
+    s = supervised_split(learnable, "y", ["x1", "x2"], "classification", ["id"])
+    fit = mllib.random_forest(s, 5, 3)
+    table = forest_leaves(spark, fit.model, tempfile.mkdtemp(prefix="forest-"), 1, s.n_features)
+    rows = fit.predict(s.test).select(vector_to_array("features").alias("x"), "proba").limit(20).collect()
+    X = np.array([r["x"] for r in rows])
+    phi = shapley_matrix(X, table)
+    for r, p in zip(rows, phi):
+        assert p.sum() + table.expected == pytest.approx(r["proba"][1], abs=1e-6)
+
+    # brute force: path-dependent expectations over all feature subsets
+    def expect(x, known):
+        tot = 0.0
+        for u, (feats, z, lo, hi, v) in table.groups.items():
+            for f, zz, a, b, val in zip(feats, z, lo, hi, v):
+                prod = 1.0
+                for j, zj, aj, bj in zip(f, zz, a, b):
+                    prod *= (1.0 if aj < x[j] <= bj else 0.0) if j in known else zj
+                tot += val * prod
+        return tot / table.n_trees
+
+    d = s.n_features
+    for x, p in zip(X[:3], phi[:3]):
+        for i in range(d):
+            others = [j for j in range(d) if j != i]
+            val = 0.0
+            for k in range(d):
+                for S in itertools.combinations(others, k):
+                    wgt = math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d)
+                    val += wgt * (expect(x, set(S) | {i}) - expect(x, set(S)))
+            assert p[i] == pytest.approx(val, abs=1e-9)

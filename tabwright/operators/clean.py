@@ -213,6 +213,11 @@ class CleanConfig:
     drop_cols: tuple[str, ...] = ()
     max_missing_pct: float = 60.0
     task: str = "classification"
+    outlier_method: str = "none"
+    outlier_action: str = "clip"
+    iqr_k: float = 1.5
+    z_thr: float = 3.0
+    outlier_cols: tuple[str, ...] | None = None
 
 
 @dataclass
@@ -299,5 +304,22 @@ def clean_table(df: DataFrame, target: str | None, cfg: CleanConfig = CleanConfi
             audit.append(("drop_missing_target", None, rows_dedup - kept))
         cur = cur.filter(keep)
     after_missing = sum(int(nc["row"][f"k{i}"]) for i, c in enumerate(nc["nulls"]) if c not in dropped)
+    if cfg.outlier_method != "none":
+        from tabwright.operators.outliers import count_outliers, handle_outliers
+        cols = [c for c in (cfg.outlier_cols or numeric_columns(cur, (target,) if target else ()))
+                if c in cur.columns and c != target]
+        if cols:
+            handled, fences = handle_outliers(cur, cols, cfg.outlier_method, cfg.outlier_action, cfg.iqr_k, cfg.z_thr)
+            if cfg.outlier_action == "remove":
+                n_after = handled.count()
+                if n_after != kept:
+                    audit.append(("outliers", None, kept - n_after))
+                kept = n_after
+            else:
+                _, counts = count_outliers(cur, fences)
+                audit += [("outliers", c, n) for c, n in counts.items() if n]
+            cur = handled
+            after_missing = null_counts(cur)["nulls"]
+            after_missing = sum(after_missing.values())
     after = {"rows": kept, "columns": len(cur.columns), "missing_cells": after_missing}
     return CleanResult(cur, audit, before, after, converted, dropped)

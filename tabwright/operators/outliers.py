@@ -148,3 +148,29 @@ def apply_action(df: DataFrame, fences: dict[str, Fence], action: str) -> DataFr
             raise ValueError(f"unknown outlier action {action!r}")
         cols.append(e.alias(name))
     return df.select(*cols)
+
+
+def handle_outliers(df: DataFrame, columns: list[str], method: str = "iqr", action: str = "clip",
+                    k: float = 1.5, z: float = 3.0) -> tuple[DataFrame, dict[str, Fence]]:
+    """Apply one outlier method and action to ``df`` with fences learned on ``df`` itself.
+
+    ``method`` is ``iqr`` or ``zscore`` (anything else means IQR); ``action``
+    is ``clip``, ``median``, ``nan`` or ``remove``. All fences come from the
+    same input, before any row is removed.
+    """
+    fences = fit_fences(df, columns, method, k, z, with_median=(action == "median"))
+    return apply_action(df, fences, action), fences
+
+
+def train_only(train: DataFrame, test: DataFrame, columns: list[str], method: str = "iqr",
+               action: str = "clip", k: float = 1.5, z: float = 3.0) -> tuple[DataFrame, DataFrame, dict]:
+    """Fences (and medians) learned on ``train`` only.
+
+    Value actions (clip, median, nan) change both sides with the training
+    fences; ``remove`` drops training rows only, so test rows are never
+    discarded.
+    """
+    fences = fit_fences(train, columns, method, k, z, with_median=(action == "median"))
+    if action == "remove":
+        return apply_action(train, fences, "remove"), test, fences
+    return apply_action(train, fences, action), apply_action(test, fences, action), fences

@@ -31,3 +31,23 @@ def test_override_kinds(spark):
     df = spark.createDataFrame([(" 3 ", 3, True)], "t string, n long, b boolean")
     out = override_kinds(df, {"t": "numeric", "n": "categorical", "b": "drop", "zz": "numeric"})
     assert out.columns == ["t", "n"] and tuple(out.first()) == (3.0, "3")
+
+
+def test_clean_table_with_outlier_step(spark):
+    # made-up rows: one value far above the rest
+    rows = [(i, float(i % 5), "a" if i % 2 else "b") for i in range(40)] + [(99, 1000.0, "a")]
+    df = spark.createDataFrame(rows, "id long, v double, y string")
+    clipped = clean_table(df, "y", CleanConfig(outlier_method="iqr", outlier_action="clip", outlier_cols=("v",)))
+    assert ("outliers", "v", 1) in clipped.audit and clipped.table.agg({"v": "max"}).first()[0] == 6.0
+    removed = clean_table(df, "y", CleanConfig(outlier_method="iqr", outlier_action="remove", outlier_cols=("v",)))
+    assert removed.table.count() == 40 and ("outliers", None, 1) in removed.audit
+
+
+def test_train_only_fences_never_drop_test_rows(spark):
+    from tabwright.operators.outliers import train_only
+    train = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 5, 100)], "x double")
+    test = spark.createDataFrame([(500.0,), (3.0,)], "x double")
+    tr, te, f = train_only(train, test, ["x"], action="remove")
+    assert tr.count() == 5 and te.count() == 2
+    tr, te, f = train_only(train, test, ["x"], action="clip")
+    assert sorted(r[0] for r in te.collect()) == [3.0, 8.5]

@@ -132,12 +132,12 @@ class SvcFitted:
                           F.lit(None).cast("array<double>").alias("proba"))
 
 
-def kernel_svc(split: SupervisedSplit, C: float = 1.0, components: int = 300) -> SvcFitted:
+def kernel_svc(split: SupervisedSplit, C: float = 1.0, components: int = 200) -> SvcFitted:
     """Hinge loss with C on the summed loss: regParam = 1 / (C * total weight)."""
     fmap = fourier_map(split.train, split.n_features, components)
     train = fmap.transform(split.train).drop("features").withColumnRenamed("rff", "features")
     wsum = float(split.train.agg(F.sum("weight")).first()[0])
-    est = MC.LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (C * wsum), maxIter=200,
+    est = MC.LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (C * wsum), maxIter=100,
                        standardization=False)
     if split.class_weights:
         est = est.setWeightCol("weight")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -59,7 +60,12 @@ def materialize(df):
     """
     if checkpoint_root(df.sparkSession) is None:
         return df
-    return df.checkpoint(eager=True)
+    # persisted first, so writing the checkpoint does not compute the rows a second time
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from tabwright.session import materialize as write_once
 from tabwright.functions.columns import (
     category_text,
-    is_float_type,
     is_integer_type,
     is_numeric_type,
     kind_of,

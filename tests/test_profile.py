@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tabwright.operators import outliers as O
 from tabwright.operators import profile as P

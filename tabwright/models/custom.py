@@ -33,6 +33,7 @@ from tabwright.session import materialize
 
 SEED = 42
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+MLP_ROWS_PER_PART = 5000
 
 
 def _arr(df: DataFrame) -> DataFrame:
@@ -318,10 +319,12 @@ def mlp(split: SupervisedSplit, hidden: tuple[int, ...] = (64, 32), alpha: float
     task = split.task
     data = split.train.select(vector_to_array(F.col("features")).alias("x"), F.col("label"),
                               (row_hash("mlp-valid", split.key_cols) % F.lit(10) == 0).alias("valid"))
-    data = materialize(data)
     st = data.filter(~F.col("valid")).agg(F.avg("label"), F.stddev_pop("label"), F.count(F.lit(1))).first()
     ym, ys = (float(st[0]), float(st[1] or 1.0)) if task == "regression" else (0.0, 1.0)
     n_total = int(st[2])
+    # enough rows per partition that each local run makes real progress before averaging
+    parts = max(1, min(split.train.sparkSession.sparkContext.defaultParallelism, n_total // MLP_ROWS_PER_PART))
+    data = materialize(data.repartition(parts))
     k = len(split.classes) if task == "classification" else 1
     sizes = [split.n_features, *hidden, k]
     rng = np.random.default_rng(SEED)

@@ -65,19 +65,20 @@ def apply_indicators(df: DataFrame, cols: list[str], keep: list[str]) -> DataFra
 def fit_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null text values per column (code-point order).
 
-    Levels are found by a distributed distinct and only collected after
-    checking their number.
+    Levels are found by a distributed distinct and collected under a limit
+    that bounds their number.
     """
     long = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"),
                                                     category_text(q(c), df.schema[c].dataType).alias("v"))
                                           for c in cols])).alias("kv"))
             .select("kv.c", "kv.v").filter(F.col("v").isNotNull()).distinct())
-    sizes = {r["c"]: int(r["count"]) for r in long.groupBy("c").count().collect()}
-    if any(n > MAX_LEVELS for n in sizes.values()):
-        raise ValueError("too many levels to hold as literals")
+    bound = MAX_LEVELS * len(cols)
+    found = long.limit(bound + 1).collect()  # the limit proves the size before anything large moves
     out = {c: [] for c in cols}
-    for r in long.collect():
+    for r in found:
         out[r["c"]].append(r["v"])
+    if len(found) > bound or any(len(v) > MAX_LEVELS for v in out.values()):
+        raise ValueError("too many levels to hold as literals")
     return {c: sorted(v) for c, v in out.items()}
 
 
@@ -113,9 +114,9 @@ def fit_target_encoding(df: DataFrame, col: str, y: Column) -> tuple[dict, float
     x = category_text(q(col), df.schema[col].dataType)
     stats = (df.select(x.alias("v"), y.cast("double").alias("y"))
              .groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"), F.sum(F.col("y") * F.col("y")).alias("ss")))
-    if stats.count() > MAX_LEVELS:
+    rows = stats.limit(MAX_LEVELS + 1).collect()
+    if len(rows) > MAX_LEVELS:
         raise ValueError("too many levels to hold as literals")
-    rows = stats.collect()
     n = sum(r["n"] for r in rows)
     s = sum(r["s"] for r in rows)
     ss = sum(r["ss"] for r in rows)

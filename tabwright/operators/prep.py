@@ -293,13 +293,14 @@ def fit_prep(df: DataFrame, config: list[ColumnPrep], target: str | None = None,
     if lev_cols:
         long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), base[c].alias("v"))
                                              for c in lev_cols])).alias("kv")).select("kv.c", "kv.v").distinct()
-        sizes = {x["c"]: int(x["n"]) for x in long.groupBy("c").count().withColumnRenamed("count", "n").collect()}
-        too_many = [c for c, n in sizes.items() if n > MAX_LEVELS]
-        if too_many:
-            raise ValueError(f"too many levels to encode by position: {too_many}; use target encoding")
+        bound = MAX_LEVELS * len(lev_cols)
+        found = long.limit(bound + 1).collect()
         levels = {c: [] for c in lev_cols}
-        for x in long.collect():
+        for x in found:
             levels[x["c"]].append(x["v"])
+        too_many = [c for c, v in levels.items() if len(v) > MAX_LEVELS] or (["?"] if len(found) > bound else [])
+        if too_many:
+            raise ValueError(f"too many levels to encode by position: {too_many}; use target encoding")
         model.levels = {c: sorted(v) for c, v in levels.items()}
     if te_cols:
         if target is None:
@@ -369,10 +370,10 @@ def _fit_target_tables(df, base, te_cols, target, target_kind, classes, key_cols
     for j in range(k):
         sums += [F.sum(F.col("y")[j]).alias(f"s{j}"), F.sum(F.col("y")[j] * F.col("y")[j]).alias(f"ss{j}")]
     stats = long.groupBy("c", "v", "fold").agg(*sums)
-    n_levels = stats.select("c", "v").distinct().count()
-    if n_levels > MAX_LEVELS:
+    bound = MAX_LEVELS * TARGET_FOLDS * len(te_cols)
+    rows = stats.limit(bound + 1).collect()  # the limit proves the size before anything large moves
+    if len(rows) > bound:
         raise ValueError("too many levels for a literal target-encoding table")
-    rows = stats.collect()
     tables = {}
     for c in te_cols:
         per = {}

@@ -301,9 +301,11 @@ def dbscan(df: DataFrame, eps: float = 2.0, min_samples: int = 5, max_rounds: in
     refs = cores.select(F.col("pid").alias("rid"), "x", "label")
     blab = NB.radius_min_label(border, refs, eps)
     lab = cores.select("pid", "label").unionByName(blab)
-    ids = lab.select("label").distinct()
-    ids = ids.withColumn("cluster", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
-    out = pts.select("pid", "is_core").join(lab, "pid", "left").join(F.broadcast(ids), "label", "left")
+    # number the clusters 0.. by bucketed hash ranks, so no single task sees every cluster id
+    from tabwright.operators.sampling import rank_within
+    ranked, _ = rank_within(lab.select("label").distinct(), None, ["label"], "dbscan-ids")
+    ids = ranked.select("label", F.col("__rank").cast("int").alias("cluster"))
+    out = pts.select("pid", "is_core").join(lab, "pid", "left").join(ids, "label", "left")
     return out.select(F.col("pid").alias("id"), F.coalesce("cluster", F.lit(-1)).alias("cluster"), "is_core")
 
 

@@ -34,6 +34,7 @@ from tabwright.session import materialize
 SEED = 42
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 MLP_ROWS_PER_PART = 5000
+CHECKPOINT_EVERY = 10  # rounds between lineage cuts in boosting loops
 
 
 def _arr(df: DataFrame) -> DataFrame:
@@ -621,7 +622,7 @@ def adaboost_classifier(split: SupervisedSplit, n_estimators: int = 50, learning
         data = pred.select("features", "label", (F.col("w") * F.exp(F.lit(alpha) * miss)).alias("w"))
         tot = data.agg(F.sum("w")).first()[0]
         data = data.select("features", "label", (F.col("w") / F.lit(tot)).alias("w"))
-        if (m + 1) % 5 == 0:
+        if (m + 1) % CHECKPOINT_EVERY == 0:
             data = materialize(data)
     return StagedFitted(models, alphas, "classification", "samme", k)
 
@@ -658,7 +659,7 @@ def adaboost_regressor(split: SupervisedSplit, n_estimators: int = 50, learning_
                            (F.col("w") * F.pow(F.lit(beta), (F.lit(1.0) - loss) * F.lit(learning_rate))).alias("w"))
         tot = data.agg(F.sum("w")).first()[0]
         data = data.select("features", "label", (F.col("w") / F.lit(tot)).alias("w"))
-        if (m + 1) % 5 == 0:
+        if (m + 1) % CHECKPOINT_EVERY == 0:
             data = materialize(data)
     return StagedFitted(models, alphas, "regression", "r2")
 
@@ -691,7 +692,7 @@ def newton_boosting(split: SupervisedSplit, n_estimators: int = 100, learning_ra
         mp = F.create_map(*[x for k_, v in lv.items() for x in (F.lit(float(k_)), F.lit(float(v)))])
         data = leafed.select("features", "label",
                              (F.col("F") + F.lit(learning_rate) * F.element_at(mp, F.col("leaf"))).alias("F"))
-        if (m + 1) % 5 == 0:
+        if (m + 1) % CHECKPOINT_EVERY == 0:
             data = materialize(data)
         models.append(tree)
         leaf_values.append(lv)

@@ -34,32 +34,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context), if any.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, else one below the SQL warehouse.
 
     The library cuts lineage and writes intermediate tables only below this
     folder, so on a cluster they land on shared storage that survives
     executor loss.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        sc.setCheckpointDir(d)
-        return d.rstrip("/")
-    return None
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def materialize(df):
-    """Write ``df`` once to the checkpoint folder and read it back (lineage cut).
-
-    Without a checkpoint folder the plan stays lazy and is recomputed by
-    each consumer, which is correct but slower.
-    """
-    if checkpoint_root(df.sparkSession) is None:
-        return df
+    """Write ``df`` once to the checkpoint folder and read it back (lineage cut)."""
+    checkpoint_root(df.sparkSession)
     # persisted first, so writing the checkpoint does not compute the rows a second time
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -69,9 +60,8 @@ def materialize(df):
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh output path under the checkpoint folder (else the SQL warehouse folder)."""
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return "/".join([root, "tabwright", *parts, uuid.uuid4().hex])
+    """A fresh output path under the checkpoint folder."""
+    return "/".join([checkpoint_root(spark), "tabwright", *parts, uuid.uuid4().hex])
 
 
 _SHIPPED: set[str] = set()

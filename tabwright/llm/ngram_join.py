@@ -82,7 +82,7 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, hashes: int) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, key: str, text: str, words: int, bands: int, rows: int) -> DataFrame:
-    """Per document with words: its key, two hashes of its n-gram set, and its signature."""
+    """Per document with words: its key, a hash of its n-gram set, a hash of each band, and a byte of each MinHash."""
     kind = docs.schema[key].dataType.simpleString()
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,17 +90,20 @@ def sketch(docs: DataFrame, key: str, text: str, words: int, bands: int, rows: i
             for b in ta.blocks(batch.column("t")):
                 sets, bounds = ngram_sets(b, words)
                 n = len(bounds) - 1
-                sums = [np.append(np.uint64(0), np.cumsum(ta.mix(sets + np.uint64(salt)))) for salt in (1, 2)]
-                one, two = ((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)
+                total = np.append(np.uint64(0), np.cumsum(ta.mix(sets + np.uint64(1))))
                 some = np.flatnonzero(np.diff(bounds))
                 marks = signatures(sets, bounds, bands * rows)
-                keys = batch.column("k").slice(b.first, n).take(pa.array(some))
+                band = np.zeros((len(marks), bands), np.uint64)
+                for i in range(rows):
+                    band = ta.mix(band + marks[:, i::rows] + np.arange(bands, dtype=np.uint64))
+                found = pa.ListArray.from_arrays(np.arange(0, band.size + 1, bands, dtype=np.int32), band.view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(one[some]), pa.array(two[some]), pa.array([m.tobytes() for m in marks], pa.binary())],
-                    ["k", "one", "two", "signature"])
+                    [batch.column("k").slice(b.first, n).take(pa.array(some)),
+                     pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)[some]), found,
+                     pa.array([m.tobytes() for m in marks.astype(np.uint8)], pa.binary())], ["k", "set", "bands", "signature"])
 
     return docs.select(F.col(key).alias("k"), F.col(text).alias("t")).mapInArrow(
-        make, f"k {kind}, one long, two long, signature binary")
+        make, f"k {kind}, set long, bands array<long>, signature binary")
 
 
 def deal_blocks(rows: DataFrame, crowd: str, member: str, block_docs: int) -> DataFrame:
@@ -150,21 +153,24 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def cluster(sets: DataFrame, similarity: float, bands: int, rows: int, block_docs: int) -> DataFrame:
-    """Edges (a, b) that connect all sets which share a band and whose signatures agree nearly as ``similarity`` asks."""
+    """Edges (a, b) that connect all sets which share a band and whose signatures agree nearly as ``similarity`` asks.
+
+    Signatures go only to the bands that more than one set has.
+    """
     hashes = bands * rows
     # four standard errors below the threshold: one linked pair in 30,000 is missed
     least = int(hashes * similarity - 4 * np.sqrt(hashes * similarity * (1 - similarity)))
-    parts = [F.xxhash64(F.lit(i), F.substring("signature", 4 * rows * i + 1, 4 * rows)) for i in range(bands)]
-    dealt = deal_blocks(sets.select("id", "signature", F.explode(F.array(*parts)).alias("band")), "band", "id", block_docs)
+    dealt = (deal_blocks(sets.select("id", F.explode("bands").alias("band")), "band", "id", block_docs)
+             .select("id", "band", "low", "high").join(sets.select("id", "signature"), "id"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
-        marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(len(ids), -1)
+        marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
         order = np.argsort(ids)
         ids, marks = ids[order], marks[order]
         agree = np.zeros((len(ids), len(ids)), np.uint8)
         for column in marks.T:
-            agree += column[:, None] == column[None, :]
+            agree += column[:, None] == column[None, :]  # by chance in 1 of 256 cases
         label = _joined(agree >= least)
         apart = label != np.arange(len(ids))
         return pa.table({"a": ids[apart], "b": ids[label[apart]]})
@@ -207,11 +213,12 @@ def join_similar(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wo
     ship_package(spark)
     bands, rows = choose_bands(similarity, recall)
     marked = materialize(sketch(docs, key, text, words, bands, rows))
-    # a set's id is its first hash: unlike a key it is never null and never stands for two sets
-    sets = marked.groupBy(F.col("one").alias("id")).agg(F.min("k").alias("same_id"), F.first("signature").alias("signature"))
-    clusters = connected(cluster(sets.select("id", "signature"), similarity, bands, rows, block_docs))
+    # a set's id is its hash: unlike a key it is never null and never stands for two sets
+    sets = marked.groupBy(F.col("set").alias("id")).agg(
+        F.min("k").alias("same_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+    clusters = connected(cluster(sets, similarity, bands, rows, block_docs))
 
-    members = (marked.select("one", "k").join(clusters, F.col("one") == F.col("id"))
+    members = (marked.select("set", "k").join(clusters, F.col("set") == F.col("id"))
                .groupBy("id", "root").agg(F.min("k").alias("k")))
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("t")).join(members, F.col("key").eqNullSafe(F.col("k")))
 
@@ -245,7 +252,7 @@ def join_similar(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wo
              .withColumn("root", F.coalesce("root", "id")))
     smallest = found.groupBy("root").agg(F.min("same_id").alias("class_id"))
     found = found.join(smallest, "root").select("id", "same_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    with_words = marked.select("k", "one").join(found, F.col("one") == F.col("id")).select("k", "class_id", "same_id", "n_links")
+    with_words = marked.select("k", "set").join(found, F.col("set") == F.col("id")).select("k", "class_id", "same_id", "n_links")
     empty = docs.where(F.col(text).isNull() | (F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]")) == 0))
     return with_words.union(empty.select(key, key, key, F.lit(0).cast("long"))).withColumnRenamed("k", key)
 

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from tabwright.llm import text_arrays as ta
 from tabwright.llm.pieces import PieceEncoder, _LETTERS, ragged
-from tabwright.session import ship_package
+from tabwright.session import materialize, ship_package
 
 #: Words in the lexicon, at most; it bounds the compiled file to a few MB.
 LEXICON_WORDS = 65_536
@@ -34,10 +34,20 @@ _PARTS = ("edges", "target", "passed", "final", "start", "length", "pool")
 
 
 def frequent_words(docs: DataFrame, *, text: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts, each with the space before it where it has one."""
+    """The most frequent words of all texts, ``limit`` at most, each with the space before it where it has one.
+
+    How many words there are of each order of frequency tells from which frequency on they
+    fit the limit, so only the chosen words leave the executors.
+    """
     words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(r" ?\p{L}+"), F.lit(0))).alias("w"))
-    top = words.groupBy("w").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "w").limit(limit)
-    return [r["w"] for r in top.collect()]
+    counted = words.groupBy("w").agg(F.count("*").alias("n")).where("n > 1")
+    counted = materialize(counted.withColumn("order", F.floor(F.log2("n") * 8).cast("int")))
+    left, lowest = limit, None
+    for order, n in sorted(((r["order"], r["count"]) for r in counted.groupBy("order").count().collect()), reverse=True):
+        if n > left:
+            break
+        left, lowest = left - n, order
+    return [] if lowest is None else [r["w"] for r in counted.where(F.col("order") >= lowest).select("w").collect()]
 
 
 def compile_lexicon(words: dict[bytes, list[int]]) -> dict[str, np.ndarray]:

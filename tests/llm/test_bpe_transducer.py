@@ -47,3 +47,11 @@ def test_round_trip_of_a_table(spark, small, config):
     rows = bt.encode_and_decode(docs, config, lexicon_words=500).collect()
     assert sorted((str(r["doc_id"]), np.frombuffer(r["ids"], "<u4").tolist(), r["decoded"]) for r in rows) == expected
     assert bt.encode_and_decode(docs.limit(0), config).count() == 0
+
+
+def test_frequent_words_fit_the_limit(spark):
+    text = " ".join(w for w, n in (("the", 50), ("of", 20), ("cat", 3), ("dog", 3), ("once", 1)) for _ in range(n))
+    docs = spark.createDataFrame([(text,), (None,)], "text string")
+    assert sorted(bt.frequent_words(docs)) == [" cat", " dog", " of", " the"]
+    assert sorted(bt.frequent_words(docs, limit=3)) == [" of", " the"]
+    assert bt.frequent_words(docs, limit=0) == []

@@ -24,7 +24,7 @@ _KIND[65:91] = _KIND[97:123] = 0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: A worker that remembers the ids of more distinct pieces starts afresh with its next block.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 
 def byte_letters() -> dict[int, str]:

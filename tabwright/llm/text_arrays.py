@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -83,7 +83,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power(kind: str, n: int) -> np.ndarray:
     if len(_powers[kind]) < n:
         base = _ODD if kind == "up" else pow(_ODD, -1, 1 << 64)
-        full = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
+        full = np.full(max(n, BLOCK_BYTES + (BLOCK_BYTES >> 3)), base, np.uint64)
         full[0] = 1
         _powers[kind] = np.multiply.accumulate(full)
     return _powers[kind][:n]

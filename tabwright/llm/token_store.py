@@ -41,7 +41,7 @@ SHARD_IDS = 64_000_000
 #: Keys in a bucket of the index, on average.
 BUCKET_KEYS = 100_000
 #: Bytes of payload read from a shard at once.
-READ_BYTES = 16 << 20
+READ_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=2)

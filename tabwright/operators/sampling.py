@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import category_text, q, row_hash
 
 ROWS_PER_BUCKET = 200_000
-MAX_OFFSET_ROWS = 2_000_000
 
 
 def _bucket_bits(n: int) -> int:
@@ -32,9 +31,7 @@ def rank_within(df: DataFrame, group: str | None, key_cols: list[str], salt: str
     """
     g = F.col(group) if group else F.lit("")
     df = df.withColumn("__h", row_hash(salt, key_cols)).withColumn("__g", g.cast("string"))
-    n_total = None
     sizes = {r["__g"]: int(r["n"]) for r in df.groupBy("__g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_total = sum(sizes.values())
     bits = _bucket_bits(max(sizes.values()) if sizes else 0)
     df = df.withColumn("__b", F.shiftright(F.col("__h"), 63 - bits) if bits else F.lit(0).cast("long"))
     w = Window.partitionBy("__g", "__b").orderBy("__h", *[q(c) for c in key_cols])
@@ -44,10 +41,10 @@ def rank_within(df: DataFrame, group: str | None, key_cols: list[str], salt: str
     counts = df.groupBy("__g", "__b").agg(F.count(F.lit(1)).alias("__c"))
     wo = Window.partitionBy("__g").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(wo), F.lit(0))).drop("__c")
-    if len(sizes) * (1 << bits) > MAX_OFFSET_ROWS:
-        raise ValueError("too many groups for an exact ranked split")
-    out = ranked.join(F.broadcast(offsets), ["__g", "__b"])
-    _ = n_total
+    offsets = offsets.withColumnsRenamed({"__g": "__og", "__b": "__ob"})
+    # null is a class too, so classes are matched null-safely
+    out = (ranked.join(offsets, F.col("__g").eqNullSafe(F.col("__og")) & (F.col("__b") == F.col("__ob")))
+           .drop("__og", "__ob"))
     return out.withColumn("__rank", F.col("__off") + F.col("__rn")).drop("__b", "__off", "__rn"), sizes
 
 
@@ -60,7 +57,7 @@ def quotas(sizes: dict[str, int], frac: float) -> dict[str, int]:
     total = math.ceil(frac * n - 1e-9)
     base = {g: math.floor(frac * s) for g, s in sizes.items()}
     rest = total - sum(base.values())
-    order = sorted(sizes, key=lambda g: (-(frac * sizes[g] - base[g]), g))
+    order = sorted(sizes, key=lambda g: (-(frac * sizes[g] - base[g]), g is None, g or ""))
     for g in order[:max(0, rest)]:
         base[g] += 1
     return base
@@ -82,7 +79,7 @@ def train_test_split(df: DataFrame, key_cols: list[str], stratify: str | None =
     qt = quotas(sizes, test_frac)
     cond = F.lit(False)
     for g, k in qt.items():
-        cond = cond | ((F.col("__g") == F.lit(g)) & (F.col("__rank") < F.lit(k)))
+        cond = cond | (F.col("__g").eqNullSafe(F.lit(g)) & (F.col("__rank") < F.lit(k)))
     out = ranked.withColumn("part", F.when(cond, F.lit("test")).otherwise(F.lit("train")))
     return out.drop("__h", "__g", "__rank", "__strat")
 

@@ -58,3 +58,14 @@ def test_cap_rows(spark):
 def test_quota_rule():
     q = S.quotas({"a": 7, "b": 3}, 0.5)
     assert sum(q.values()) == 5 and abs(q["a"] - 3.5) <= 1 and abs(q["b"] - 1.5) <= 1
+
+
+def test_null_classes_keep_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_BUCKET", 100)
+    # made-up rows: a twentieth has no label
+    df = _frame(spark, 2000).withColumn("y", F.when(F.col("id") % 20 != 0, F.col("y")))
+    out = S.train_test_split(df, ["id"], "y", 0.2)
+    assert out.count() == 2000
+    assert out.filter("part = 'test'").count() == 400 and out.filter("y is null and part = 'test'").count() == 20
+    folds, _ = S.assign_folds(df, ["id"], "y")
+    assert folds.count() == 2000 and folds.filter("y is null").select("fold").distinct().count() == 5

@@ -1,4 +1,4 @@
-"""Profiling: summaries, descriptive statistics, distributions and advice.
+"""Profiling: summaries, descriptive statistics, distributions.
 
 Column-level figures come from one aggregate over all columns; per-value
 figures (top values, histogram bins) come from an unpivot followed by a
@@ -15,18 +15,14 @@ from pyspark.sql import types as T
 
 from tabwright.functions.columns import (
     category_text,
-    is_integer_type,
     is_numeric_type,
     kind_of,
     q,
     type_name,
 )
 from tabwright.operators import outliers as O
-from tabwright.operators.clean import useless_reason
 
 IMBALANCE_SHARE = 0.2
-LARGE_ROWS = 20_000
-SMALL_ROWS = 100
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -359,72 +355,3 @@ def guess_task(df: DataFrame) -> DataFrame:
     _, st = column_stats(df)
     out = [(c, st[c][1], guess_task_of(df.schema[c].dataType, st[c][1])) for c in df.columns]
     return _spark(df).createDataFrame(out, "column string, n_distinct bigint, task string")
-
-
-# ---------------------------------------------------------------- advice
-
-def data_insights(df: DataFrame, target: str | None = None) -> DataFrame:
-    """The thirteen ordered data-quality rules as (rule, level, code, column, value, detail).
-
-    Shares one pass for counts and distincts, one for skew, one for fences,
-    one for outlier counts, one for correlations and a distinct-row count.
-    """
-    spark = _spark(df)
-    rows, st = column_stats(df)
-    out: list[tuple] = []
-
-    def add(rule, level, code, column=None, value=None, detail=None):
-        out.append((rule, level, code, column, None if value is None else float(value), detail))
-
-    if rows < SMALL_ROWS:
-        add(1, "warn", "small_data", value=rows)
-    if rows > LARGE_ROWS:
-        add(2, "info", "large_data", value=rows)
-    dup = rows - df.distinct().count()
-    if dup:
-        add(3, "warn", "duplicates", value=dup, detail=f"{100.0 * dup / rows:.1f}% of rows")
-    miss = sorted(((c, 100.0 * st[c][0] / rows) for c in df.columns if rows and 100.0 * st[c][0] / rows > 20),
-                  key=lambda t: -t[1])
-    for c, p in miss[:5]:
-        add(4, "warn", "high_missing", c, p)
-    const = [c for c in df.columns if st[c][1] <= 1]
-    if const:
-        add(5, "warn", "constant", ", ".join(const[:5]), len(const))
-    for c in df.columns:
-        if c in const or c == target:
-            continue
-        dt = df.schema[c].dataType
-        nn, nd = rows - st[c][0], st[c][1]
-        if useless_reason(dt, nn, nd) == "id":
-            add(6, "warn", "id_like", c, nd)
-        elif kind_of(dt) == "categorical" and nd > 50:
-            add(7, "info", "high_cardinality", c, nd)
-        elif is_integer_type(dt) and 2 < nd <= 6 and rows > 50:
-            add(8, "info", "maybe_categorical", c, nd)
-    nums = [f.name for f in df.schema.fields if is_numeric_type(f.dataType)]
-    sk = skew_stats(df, nums)
-    skewed = [c for c in nums if sk[c][1] is not None and abs(sk[c][1]) > 2]
-    if skewed:
-        add(9, "info", "skewed", ", ".join(skewed[:6]), len(skewed))
-    if nums:
-        fences = O.fit_iqr(df, nums)
-        _, oc = O.count_outliers(df, fences)
-        worst = sorted(((c, n) for c, n in oc.items() if n > 0), key=lambda t: -t[1])
-        if worst:
-            add(10, "warn", "outliers", ", ".join(f"{c} ({n})" for c, n in worst[:4]), len(worst))
-    if len(nums) > 1:
-        pairs = [p for p in correlation_pairs(df, nums[:60], ordered=False) if p[2] is not None and abs(p[2]) > 0.9]
-        for a, b, r, _ in sorted(pairs, key=lambda p: -abs(p[2]))[:3]:
-            add(11, "info", "correlated", f"{a}, {b}", r)
-    if target and target in df.columns:
-        dt = df.schema[target].dataType
-        if kind_of(dt) == "categorical" or st[target][1] <= 15:
-            counts = class_counts(df, target)
-            n = sum(k for _, k in counts)
-            if len(counts) > 1 and min(k for _, k in counts) / n < IMBALANCE_SHARE:
-                c, k = min(counts, key=lambda t: (t[1], t[0]))
-                add(12, "warn", "imbalanced", c, 100.0 * k / n)
-    if not out:
-        add(13, "ok", "clean")
-    return spark.createDataFrame(out, "rule int, level string, code string, column string, value double, "
-                                      "detail string")

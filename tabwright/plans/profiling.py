@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.columns import is_numeric_type
+from tabwright.operators.advice import advise
 from tabwright.operators import outliers as O
 from tabwright.operators import profile as P
 from tabwright.operators.clean import drop_duplicate_rows
@@ -98,8 +99,8 @@ def guess_task(spark: SparkSession, base: str) -> DataFrame:
 
 
 def data_insights(spark: SparkSession, base: str) -> DataFrame:
-    """The thirteen ordered data-quality rules on the raw application table."""
-    return P.data_insights(applications(spark, base), TARGET)
+    """What to mend in the raw application table before modelling defaults."""
+    return advise(applications(spark, base), TARGET)
 
 
 def profile_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -118,7 +119,7 @@ def profile_report(spark: SparkSession, base: str, out_dir: str | None = None) -
         "statistics": P.describe_numeric(df),
         "outliers": outl,
         "correlation": P.correlation_matrix(df, nums),
-        "insights": P.data_insights(df, TARGET),
+        "insights": advise(df, TARGET),
         "preview": df.limit(200),
     }
     for name, sheet in sheets.items():

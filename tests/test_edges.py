@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabwright.operators.advice import advise
 from tabwright.operators import clean as C
 from tabwright.operators import encoders as E
 from tabwright.operators import outliers as O
@@ -22,7 +23,7 @@ OPS = {
     "category_counts": lambda d: P.category_counts(d).collect(),
     "skewness": lambda d: P.skewness(d).collect(),
     "class_balance": lambda d: P.class_balance(d, "y").collect(),
-    "insights": lambda d: P.data_insights(d, "y").collect(),
+    "insights": lambda d: advise(d, "y").collect(),
     "clean": lambda d: C.clean_table(d, "y").table.collect(),
     "fences": lambda d: O.count_outliers(d, O.fit_iqr(d, ["v", "z"])),
     "split": lambda d: S.train_test_split(d, ["id"], "y").collect(),

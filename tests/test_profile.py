@@ -62,10 +62,3 @@ def test_describe_categorical_top_and_empty_column(spark):
     rows = {r["column"]: r for r in P.describe_categorical(df).collect()}
     assert (rows["c"]["count"], rows["c"]["unique"], rows["c"]["top"], rows["c"]["freq"]) == (4, 2, "a", 2)
     assert (rows["e"]["count"], rows["e"]["unique"], rows["e"]["top"]) == (0, 0, None)
-
-
-def test_data_insights_flags_duplicates_and_constant(spark):
-    rows = [(i % 3, "k", i) for i in range(40)] + [(0, "k", 0)]
-    df = spark.createDataFrame(rows, "a long, c string, y long")
-    codes = {r["code"] for r in P.data_insights(df, "y").collect()}
-    assert {"small_data", "duplicates", "constant"} <= codes

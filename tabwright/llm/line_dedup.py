@@ -23,7 +23,7 @@ SKETCH_ERROR = 0.05
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    line = F.regexp_replace("line", r"^\s+|\s+$", "")
+    line = F.trim(F.col("line"), F.lit(" \t\v\f\r"))
     return (docs.select("*", F.posexplode(F.split(text, "\n")).alias("at", "line"))
             .select("*", F.xxhash64(line).alias("hash")).where(line != "").drop("line", text))
 

@@ -15,7 +15,7 @@ from tabwright.plans.common import APPLICATION_FEATURES, APPLICATION_KEY, cleane
 from tabwright.plans.supervised import amount_split, default_split, grade_split
 from tabwright.session import materialize, work_path
 from tabwright.sources import model_store as MS
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import is_written, read_table
 
 CV_MAX_ROWS = 20_000
 OVERFIT_GAP = 0.15
@@ -217,8 +217,12 @@ def _fit_forest(spark: SparkSession, base: str):
     return split, fitted
 
 
-def save_model(spark: SparkSession, base: str, name: str = MODEL_NAME, models_dir: str | None = None) -> DataFrame:
-    """Fit the default-risk random forest and save the whole pipeline under a cleaned name."""
+def save_model(spark: SparkSession, base: str, name: str = MODEL_NAME, models_dir: str | None = None,
+               cross_validated: bool = True) -> DataFrame:
+    """Fit the default-risk random forest and save the whole pipeline under a cleaned name.
+
+    The saved metrics are those of a leaderboard row; ``cross_validated=False`` leaves out the mean over folds.
+    """
     clean = MS.clean_model_name(name)
     if not clean:
         raise ValueError("model name is empty after cleaning; nothing was written")
@@ -230,6 +234,8 @@ def save_model(spark: SparkSession, base: str, name: str = MODEL_NAME, models_di
     board = {"Accuracy": test["accuracy"], "F1 (macro)": test["f1_macro"], "Balanced Acc": test["balanced_accuracy"],
              "PR-AUC": test["pr_auc"], "Train score": train["f1_macro"], "Gap": gap,
              "Fit": fit_label("classification", train["f1_macro"], gap, 1.0 / len(split.classes))}
+    if cross_validated and split.train.count() + split.test.count() <= CV_MAX_ROWS:
+        board["CV mean"] = _mean_or_none(cross_val(fold_pairs(split), mllib.random_forest, "f1_macro"))
     metrics = {k: (v if isinstance(v, str) else repr(float(v))) for k, v in board.items() if v is not None}
     meta = {"model_name": clean, "algorithm": "Random Forest", "task": "classification",
             "features": list(split.features), "main_metric": "F1 (macro)", "metrics": metrics}
@@ -254,13 +260,22 @@ def score_with_saved(spark: SparkSession, path: str, rows: DataFrame, key: str)
                          proba[pos].alias("p_yes"))
 
 
-def batch_score_new_applications(spark: SparkSession, base: str, models_dir: str | None = None) -> DataFrame:
-    """Score each new application once with the saved default-risk pipeline."""
-    root = models_dir or work_path(spark, "models")
-    save_model(spark, base, MODEL_NAME, root)
-    path = f"{root}/{MS.clean_model_name(MODEL_NAME)}"
+def saved_default_model(spark: SparkSession, base: str, models_dir: str) -> str:
+    """The folder of the default-risk pipeline below ``models_dir``; it is fitted and saved first where it is missing."""
+    path = f"{models_dir}/{MS.clean_model_name(MODEL_NAME)}"
+    if not is_written(spark, f"{path}/meta/_SUCCESS"):  # the last file of a save
+        save_model(spark, base, MODEL_NAME, models_dir, cross_validated=False)
+    return path
+
+
+def batch_score_new_applications(spark: SparkSession, base: str, models_dir: str | None = None,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Score each new application once with the saved default-risk pipeline and write the scores to ``out_dir``."""
+    path = saved_default_model(spark, base, models_dir or work_path(spark, "models"))
+    out = out_dir or work_path(spark, "scored")
     new = read_table(spark, base, "new_applications").dropDuplicates()
-    return score_with_saved(spark, path, new, "application_id")
+    score_with_saved(spark, path, new, "application_id").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def model_catalog(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 import tempfile
 
+import pytest
+
 from tabwright.operators import profile as P
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import is_written, read_table
 from tabwright.streaming import jobs as J
 
 
@@ -13,3 +15,18 @@ def test_stream_profile_matches_batch_and_survives_rerun(spark, small):
     batch = {r["column"]: r for r in P.column_summary(read_table(spark, small, "applications")).collect()}
     for c, (rows, missing, pct, nd) in first.items():
         assert missing == batch[c]["missing"] and nd == batch[c]["n_distinct"] and pct == batch[c]["missing_pct"]
+
+
+def test_a_folder_of_part_files_streams_in_full(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id AS application_id", "id % 7 AS v")
+    rows.repartition(5).write.parquet(str(tmp_path / "new_applications.parquet"))
+    score = lambda batch: batch.selectExpr("application_id", "v * 2 AS score")
+    for _ in range(2):  # the second run finds nothing new
+        found = J.score_stream(spark, str(tmp_path), str(tmp_path / "out"), score)
+        assert sorted(map(tuple, found.collect())) == [(i, i % 7 * 2) for i in range(100)]
+
+
+def test_only_a_missing_path_counts_as_nothing_written(spark, tmp_path):
+    assert not is_written(spark, str(tmp_path / "none")) and is_written(spark, str(tmp_path))
+    with pytest.raises(Exception):
+        is_written(spark, "nosuchscheme://folder/table")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tabwright.functions.columns import row_hash
 from tabwright.models import neighbors as NB
 from tabwright.models.custom import _partition_sums
+from tabwright.operators.quantiles import quantile
 from tabwright.session import materialize, ship_package
 
 SEED = 42
@@ -402,7 +403,7 @@ def isolation_forest(df: DataFrame, n_estimators: int = 100, max_samples: int =
         return pd.Series(sum(_path_lengths(t, X) for t in trees) / len(trees))
 
     scored = materialize(df.select("id", path(F.col("x")).alias("score")))
-    cut = scored.agg(F.percentile("score", contamination)).first()[0]
+    cut = quantile(scored, "score", contamination)
     return scored.withColumn("is_anomaly", F.col("score") < F.lit(cut))
 
 
@@ -421,7 +422,7 @@ def local_outlier_factor(df: DataFrame, k: int = 20, contamination: float = 0.05
         F.avg("lrd_o").alias("m"))
     sc = sc.join(lrd, "qid").select(F.col("qid").alias("id"), (F.col("m") / F.col("lrd")).alias("score"))
     sc = materialize(sc)
-    cut = sc.agg(F.percentile("score", 1 - contamination)).first()[0]
+    cut = quantile(sc, "score", 1 - contamination)
     return sc.withColumn("is_anomaly", F.col("score") > F.lit(cut))
 
 
@@ -493,7 +494,7 @@ def one_class_svm(df: DataFrame, nu: float = 0.05, landmarks: int = 300, iters:
         return pd.Series(_kernel_rows(np.array(col.tolist(), dtype=float), L, P, gamma) @ w)
 
     scored = materialize(df.select("id", dec(F.col("x")).alias("f")))
-    off = scored.agg(F.percentile("f", nu)).first()[0]
+    off = quantile(scored, "f", nu)
     return scored.select("id", (F.col("f") - F.lit(off)).alias("score")).withColumn("is_anomaly", F.col("score") < 0)
 
 
@@ -525,7 +526,7 @@ def elliptic_envelope(df: DataFrame, contamination: float = 0.05, steps: int = 1
     for _ in range(steps):
         prec = np.linalg.pinv(cov)
         scored = data.withColumn("md", dist_udf(mu, prec)(F.col("x")))
-        cut = scored.agg(F.percentile("md", h_frac)).first()[0]
+        cut = quantile(scored, "md", h_frac)
         sub = scored.filter(F.col("md") <= F.lit(cut))
         n2, s2, ss2 = moments(sub, "x", d)
         mu_new = s2 / n2
@@ -536,7 +537,7 @@ def elliptic_envelope(df: DataFrame, contamination: float = 0.05, steps: int = 1
         prev, mu = mu_new, mu_new
     prec = np.linalg.pinv(cov)
     scored = materialize(data.select("id", dist_udf(mu, prec)(F.col("x")).alias("score")))
-    cut = scored.agg(F.percentile("score", 1 - contamination)).first()[0]
+    cut = quantile(scored, "score", 1 - contamination)
     return scored.withColumn("is_anomaly", F.col("score") > F.lit(cut))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import category_text, q, to_number
+from tabwright.operators.quantiles import exact_quantiles
 
 MAX_LEVELS = 100_000
 
@@ -18,7 +19,7 @@ MAX_LEVELS = 100_000
 def fit_impute(df: DataFrame, spec: dict[str, str]) -> dict[str, object]:
     """Fill value per column: ``median``, ``mean``, ``most_frequent`` (ties to the smallest),
     ``constant`` (0 for numbers) or ``missing`` (the text ``missing``)."""
-    aggs = []
+    aggs, medians = [], {}
     for i, (c, how) in enumerate(spec.items()):
         dt = df.schema[c].dataType
         if how == "missing":
@@ -30,15 +31,16 @@ def fit_impute(df: DataFrame, spec: dict[str, str]) -> dict[str, object]:
             continue
         x = to_number(q(c), dt)
         if how == "median":
-            aggs.append(F.percentile(x, 0.5).alias(f"f{i}"))
+            medians[c] = x
         elif how == "mean":
             aggs.append(F.avg(x).alias(f"f{i}"))
         elif how == "constant":
             aggs.append(F.lit(0.0).alias(f"f{i}"))
         else:
             raise ValueError(f"unknown imputation {how!r}")
-    r = df.agg(*aggs).first()
-    return {c: r[f"f{i}"] for i, c in enumerate(spec)}
+    r = df.agg(*aggs).first() if aggs else None
+    middle = exact_quantiles(df, medians, (0.5,))
+    return {c: middle[c][0] if c in middle else r[f"f{i}"] for i, c in enumerate(spec)}
 
 
 def apply_impute(df: DataFrame, fills: dict[str, object], keep: list[str]) -> DataFrame:
@@ -146,6 +148,9 @@ def apply_target_encoding(df: DataFrame, col: str, table: dict, null_value: floa
 
 def fit_scaler(df: DataFrame, cols: list[str], kind: str) -> dict[str, tuple[float, float]]:
     """(shift, divisor) per column; a zero spread gives divisor 1."""
+    if kind == "Robust":
+        quartiles = exact_quantiles(df, {c: to_number(q(c), df.schema[c].dataType) for c in cols}, (0.25, 0.5, 0.75))
+        return {c: (med, (q3 - q1) if q3 != q1 else 1.0) for c, (q1, med, q3) in quartiles.items()}
     aggs = []
     for i, c in enumerate(cols):
         x = to_number(q(c), df.schema[c].dataType)
@@ -153,8 +158,6 @@ def fit_scaler(df: DataFrame, cols: list[str], kind: str) -> dict[str, tuple[flo
             aggs += [F.avg(x).alias(f"a{i}"), F.stddev_pop(x).alias(f"b{i}")]
         elif kind == "MinMax":
             aggs += [F.min(x).alias(f"a{i}"), F.max(x).alias(f"b{i}")]
-        elif kind == "Robust":
-            aggs += [F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"a{i}")]
         elif kind == "MaxAbs":
             aggs += [F.max(F.abs(x)).alias(f"a{i}")]
         else:
@@ -167,9 +170,6 @@ def fit_scaler(df: DataFrame, cols: list[str], kind: str) -> dict[str, tuple[flo
         elif kind == "MinMax":
             lo, hi = r[f"a{i}"], r[f"b{i}"]
             out[c] = (lo, (hi - lo) if hi != lo else 1.0)
-        elif kind == "Robust":
-            q1, med, q3 = r[f"a{i}"]
-            out[c] = (med, (q3 - q1) if q3 != q1 else 1.0)
         else:
             mx = r[f"a{i}"]
             out[c] = (0.0, mx if mx else 1.0)

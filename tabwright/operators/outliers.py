@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import q
+from tabwright.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.75)
 
@@ -31,23 +32,18 @@ class Fence:
 
 def quantiles(df: DataFrame, columns: list[str], probs: tuple[float, ...],
               approx_accuracy: int | None = None) -> dict[str, list[float | None]]:
-    """Quantiles of each column's non-null values, in one aggregate.
+    """Quantiles of each column's non-null values.
 
     Exact (linear interpolation between order statistics) by default; with
     ``approx_accuracy`` Spark's bounded-error sketch is used instead, whose
-    rank error is at most ``n / approx_accuracy`` and whose memory does not
-    grow with the data.
+    rank error is at most ``n / approx_accuracy``, in a single pass.
     """
     if not columns:
         return {}
-    aggs = []
-    for i, c in enumerate(columns):
-        x = q(c).cast("double")
-        if approx_accuracy:
-            aggs.append(F.percentile_approx(x, list(probs), approx_accuracy).alias(f"c{i}"))
-        else:
-            aggs.append(F.percentile(x, F.array(*[F.lit(p) for p in probs])).alias(f"c{i}"))
-    r = df.agg(*aggs).first()
+    if not approx_accuracy:
+        return exact_quantiles(df, {c: q(c) for c in columns}, probs)
+    r = df.agg(*[F.percentile_approx(q(c).cast("double"), list(probs), approx_accuracy).alias(f"c{i}")
+                 for i, c in enumerate(columns)]).first()
     return {c: (list(r[f"c{i}"]) if r[f"c{i}"] is not None else [None] * len(probs))
             for i, c in enumerate(columns)}
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import category_text, is_numeric_type, kind_of, q, row_hash, to_number
 from tabwright.operators.profile import skew_stats
+from tabwright.operators.quantiles import exact_quantiles
 
 ONEHOT_MAX_LEVELS = 10
 MISSING_SHARE = 0.05
@@ -252,7 +253,7 @@ def fit_prep(df: DataFrame, config: list[ColumnPrep], target: str | None = None,
     key_cols = key_cols or []
     dtypes = {p.column: df.schema[p.column].dataType for p in config}
     # Pass 1: imputation values and null counts.
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs, medians = [F.count(F.lit(1)).alias("__rows")], {}
     for i, p in enumerate(config):
         c, dt = p.column, dtypes[p.column]
         aggs.append(F.count_if(q(c).isNull()).alias(f"z{i}"))
@@ -265,7 +266,7 @@ def fit_prep(df: DataFrame, config: list[ColumnPrep], target: str | None = None,
             elif p.impute == "constant":
                 aggs.append(F.lit(0.0).alias(f"f{i}"))
             else:
-                aggs.append(F.percentile(x, 0.5).alias(f"f{i}"))
+                medians[p.column] = x
             aggs.append(F.count(x).alias(f"n{i}"))
         else:
             x = category_text(q(c), dt)
@@ -275,11 +276,12 @@ def fit_prep(df: DataFrame, config: list[ColumnPrep], target: str | None = None,
                 aggs.append(F.mode(x, True).alias(f"f{i}"))
             aggs.append(F.count(x).alias(f"n{i}"))
     r = df.agg(*aggs).first()
+    middle = exact_quantiles(df, medians, (0.5,))
     fill, indicators, kept = {}, [], []
     for i, p in enumerate(config):
         if int(r[f"n{i}"]) == 0:
             continue  # all missing in training: no information, so the feature is left out
-        fill[p.column] = r[f"f{i}"]
+        fill[p.column] = middle[p.column][0] if p.column in middle else r[f"f{i}"]
         kept.append(p)
         if p.kind == "numeric" and p.indicator and int(r[f"z{i}"]) > 0:
             indicators.append(p.column)
@@ -318,7 +320,7 @@ def fit_prep(df: DataFrame, config: list[ColumnPrep], target: str | None = None,
     if fit_scale and scale_of:
         fold = _fold_expr(key_cols) if te_cols else None
         enc = dict((oc.name, e) for oc, e in model._unscaled(df, fold))
-        aggs = []
+        aggs, robust = [], {}
         names = list(scale_of)
         for i, n in enumerate(names):
             e, s = enc[n], scale_of[n]
@@ -327,10 +329,11 @@ def fit_prep(df: DataFrame, config: list[ColumnPrep], target: str | None = None,
             elif s == "MinMax":
                 aggs += [F.min(e).alias(f"a{i}"), F.max(e).alias(f"b{i}")]
             elif s == "Robust":
-                aggs += [F.percentile(e, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"a{i}")]
+                robust[n] = e
             elif s == "MaxAbs":
                 aggs += [F.max(F.abs(e)).alias(f"a{i}")]
-        r = df.agg(*aggs).first()
+        r = df.agg(*aggs).first() if aggs else None
+        quartiles = exact_quantiles(df, robust, (0.25, 0.5, 0.75))
         params = {}
         for i, n in enumerate(names):
             s = scale_of[n]
@@ -341,9 +344,8 @@ def fit_prep(df: DataFrame, config: list[ColumnPrep], target: str | None = None,
                 lo, hi = r[f"a{i}"], r[f"b{i}"]
                 params[n] = (lo or 0.0, (hi - lo) if hi is not None and hi != lo else 1.0)
             elif s == "Robust":
-                qq = r[f"a{i}"] or [0.0, 0.0, 0.0]
-                iqr = qq[2] - qq[0]
-                params[n] = (qq[1], iqr if iqr else 1.0)
+                q1, med, q3 = (v or 0.0 for v in quartiles[n])
+                params[n] = (med, (q3 - q1) or 1.0)
             elif s == "MaxAbs":
                 mx = r[f"a{i}"]
                 params[n] = (0.0, mx if mx else 1.0)

@@ -21,6 +21,7 @@ from tabwright.functions.columns import (
     type_name,
 )
 from tabwright.operators import outliers as O
+from tabwright.operators.quantiles import exact_quantiles
 
 IMBALANCE_SHARE = 0.2
 
@@ -119,12 +120,12 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     for i, c in enumerate(cols):
         x = q(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"p{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     r = df.agg(*aggs).first() if cols else None
+    quartiles = exact_quantiles(df, {c: q(c) for c in cols}, (0.25, 0.5, 0.75))
     out = []
     for i, c in enumerate(cols):
-        p = r[f"p{i}"] or [None, None, None]
+        p = quartiles[c]
         sd = r[f"s{i}"]
         sd = None if sd is None or sd != sd else sd
         out.append((c, int(r[f"n{i}"]), r[f"m{i}"], sd, r[f"lo{i}"], p[0], p[1], p[2], r[f"hi{i}"]))

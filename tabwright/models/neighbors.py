@@ -1,184 +1,300 @@
-"""Exact nearest-neighbour search without a cross join.
+"""Exact nearest-neighbour and radius search over space cells.
 
-The reference rows are cut into chunks of bounded size. Each chunk is
-collected (its size is checked first), broadcast, and every query partition
-keeps only its local top-k against that chunk with NumPy. The per-chunk
-candidates are then reduced to the global top-k per query with a window over
-at most ``k * chunks`` rows per query. No pair list is ever materialised.
+Reference rows are dealt to cells by the cuts of a k-d tree. A query first
+looks through the cell it lies in, and then only through cells whose bounding
+box is nearer than its k-th neighbour so far. Rows meet in shuffled blocks of
+bounded size, so a crowded cell spreads over many tasks. The driver holds the
+cuts and the boxes, at most ``MAX_CELLS`` of them.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+
+from tabwright.session import materialize, ship_package
+
+CELL_ROWS = 16_384        # reference rows aimed at per cell, and most per block
+QUERY_ROWS = 4_096        # queries per block
+MAX_CELLS = 8_192
+SAMPLE_PER_CELL = 16      # rows that place the cuts; they only shape cells, results stay exact
+STRIPE = 256              # queries compared at once inside a task
+HASH_BITS = (1 << 52) - 1
+
+
+def _matrix(col: pd.Series) -> np.ndarray:
+    return np.stack(col.to_numpy()).astype(float)
+
+
+def _squares(X: np.ndarray, R: np.ndarray) -> np.ndarray:
+    return np.maximum((X * X).sum(1)[:, None] + (R * R).sum(1)[None, :] - 2.0 * X @ R.T, 0.0)
+
+
+def _plan_cuts(X: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Median cuts across the widest dimension, as a complete binary tree in level order."""
+    dims, cuts = np.zeros(2 ** depth - 1, dtype=int), np.zeros(2 ** depth - 1)
+    rows = {0: np.arange(len(X))}
+    for node in range(len(dims)):
+        part = rows.pop(node)
+        if len(part):
+            dims[node] = np.ptp(X[part], axis=0).argmax()
+            cuts[node] = np.median(X[part, dims[node]])
+        right = X[part, dims[node]] > cuts[node]
+        rows[2 * node + 1], rows[2 * node + 2] = part[~right], part[right]
+    return dims, cuts
+
+
+@dataclass
+class PointCells:
+    """Stored reference rows (rid, x, payload, cell) with the size and bounding box of each cell."""
+
+    rows: DataFrame
+    ids: np.ndarray
+    sizes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def build(cls, refs: DataFrame, cell_rows: int = CELL_ROWS) -> PointCells:
+        ship_package(refs.sparkSession)
+        n, width = refs.agg(F.count(F.lit(1)), F.max(F.size("x"))).first()
+        depth = min(math.ceil(math.log2(max(n / cell_rows, 1))), int(math.log2(MAX_CELLS)))
+        cell: Column = F.lit(0)
+        if depth:
+            share = min(1.0, SAMPLE_PER_CELL * 2 ** depth / n)
+            mark = F.xxhash64(F.lit("cells"), "rid").bitwiseAND(F.lit(HASH_BITS))
+            sample = refs.filter(mark <= F.lit(int(share * HASH_BITS))).select("x").limit(2 * SAMPLE_PER_CELL * MAX_CELLS)
+            points = [r["x"] for r in sample.collect()]
+            dims, cuts = _plan_cuts(np.array(points, dtype=float).reshape(len(points), width), depth)
+
+            @pandas_udf("int")
+            def place(x: pd.Series) -> pd.Series:
+                X, node = _matrix(x), np.zeros(len(x), dtype=int)
+                for _ in range(depth):
+                    node = 2 * node + 1 + (X[np.arange(len(X)), dims[node]] > cuts[node])
+                return pd.Series(node)
+
+            cell = place("x")
+        rows = materialize(refs.withColumn("cell", cell))
+        ends = [f(F.col("x")[i]).alias(f"{name}{i}") for i in range(width or 0) for name, f in (("lo", F.min), ("hi", F.max))]
+        boxes = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), *ends).orderBy("cell").collect()
+        return cls(rows, np.array([b["cell"] for b in boxes], dtype=int), np.array([b["size"] for b in boxes]),
+                   *(np.array([[b[f"{name}{i}"] for i in range(width or 0)] for b in boxes], dtype=float)
+                     for name in ("lo", "hi")))
+
+    def _gaps(self, X: np.ndarray) -> np.ndarray:
+        """Distance from each point to each cell's box, 0 inside it."""
+        out = np.zeros((len(X), len(self.ids)))
+        for i in range(X.shape[1]):
+            out += np.maximum(np.maximum(self.low[:, i] - X[:, i:i + 1], X[:, i:i + 1] - self.high[:, i]), 0.0) ** 2
+        return np.sqrt(out)
+
+    def _stripes(self, X: np.ndarray):
+        step = max(1, 4_000_000 // len(self.ids))
+        for at in range(0, len(X), step):
+            yield slice(at, at + step), self._gaps(X[at:at + step])
+
+    def _without_rows(self) -> PointCells:
+        return PointCells(None, self.ids, self.sizes, self.low, self.high)
+
+    def home(self) -> Callable:
+        """Column function: the cell nearest to a point."""
+        boxes = self._without_rows()
+
+        @pandas_udf("int")
+        def home(x: pd.Series) -> pd.Series:
+            return pd.Series(np.concatenate([boxes.ids[g.argmin(1)] for _, g in boxes._stripes(_matrix(x))] or [[]]))
+        return home
+
+    def reached(self) -> Callable:
+        """Column function of (x, distance, home): other cells that may hold points within the distance."""
+        boxes = self._without_rows()
+
+        @pandas_udf("array<int>")
+        def reached(x: pd.Series, distance: pd.Series, home: pd.Series) -> pd.Series:
+            D, H, out = distance.fillna(np.inf).to_numpy(), home.to_numpy(), []
+            for part, gaps in boxes._stripes(_matrix(x)):
+                near = (gaps <= D[part, None] * (1 + 1e-9) + 1e-9) & (boxes.ids[None, :] != H[part, None])
+                out += [boxes.ids[row] for row in near]
+            return pd.Series(out)
+        return reached
 
-from tabwright.functions.columns import row_hash
-from tabwright.session import ship_package
+    def within(self, queries: DataFrame, distance: float) -> DataFrame:
+        """Queries (qid, x), once for every cell that may hold points within ``distance``."""
+        cells = self.reached()("x", F.lit(float(distance)), F.lit(-1))
+        return materialize(queries.select("qid", "x", F.explode(cells).alias("cell")))
 
-CHUNK_ROWS = 100_000
-BLOCK = 1024
+    def meet(self, queries: DataFrame, work: Callable, schema: str | T.StructType) -> DataFrame:
+        """``work(queries, references)`` for every block of queries (qid, x, cell) and of rows of their cell."""
+        sizes = dict(zip(self.ids.tolist(), self.sizes.tolist()))
+        blocks = [(r["cell"], -(-r["count"] // QUERY_ROWS), -(-sizes[r["cell"]] // CELL_ROWS))
+                  for r in queries.groupBy("cell").count().collect()]
+        plan = F.broadcast(queries.sparkSession.createDataFrame(blocks, "cell int, q_blocks int, r_blocks int"))
 
+        def deal(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+            rows = rows.join(plan, "cell").withColumn(own, F.pmod(F.xxhash64(key), F.col(own + "s")).cast("int"))
+            return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other + "s") - 1))).drop("q_blocks", "r_blocks")
 
-def _chunks(refs: DataFrame, chunk_rows: int) -> list[DataFrame]:
-    n = refs.count()
-    k = max(1, -(-n // chunk_rows))
-    if k == 1:
-        return [refs]
-    tagged = refs.withColumn("__chunk", (row_hash("knn-chunk", ["__rid"]) % F.lit(k)).cast("int"))
-    return [tagged.filter(F.col("__chunk") == i).drop("__chunk") for i in range(k)]
+        keys = ["cell", "q_block", "r_block"]
+        left, right = deal(queries, "qid", "q_block", "r_block"), deal(self.rows, "rid", "r_block", "q_block")
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(work, schema)
+
+
+def _top(k: int, exclude_self: bool, with_ties: bool) -> Callable:
+    """Block function that keeps each query's k nearest rows, ties to the smaller key (or all of them)."""
+    def top(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(q) and len(r):
+            r = r.sort_values("rid")
+            X, R, ids, rids = _matrix(q["x"]), _matrix(r["x"]), q["qid"].to_numpy(), r["rid"].to_numpy()
+            slack = 1e-12 * (1.0 + (R * R).sum(1).max())
+            for at in range(0, len(X), STRIPE):
+                x, own = X[at:at + STRIPE], ids[at:at + STRIPE]
+                d = _squares(x, R)
+                if exclude_self:
+                    d[own[:, None] == rids[None, :]] = np.inf
+                last = min(k, len(R)) - 1
+                kth = np.partition(d, last, axis=1)[:, last:last + 1]
+                keep = (d <= kth + slack) & np.isfinite(d)
+                if not with_ties:
+                    sure = d < kth - slack
+                    tied = keep & ~sure
+                    keep = sure | (tied & (tied.cumsum(1) <= k - sure.sum(1, keepdims=True)))
+                i, j = np.nonzero(keep)
+                found.append(pd.DataFrame({"qid": own[i], "rid": rids[j], "dist": np.sqrt(((x[i] - R[j]) ** 2).sum(1)),
+                                           "payload": r["payload"].to_numpy()[j]}))
+        return pd.concat(found) if found else pd.DataFrame({"qid": [], "rid": [], "dist": [], "payload": []})
+    return top
 
 
 def knn(queries: DataFrame, qid: str, qx: str, refs: DataFrame, rid: str, rx: str, k: int,
         payload: str | None = None, exclude_self: bool = False, with_ties: bool = False,
-        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Rows (qid, rid, dist[, payload]) for the k nearest references of every query.
+        cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Rows (qid, rid, dist, payload) for the k nearest references of every query.
 
-    ``qid`` and ``rid`` are long keys; with ``exclude_self`` a reference with
-    the query's own key is skipped. With ``with_ties`` every reference at the
-    k-th distance is kept as well. Ties in distance otherwise go to the
-    smaller reference key.
+    ``qid`` and ``rid`` are unique long keys; with ``exclude_self`` a reference
+    with the query's own key is skipped. With ``with_ties`` every reference at
+    the k-th distance is kept as well. Ties in distance otherwise go to the
+    smaller reference key. No references give no rows.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    pay_type = refs.schema[payload].dataType if payload else T.DoubleType()
-    out_schema = T.StructType([T.StructField("qid", T.LongType()), T.StructField("rid", T.LongType()),
-                               T.StructField("dist", T.DoubleType()), T.StructField("payload", pay_type)])
-    r = refs.select(F.col(rid).cast("long").alias("__rid"), F.col(rx).alias("__x"),
-                    (F.col(payload) if payload else F.lit(None).cast("double")).alias("__p"))
-    q = queries.select(F.col(qid).cast("long").alias("__qid"), F.col(qx).alias("__x"))
-    parts = []
-    for chunk in _chunks(r, chunk_rows):
-        rows = chunk.collect()
-        if not rows:
-            continue
-        R = np.array([row["__x"] for row in rows], dtype=float)
-        RID = np.array([row["__rid"] for row in rows], dtype=np.int64)
-        PA = np.array([row["__p"] for row in rows], dtype=object)
-        bc = spark.sparkContext.broadcast((R, RID, PA))
-
-        def top(it, bc=bc):
-            R, RID, PA = bc.value
-            rr = (R * R).sum(1)
-            kk = min(k, len(R))
-            for pdf in it:
-                if pdf.empty:
-                    continue
-                X = np.array(pdf["__x"].tolist(), dtype=float)
-                ids = pdf["__qid"].to_numpy()
-                outs = []
-                for lo in range(0, len(X), BLOCK):
-                    xb, ib = X[lo:lo + BLOCK], ids[lo:lo + BLOCK]
-                    d2 = (xb * xb).sum(1)[:, None] + rr[None, :] - 2.0 * xb @ R.T
-                    d = np.sqrt(np.maximum(d2, 0.0))
-                    if exclude_self:
-                        d[ib[:, None] == RID[None, :]] = np.inf
-                    m = min(kk, d.shape[1])
-                    idx = np.argpartition(d, m - 1, axis=1)[:, :m]
-                    kth = np.take_along_axis(d, idx, 1).max(1)
-                    if with_ties:
-                        # the expanded form rounds; keep a margin, the exact tie cut comes after
-                        tol = 1e-9 * (1.0 + kth[:, None])
-                        qi, rj = np.nonzero((d <= kth[:, None] + tol) & np.isfinite(d))
-                    else:
-                        qi = np.repeat(np.arange(len(xb)), m)
-                        rj = idx.ravel()
-                        fin = np.isfinite(d[qi, rj])
-                        qi, rj = qi[fin], rj[fin]
-                    exact = np.sqrt(((xb[qi] - R[rj]) ** 2).sum(1))
-                    outs.append(pd.DataFrame({"qid": ib[qi], "rid": RID[rj], "dist": exact,
-                                              "payload": PA[rj]}))
-                if outs:
-                    yield pd.concat(outs, ignore_index=True)
-
-        parts.append(q.mapInPandas(top, out_schema))
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
-    if len(parts) == 1 and not with_ties:
-        return allc
-    w = Window.partitionBy("qid").orderBy("dist", "rid")
-    ranked = allc.withColumn("__rk", F.row_number().over(w))
+    kept = F.col(payload) if payload else F.lit(None).cast("double")
+    cells = PointCells.build(refs.select(F.col(rid).cast("long").alias("rid"), F.col(rx).alias("x"),
+                                         kept.alias("payload")), cell_rows)
+    schema = T.StructType([T.StructField("qid", T.LongType()), T.StructField("rid", T.LongType()),
+                           T.StructField("dist", T.DoubleType()), cells.rows.schema["payload"]])
+    if not len(cells.ids):
+        return queries.sparkSession.createDataFrame([], schema)
+    top = _top(k, exclude_self, with_ties)
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy("dist", "rid"))
+    q = materialize(queries.select(F.col(qid).cast("long").alias("qid"), F.col(qx).alias("x"))
+                    .withColumn("cell", cells.home()("x")))
+    near = cells.meet(q, top, schema)
+    if len(cells.ids) > 1:
+        near = materialize(near)
+        reach = near.withColumn("rank", rank).filter(F.col("rank") == k).select("qid", F.col("dist").alias("reach"))
+        further = q.join(reach, "qid", "left").select(
+            "qid", "x", F.explode(cells.reached()("x", "reach", "cell")).alias("cell"))
+        near = near.unionByName(cells.meet(materialize(further), top, schema))
     if not with_ties:
-        return ranked.filter(F.col("__rk") <= k).drop("__rk")
-    kth = ranked.filter(F.col("__rk") == k).select("qid", F.col("dist").alias("__kth"))
-    return (ranked.join(kth, "qid", "left")
-            .filter(F.col("__kth").isNull() | (F.col("dist") <= F.col("__kth") * F.lit(1 + 1e-9)))
-            .drop("__rk", "__kth"))
+        return near.withColumn("rank", rank).filter(F.col("rank") <= k).drop("rank")
+    # the k-th distance of each query, carried to all its rows
+    last = F.max(F.when(F.col("rank") == k, F.col("dist"))).over(Window.partitionBy("qid"))
+    return (near.withColumn("rank", rank).withColumn("last", last)
+            .filter(F.col("last").isNull() | (F.col("dist") <= F.col("last") * F.lit(1 + 1e-9))).drop("rank", "last"))
+
 
+def _points(df: DataFrame, key: str, x: str) -> tuple[DataFrame, DataFrame]:
+    """The same rows as queries and as references."""
+    key_col, x_col = F.col(key).cast("long"), F.col(x).alias("x")
+    return df.select(key_col.alias("qid"), x_col), df.select(key_col.alias("rid"), x_col)
 
-def radius_counts(points: DataFrame, pid: str, px: str, eps: float, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+
+def radius_counts(points: DataFrame, pid: str, px: str, eps: float, cell_rows: int = CELL_ROWS) -> DataFrame:
     """(pid, n) with n = points within ``eps`` (the point itself included)."""
-    spark = points.sparkSession
-    ship_package(spark)
-    r = points.select(F.col(pid).cast("long").alias("__id"), F.col(px).alias("__x"))
-    parts = []
-    for chunk in _chunks(r.withColumnRenamed("__id", "__rid"), chunk_rows):
-        rows = chunk.collect()
-        R = np.array([row["__x"] for row in rows], dtype=float)
-        bc = spark.sparkContext.broadcast(R)
-
-        def count(it, bc=bc):
-            R = bc.value
-            rr = (R * R).sum(1)
-            for pdf in it:
-                if pdf.empty:
-                    continue
-                X = np.array(pdf["__x"].tolist(), dtype=float)
-                n = np.zeros(len(X), dtype=np.int64)
-                for lo in range(0, len(X), BLOCK):
-                    xb = X[lo:lo + BLOCK]
-                    d2 = (xb * xb).sum(1)[:, None] + rr[None, :] - 2.0 * xb @ R.T
-                    n[lo:lo + BLOCK] = (d2 <= eps * eps + 1e-9).sum(1)
-                yield pd.DataFrame({"pid": pdf["__id"].to_numpy(), "n": n})
-
-        parts.append(r.mapInPandas(count, "pid long, n long"))
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
-    return allc.groupBy("pid").agg(F.sum("n").alias("n"))
-
-
-def radius_min_label(points: DataFrame, refs: DataFrame, eps: float, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """For each point (pid, x): the smallest ``label`` among refs (rid, x, label) within ``eps``.
-
-    Points with no reference in range get NULL.
+    queries, refs = _points(points, pid, px)
+    cells = PointCells.build(refs, cell_rows)
+
+    def count(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        n = np.zeros(len(q), dtype=np.int64)
+        if len(q) and len(r):
+            X, R = _matrix(q["x"]), _matrix(r["x"])
+            for at in range(0, len(X), STRIPE):
+                n[at:at + STRIPE] = (_squares(X[at:at + STRIPE], R) <= eps * eps + 1e-9).sum(1)
+        return pd.DataFrame({"pid": q["qid"], "n": n})
+
+    return cells.meet(cells.within(queries, eps), count, "pid long, n long").groupBy("pid").agg(F.sum("n").alias("n"))
+
+
+def nearest_within(points: DataFrame, refs: DataFrame, eps: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """(pid, rid): the nearest of ``refs`` (pid, x) for each of ``points`` (pid, x) that has one within ``eps``."""
+    cells = PointCells.build(_points(refs, "pid", "x")[1].withColumn("payload", F.lit(None).cast("double")), cell_rows)
+    schema = "qid long, rid long, dist double, payload double"
+    best = cells.meet(cells.within(_points(points, "pid", "x")[0], eps), _top(1, False, False), schema)
+    return (best.filter(F.col("dist") * F.col("dist") <= eps * eps + 1e-9).groupBy(F.col("qid").alias("pid"))
+            .agg(F.min_by("rid", F.struct("dist", "rid")).alias("rid")))
+
+
+def _chains(ids: np.ndarray, X: np.ndarray, eps: float) -> np.ndarray:
+    """Smallest id that each point reaches by steps of at most ``eps``; ``ids`` ascend."""
+    root, todo = ids.copy(), np.arange(len(ids))
+    while len(todo):
+        start, front, todo = ids[todo[0]], todo[:1], todo[1:]
+        while len(front) and len(todo):
+            near = np.zeros(len(todo), dtype=bool)
+            for at in range(0, len(front), STRIPE):
+                near |= (_squares(X[front[at:at + STRIPE]], X[todo]) <= eps * eps + 1e-9).any(0)
+            front, todo = todo[near], todo[~near]
+            root[front] = start
+    return root
+
+
+def chained(points: DataFrame, eps: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """(pid, label): points (pid, x) joined by steps of at most ``eps`` share the smallest pid as label.
+
+    Every block reports one link per point, to the smallest point of its chain
+    inside the block; the links are then merged across blocks.
+    """
+    queries, refs = _points(points, "pid", "x")
+    cells = PointCells.build(refs, cell_rows)
+
+    def link(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        both = pd.concat([q[["qid", "x"]].rename(columns={"qid": "pid"}), r[["rid", "x"]].rename(columns={"rid": "pid"})])
+        both = both.drop_duplicates("pid").sort_values("pid")
+        ids = both["pid"].to_numpy()
+        return pd.DataFrame({"a": ids, "b": _chains(ids, _matrix(both["x"]), eps)})
+
+    labels = connected(cells.meet(cells.within(queries, eps), link, "a long, b long"))
+    return points.select("pid").join(labels, "pid", "left").select("pid", F.coalesce("label", "pid").alias("label"))
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """(pid, label): the smallest id of the component of every id in ``links`` (a, b) that is not the smallest.
+
+    Each round ties larger neighbours, then smaller ones, to the smallest
+    neighbour of a node, until the links no longer change.
     """
-    spark = points.sparkSession
-    ship_package(spark)
-    parts = []
-    r = refs.select(F.col("rid").cast("long").alias("__rid"), F.col("x").alias("__x"), F.col("label").cast("long").alias("__l"))
-    for chunk in _chunks(r, chunk_rows):
-        rows = chunk.collect()
-        if not rows:
-            continue
-        R = np.array([row["__x"] for row in rows], dtype=float)
-        L = np.array([row["__l"] for row in rows], dtype=np.int64)
-        bc = spark.sparkContext.broadcast((R, L))
-
-        def best(it, bc=bc):
-            R, L = bc.value
-            rr = (R * R).sum(1)
-            big = np.iinfo(np.int64).max
-            for pdf in it:
-                if pdf.empty:
-                    continue
-                X = np.array(pdf["x"].tolist(), dtype=float)
-                lab = np.full(len(X), big, dtype=np.int64)
-                for lo in range(0, len(X), BLOCK):
-                    xb = X[lo:lo + BLOCK]
-                    d2 = (xb * xb).sum(1)[:, None] + rr[None, :] - 2.0 * xb @ R.T
-                    cand = np.where(d2 <= eps * eps + 1e-9, L[None, :], big)
-                    lab[lo:lo + BLOCK] = cand.min(1)
-                res = pd.DataFrame({"pid": pdf["pid"].to_numpy(), "label": lab})
-                yield res[res["label"] != big]
-
-        parts.append(points.select("pid", "x").mapInPandas(best, "pid long, label long"))
-    if not parts:
-        return spark.createDataFrame([], "pid long, label long")
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
-    return allc.groupBy("pid").agg(F.min("label").alias("label"))
+    a, b = F.col("a"), F.col("b")
+
+    def store(df: DataFrame) -> tuple[DataFrame, tuple]:
+        df = materialize(df.filter(a != b).distinct())
+        return df, tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    links, mark = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    while True:
+        both = links.unionByName(links.select(b.alias("a"), a.alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        up = both.filter(b > a).join(least, "a").select(b.alias("a"), F.col("m").alias("b")).distinct()
+        least = up.groupBy("a").agg(F.min("b").alias("m"))
+        down = up.join(least, "a").select(b.alias("a"), F.col("m").alias("b"))
+        links, new = store(down.unionByName(least.select("a", F.col("m").alias("b"))))
+        if new == mark:
+            return links.select(a.alias("pid"), b.alias("label"))
+        mark = new

@@ -272,39 +272,23 @@ def gaussian_mixture(df: DataFrame, k: int = 3, max_iter: int = 100, tol: float
 
 # ---------------------------------------------------------------- DBSCAN
 
-def dbscan(df: DataFrame, eps: float = 2.0, min_samples: int = 5, max_rounds: int = 100) -> DataFrame:
-    """(id, cluster, is_core): cores within eps share a cluster; borders join one; noise is -1.
+def dbscan(df: DataFrame, eps: float = 2.0, min_samples: int = 5) -> DataFrame:
+    """(id, cluster, is_core): cores within eps share a cluster; borders join their nearest core; noise is -1.
 
-    Core points are found with exact radius counts; clusters are connected
-    components of the core graph, found by repeatedly taking the smallest
-    label among cores in range (one job per round) without listing pairs.
+    Core points are found with exact radius counts; clusters are the chains
+    of cores, merged until nothing changes, without listing pairs.
     """
     pts = df.select(F.col("id").cast("long").alias("pid"), "x")
     counts = NB.radius_counts(pts, "pid", "x", eps)
     pts = materialize(pts.join(counts, "pid").withColumn("is_core", F.col("n") >= min_samples).drop("n"))
-    cores = materialize(pts.filter("is_core").select("pid", "x", F.col("pid").alias("label")))
-    for _ in range(max_rounds):
-        refs = cores.select(F.col("pid").alias("rid"), "x", "label")
-        best = NB.radius_min_label(cores.select("pid", "x"), refs, eps)
-        new = cores.join(best.withColumnRenamed("label", "nl"), "pid", "left").select(
-            "pid", "x", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # pointer jumping: adopt the label of the label
-        jump = new.select(F.col("pid").alias("lp"), F.col("label").alias("ll"))
-        new = new.join(jump, new["label"] == jump["lp"], "left").select(
-            "pid", "x", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = materialize(new)
-        changed = new.join(cores.select("pid", F.col("label").alias("old")), "pid").filter(
-            F.col("label") != F.col("old")).count()
-        cores = new
-        if changed == 0:
-            break
-    border = pts.filter(~F.col("is_core")).select("pid", "x")
-    refs = cores.select(F.col("pid").alias("rid"), "x", "label")
-    blab = NB.radius_min_label(border, refs, eps)
-    lab = cores.select("pid", "label").unionByName(blab)
+    cores = pts.filter("is_core").select("pid", "x")
+    labels = materialize(NB.chained(cores, eps))
+    border = NB.nearest_within(pts.filter(~F.col("is_core")), cores, eps)
+    border = border.join(labels.withColumnRenamed("pid", "rid"), "rid").select("pid", "label")
+    lab = labels.unionByName(border)
     # number the clusters 0.. by bucketed hash ranks, so no single task sees every cluster id
     from tabwright.operators.sampling import rank_within
-    ranked, _ = rank_within(lab.select("label").distinct(), None, ["label"], "dbscan-ids")
+    ranked, _ = rank_within(labels.select("label").distinct(), None, ["label"], "dbscan-ids")
     ids = ranked.select("label", F.col("__rank").cast("int").alias("cluster"))
     out = pts.select("pid", "is_core").join(lab, "pid", "left").join(ids, "label", "left")
     return out.select(F.col("pid").alias("id"), F.coalesce("cluster", F.lit(-1)).alias("cluster"), "is_core")

@@ -12,10 +12,10 @@ def _points(spark, n=120, seed=1):
     return X, df
 
 
-@pytest.mark.parametrize("chunk", [1000, 37])
-def test_knn_equals_brute_force(spark, chunk):
+@pytest.mark.parametrize("rows", [1000, 37, 5])
+def test_knn_equals_brute_force(spark, rows):
     X, df = _points(spark)
-    got = NB.knn(df, "id", "x", df, "id", "x", 4, exclude_self=True, with_ties=True, chunk_rows=chunk).collect()
+    got = NB.knn(df, "id", "x", df, "id", "x", 4, exclude_self=True, with_ties=True, cell_rows=rows).collect()
     d = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
     np.fill_diagonal(d, np.inf)
     for i in range(len(X)):
@@ -25,9 +25,27 @@ def test_knn_equals_brute_force(spark, chunk):
         assert have == want
 
 
+def test_knn_of_a_crowded_spot_takes_the_smallest_keys(spark, monkeypatch):
+    # made-up rows: a third share one place; small blocks split their cell
+    monkeypatch.setattr(NB, "CELL_ROWS", 16)
+    monkeypatch.setattr(NB, "QUERY_ROWS", 8)
+    df = spark.createDataFrame([(i, [0.1, 0.3] if i % 3 == 0 else [float(i), 1.0]) for i in range(150)],
+                               "id long, x array<double>")
+    got = NB.knn(df.filter("id % 3 = 0"), "id", "x", df, "id", "x", 3, cell_rows=16).collect()
+    assert len(got) == 150 and {r["rid"] for r in got} == {0, 3, 6}
+    assert NB.knn(df, "id", "x", df.limit(0), "id", "x", 3).count() == 0
+
+
+def test_chains_join_across_cells(spark):
+    # two made-up lines of points, one step apart within a line, dealt to many small cells
+    df = spark.createDataFrame([(i, [float(i % 60), 9.0 * (i // 60)]) for i in range(120)], "pid long, x array<double>")
+    got = {r["pid"]: r["label"] for r in NB.chained(df, 1.0, cell_rows=7).collect()}
+    assert got == {i: 60 * (i // 60) for i in range(120)}
+
+
 def test_radius_counts_equal_brute_force(spark):
     X, df = _points(spark)
-    got = {r["pid"]: r["n"] for r in NB.radius_counts(df, "id", "x", 1.0, chunk_rows=50).collect()}
+    got = {r["pid"]: r["n"] for r in NB.radius_counts(df, "id", "x", 1.0, cell_rows=20).collect()}
     d = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
     for i in range(len(X)):
         assert got[i] == int((d[i] <= 1.0 + 1e-12).sum())

@@ -1,6 +1,6 @@
 """Learners MLlib lacks, written as Spark jobs.
 
-* k nearest neighbours: exact chunked neighbour search, then a grouped vote or mean.
+* k nearest neighbours: exact neighbour search over space cells, then a grouped vote or mean.
 * Kernel SVC / SVR: random Fourier features of the RBF kernel (computed in
   Arrow batches), then a linear model on them.
 * Multilayer perceptron: each round every partition runs a few epochs of
@@ -41,10 +41,6 @@ def _arr(df: DataFrame) -> DataFrame:
     return df.withColumn("x", vector_to_array(F.col("features")))
 
 
-def _rid(split: SupervisedSplit) -> Column:
-    return row_hash("row-id", split.key_cols)
-
-
 def _proba_to_outputs(df: DataFrame, proba: Column, binary: bool) -> DataFrame:
     pred = F.array_position(proba, F.array_max(proba)) - 1
     return df.withColumn("proba", proba).withColumn("prediction", pred.cast("double")).withColumn(
@@ -55,15 +51,18 @@ def _proba_to_outputs(df: DataFrame, proba: Column, binary: bool) -> DataFrame:
 
 @dataclass
 class KnnFitted:
-    split: SupervisedSplit
+    train: DataFrame
+    key_cols: list[str]
     k: int
+    n_classes: int | None
+
+    def _with_id(self, df: DataFrame, name: str) -> DataFrame:
+        return _arr(df).withColumn(name, row_hash("row-id", self.key_cols))
 
     def predict(self, df: DataFrame) -> DataFrame:
-        s = self.split
-        refs = _arr(s.train).withColumn("__rid", _rid(s))
-        qs = _arr(df).withColumn("__qid", _rid(s))
+        refs, qs = self._with_id(self.train, "__rid"), self._with_id(df, "__qid")
         nb = NB.knn(qs, "__qid", "x", refs, "__rid", "x", self.k, payload="label")
-        if s.task == "regression":
+        if self.n_classes is None:
             agg = nb.groupBy("qid").agg(F.avg("payload").alias("prediction"))
             return qs.join(agg, qs["__qid"] == agg["qid"], "left").drop("qid", "__qid", "x")
         votes = nb.groupBy("qid", "payload").agg(F.count(F.lit(1)).alias("v"))
@@ -74,14 +73,15 @@ class KnnFitted:
         probs = votes.groupBy("qid").agg(F.map_from_entries(entries).alias("__m"))
         out = qs.join(best, qs["__qid"] == best["qid"], "left").drop("qid")
         out = out.join(probs, out["__qid"] == probs["qid"], "left").drop("qid", "__qid", "x")
-        proba = F.array(*[F.coalesce(F.col("__m")[i], F.lit(0.0)) for i in range(len(s.classes))])
-        binary = len(s.classes) == 2
+        proba = F.array(*[F.coalesce(F.col("__m")[i], F.lit(0.0)) for i in range(self.n_classes)])
+        binary = self.n_classes == 2
         return out.withColumn("proba", proba).withColumn("score", proba[1] if binary else F.lit(None).cast("double")).drop("__m")
 
 
 def knn(split: SupervisedSplit, k: int = 5) -> KnnFitted:
     """Neighbours are looked up at prediction time; fitting keeps the prepared training rows."""
-    return KnnFitted(split, k)
+    return KnnFitted(split.train.select(*split.key_cols, "features", "label"), split.key_cols, k,
+                     len(split.classes) if split.classes else None)
 
 
 # ---------------------------------------------------------------- random Fourier features

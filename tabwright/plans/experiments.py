@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import q
 from tabwright.models import custom, mllib
 from tabwright.models.base import SupervisedSplit, prepare_pair
+from tabwright.models.saved import keep
 from tabwright.operators import metrics as M
 from tabwright.operators import sampling as S
 from tabwright.plans.common import APPLICATION_FEATURES, APPLICATION_KEY, cleaned_applications
@@ -119,7 +120,7 @@ def _classifier_board(spark: SparkSession, split: SupervisedSplit, names: list[s
     for name in names:
         learner, takes_weights = CLASSIFIERS[name]
         try:
-            fitted = learner(split)
+            fitted = keep(split, learner(split), name.replace(" ", "_"))
             test = class_scores(split, fitted, split.test)
             train = class_scores(split, fitted, train_eval)
             fitted.predict(split.test).select(*split.key_cols, q(split.target).alias("actual"),
@@ -171,7 +172,7 @@ def regression_leaderboard(spark: SparkSession, base: str, out_dir: str | None =
     rows = []
     for name, learner in REGRESSORS.items():
         try:
-            fitted = learner(split)
+            fitted = keep(split, learner(split), name.replace(" ", "_"))
             test = reg_scores(fitted, split.test)
             train = reg_scores(fitted, train_eval)
             fitted.predict(split.test).select(*split.key_cols, q(split.target).alias("actual"),

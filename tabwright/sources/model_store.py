@@ -38,32 +38,32 @@ def prep_from_json(text: str) -> PR.PreparedModel:
                             d["target_classes"], scale, outs, d["key_cols"])
 
 
-def _write_text(spark: SparkSession, text: str, path: str) -> None:
+def write_text(spark: SparkSession, text: str, path: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r["value"] for r in spark.read.text(path).collect())
 
 
 def save_pipeline(spark: SparkSession, path: str, prep: PR.PreparedModel, model, meta: dict,
                   classes: list[str] | None) -> None:
     """Write preparation, model, label coding and metadata under ``path`` (replacing it)."""
-    _write_text(spark, prep_to_json(prep), f"{path}/prep")
+    write_text(spark, prep_to_json(prep), f"{path}/prep")
     model.write().overwrite().save(f"{path}/model")
-    _write_text(spark, json.dumps({"classes": classes, "model_class": type(model).__name__,
+    write_text(spark, json.dumps({"classes": classes, "model_class": type(model).__name__,
                                    "features": meta.get("features"), "task": meta.get("task")}), f"{path}/coding")
-    _write_text(spark, json.dumps(meta, ensure_ascii=False), f"{path}/meta")
+    write_text(spark, json.dumps(meta, ensure_ascii=False), f"{path}/meta")
 
 
 def load_pipeline(spark: SparkSession, path: str) -> tuple[PR.PreparedModel, object, dict, dict]:
     from pyspark.ml import classification as MC
     from pyspark.ml import regression as MR
-    prep = prep_from_json(_read_text(spark, f"{path}/prep"))
-    coding = json.loads(_read_text(spark, f"{path}/coding"))
+    prep = prep_from_json(read_text(spark, f"{path}/prep"))
+    coding = json.loads(read_text(spark, f"{path}/coding"))
     cls = getattr(MC, coding["model_class"], None) or getattr(MR, coding["model_class"])
     model = cls.load(f"{path}/model")
-    meta = json.loads(_read_text(spark, f"{path}/meta"))
+    meta = json.loads(read_text(spark, f"{path}/meta"))
     return prep, model, coding, meta
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.models import custom, mllib
+from tabwright.models import custom, mllib, saved
 from tabwright.models import unsupervised as U
 from tabwright.models.base import supervised_split
 from tabwright.operators import metrics as M
@@ -98,6 +98,23 @@ def test_regressors_explain_variance(learnable, learner):
     assert M.regression_scores(p)["r2"] > 0.6
 
 
+@pytest.mark.parametrize("learner", ["forest", "knn", "svc", "extra", "mlp", "ada", "newton", "svr", "r2"])
+def test_saved_pipeline_predicts_the_same(learnable, spark, tmp_path, learner):
+    fit = {"forest": lambda s: mllib.random_forest(s, 5, 3), "knn": custom.knn, "svc": custom.kernel_svc,
+           "extra": lambda s: custom.extra_trees(s, 5, 3), "mlp": lambda s: custom.mlp(s, max_epochs=10),
+           "ada": lambda s: custom.adaboost_classifier(s, 3), "newton": lambda s: custom.newton_boosting(s, 3),
+           "svr": lambda s: custom.kernel_svr(s, iters=5), "r2": lambda s: custom.adaboost_regressor(s, 3)}[learner]
+    value = learner in ("svr", "r2")
+    s = supervised_split(learnable, "amount" if value else "y", ["x1", "x2"],
+                         "regression" if value else "classification", ["id"])
+    fitted = fit(s)
+    saved.save_pipeline(s, fitted, str(tmp_path / "model"))
+    again = saved.load_pipeline(spark, str(tmp_path / "model")).score(s.raw_test, ["id"])
+    code = F.col("prediction") if value else s.decode(F.col("prediction"))
+    want = {r["id"]: r["p"] for r in fitted.predict(s.test).select("id", code.alias("p")).collect()}
+    assert {r["id"]: r["predicted"] for r in again.collect()} == (pytest.approx(want) if value else want)
+
+
 def test_tree_shapley_values_add_up_and_match_brute_force(learnable, spark):
     import itertools
     import math

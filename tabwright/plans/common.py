@@ -22,10 +22,18 @@ def applications(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "applications")
 
 
-def cleaned_applications(spark: SparkSession, base: str, target: str = "defaulted",
-                         task: str = "classification") -> CleanResult:
-    """The application table cleaned with default settings for ``target``."""
-    return clean_table(applications(spark, base), target, CleanConfig(task=task))
+def cleaned_applications(spark: SparkSession, base: str, target: str = "defaulted", task: str = "classification",
+                         columns: list[str] | None = None, stored: bool = True) -> CleanResult:
+    """The application table cleaned with default settings for ``target``.
+
+    With ``columns`` only these, the key and the target are read, shuffled and
+    kept: rows with the same key are copies, so fewer columns find the same
+    repeats. ``stored=False`` writes nothing, for jobs that read the rows once.
+    """
+    df = applications(spark, base)
+    if columns is not None:
+        df = df.select(*[q(c) for c in dict.fromkeys([*APPLICATION_KEY, *columns, target])])
+    return clean_table(df, target, CleanConfig(task=task), materialize=stored)
 
 
 def measurements_dedup(spark: SparkSession, base: str) -> DataFrame:

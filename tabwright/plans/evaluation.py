@@ -24,7 +24,7 @@ TARGET = "defaulted"
 
 def rule_predictions(spark: SparkSession, base: str) -> DataFrame:
     """actual = defaulted; predicted yes when debt_ratio > 0.5; score = debt_ratio (NULL as 0)."""
-    df = cleaned_applications(spark, base).table
+    df = cleaned_applications(spark, base, columns=["debt_ratio"]).table
     return df.select(*APPLICATION_KEY, q(TARGET).alias("actual"),
                      F.when(F.coalesce(q("debt_ratio") > 0.5, F.lit(False)), "yes").otherwise("no").alias("predicted"),
                      F.coalesce(q("debt_ratio"), F.lit(0.0)).alias("score"))
@@ -44,7 +44,7 @@ def classification_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def average_precision(spark: SparkSession, base: str) -> DataFrame:
     """Average precision of the rule score with the minority class as positive."""
-    counts = P.class_counts(cleaned_applications(spark, base).table, TARGET)
+    counts = P.class_counts(cleaned_applications(spark, base, columns=[], stored=False).table, TARGET)
     positive = min(counts, key=lambda t: (t[1], t[0]))[0]
     ap = M.average_precision(rule_predictions(spark, base), "actual", "score", positive)
     return spark.createDataFrame([(positive, ap)], "positive string, ap double")

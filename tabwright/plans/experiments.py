@@ -143,7 +143,7 @@ def _classifier_board(spark: SparkSession, split: SupervisedSplit, names: list[s
 def supervised_leaderboard(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Logistic regression, kNN and SVM for defaulted, ranked by test macro F1."""
     out = out_dir or work_path(spark, "supervised_leaderboard")
-    n_rows = cleaned_applications(spark, base).after["rows"]
+    n_rows = cleaned_applications(spark, base, columns=[], stored=False).after["rows"]
     split = default_split(spark, base)
     rows = _classifier_board(spark, split, ["Logistic Regression", "KNN", "SVM"], n_rows, out, True)
     return spark.createDataFrame(rows, "algorithm string, accuracy double, f1_macro double, balanced_accuracy double, "
@@ -165,7 +165,7 @@ def grade_leaderboard(spark: SparkSession, base: str, out_dir: str | None = None
 def regression_leaderboard(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Least squares, ridge and lasso for loan_amount, ranked by test R squared."""
     out = out_dir or work_path(spark, "regression_leaderboard")
-    n_rows = cleaned_applications(spark, base, "loan_amount", "regression").after["rows"]
+    n_rows = cleaned_applications(spark, base, "loan_amount", "regression", columns=[], stored=False).after["rows"]
     split = amount_split(spark, base)
     train_eval = materialize(split.finish(split.raw_train, False))
     pairs = fold_pairs(split) if n_rows <= CV_MAX_ROWS else None

@@ -23,19 +23,19 @@ def _fences_frame(spark: SparkSession, df: DataFrame, fences: dict) -> DataFrame
 
 def iqr_fences(spark: SparkSession, base: str) -> DataFrame:
     """Interquartile fences (k = 1.5) and outlier counts of the main numeric columns."""
-    df = cleaned_applications(spark, base).table
+    df = cleaned_applications(spark, base, columns=MAIN_NUMERIC).table
     return _fences_frame(spark, df, O.fit_iqr(df, MAIN_NUMERIC))
 
 
 def approx_iqr_fences(spark: SparkSession, base: str) -> DataFrame:
     """Interquartile fences from bounded-error quantile sketches, for very large tables."""
-    df = cleaned_applications(spark, base).table
+    df = cleaned_applications(spark, base, columns=MAIN_NUMERIC).table
     return _fences_frame(spark, df, O.fit_iqr(df, MAIN_NUMERIC, approx_accuracy=APPROX_ACCURACY))
 
 
 def zscore_fences(spark: SparkSession, base: str) -> DataFrame:
     """Mean +/- 3 sample standard deviations and outlier counts of the main numeric columns."""
-    df = cleaned_applications(spark, base).table
+    df = cleaned_applications(spark, base, columns=MAIN_NUMERIC).table
     fences = O.fit_zscore(df, MAIN_NUMERIC)
     _, counts = O.count_outliers(df, fences)
     rows = [(c, f.mean, f.sd, f.lo, f.hi, counts[c]) for c, f in fences.items()]
@@ -53,7 +53,7 @@ def outlier_counts(spark: SparkSession, base: str, method: str = "iqr") -> DataF
 
 
 def _acted(spark: SparkSession, base: str, action: str) -> DataFrame:
-    df = cleaned_applications(spark, base).table
+    df = cleaned_applications(spark, base, columns=MAIN_NUMERIC).table
     fences = O.fit_iqr(df, MAIN_NUMERIC, with_median=(action == "median"))
     out = O.apply_action(df, fences, action)
     if action == "remove":
@@ -83,7 +83,7 @@ def outlier_row_removal(spark: SparkSession, base: str) -> DataFrame:
 
 def train_only_outlier_fences(spark: SparkSession, base: str) -> DataFrame:
     """Stratified 80/20 split, fences for annual_income learned on train, clipped on both sides."""
-    df = cleaned_applications(spark, base).table
+    df = cleaned_applications(spark, base, columns=["annual_income"]).table
     split = train_test_split(df, APPLICATION_KEY, TARGET, 0.2)
     train = split.filter(F.col("part") == "train")
     f = O.fit_iqr(train, ["annual_income"])["annual_income"]
@@ -107,7 +107,8 @@ def isolation_outlier_removal(spark: SparkSession, base: str, contamination: flo
     from tabwright.models.unsupervised import isolation_forest
     from tabwright.session import materialize
 
-    df = materialize(cleaned_applications(spark, base).table.withColumn("__id", row_hash("row-id", APPLICATION_KEY)))
+    df = cleaned_applications(spark, base, columns=MAIN_NUMERIC, stored=False).table
+    df = materialize(df.withColumn("__id", row_hash("row-id", APPLICATION_KEY)))
     meds = O.quantiles(df, MAIN_NUMERIC, (0.5,))
     x = F.array(*[F.coalesce(q(c).cast("double"), F.lit(meds[c][0])) for c in MAIN_NUMERIC])
     scored = isolation_forest(df.select(F.col("__id").alias("id"), x.alias("x")), 100, 256, contamination)

@@ -111,7 +111,7 @@ def scale_maxabs(spark: SparkSession, base: str) -> DataFrame:
 
 def prepare_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Layout of the prepared matrix for the model features: position, name, source, role, width."""
-    df = cleaned_applications(spark, base).table
+    df = cleaned_applications(spark, base, columns=APPLICATION_FEATURES).table
     cfg = PR.auto_config(df, APPLICATION_FEATURES, supervised=True)
     classes = sorted(r[0] for r in df.select(category_text(q(TARGET), df.schema[TARGET].dataType))
                      .distinct().collect() if r[0] is not None)

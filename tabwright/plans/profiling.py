@@ -79,7 +79,7 @@ def category_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def target_distribution(spark: SparkSession, base: str) -> DataFrame:
     """loan_amount of the cleaned regression rows in 30 equal-width bins."""
-    df = cleaned_applications(spark, base, "loan_amount", "regression").table
+    df = cleaned_applications(spark, base, "loan_amount", "regression", columns=[]).table
     return P.histograms(df, ["loan_amount"], 30).drop("column")
 
 
@@ -90,7 +90,7 @@ def skewness(spark: SparkSession, base: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
     """Class shares of the cleaned target with the imbalance verdict it implies."""
-    return P.class_balance(cleaned_applications(spark, base).table, TARGET)
+    return P.class_balance(cleaned_applications(spark, base, columns=[], stored=False).table, TARGET)
 
 
 def guess_task(spark: SparkSession, base: str) -> DataFrame:

@@ -23,14 +23,14 @@ GRADE_TARGET = "grade"
 
 def default_split(spark: SparkSession, base: str, class_weight: str = "auto") -> SupervisedSplit:
     """Cleaned applications, target defaulted, stratified 80/20, preparation on train."""
-    df = cleaned_applications(spark, base).table
+    df = cleaned_applications(spark, base, columns=APPLICATION_FEATURES).table
     return supervised_split(df, DEFAULT_TARGET, APPLICATION_FEATURES, "classification", APPLICATION_KEY,
                             class_weight=class_weight)
 
 
 def amount_split(spark: SparkSession, base: str) -> SupervisedSplit:
     """Cleaned applications with target loan_amount, random 80/20, preparation on train."""
-    df = cleaned_applications(spark, base, AMOUNT_TARGET, "regression").table
+    df = cleaned_applications(spark, base, AMOUNT_TARGET, "regression", columns=APPLICATION_FEATURES).table
     return supervised_split(df, AMOUNT_TARGET, APPLICATION_FEATURES, "regression", APPLICATION_KEY)
 
 

@@ -152,22 +152,22 @@ def kernel_svc(split: SupervisedSplit, C: float = 1.0, components: int = 200) ->
 # ---------------------------------------------------------------- distributed gradient loop
 
 def _partition_sums(df: DataFrame, fn, width: int) -> np.ndarray:
-    """Run ``fn(pdf) -> vector`` on every Arrow batch and sum the vectors on the driver.
+    """Sum of ``fn(pdf) -> vector`` over all Arrow batches.
 
-    The driver receives one vector per batch, bounded by the number of
-    batches, never the rows.
+    Tasks add up their own batches and Spark adds the tasks, so the driver
+    receives ``width`` numbers however long the table is.
     """
     def run(it):
+        total = np.zeros(width)
         for pdf in it:
-            if pdf.empty:
-                continue
-            yield pd.DataFrame({"g": [fn(pdf).tolist()]})
+            if not pdf.empty:
+                total += fn(pdf)
+        yield pd.DataFrame({"at": np.arange(width), "g": total})
 
-    rows = df.mapInPandas(run, "g array<double>").collect()
-    tot = np.zeros(width)
-    for r in rows:
-        tot += np.asarray(r["g"])
-    return tot
+    out = np.zeros(width)
+    for r in df.mapInPandas(run, "at int, g double").groupBy("at").agg(F.sum("g").alias("g")).collect():
+        out[r["at"]] = r["g"]
+    return out
 
 
 @dataclass
@@ -197,7 +197,7 @@ def kernel_svr(split: SupervisedSplit, C: float = 1.0, epsilon: float = 0.1, com
     """Epsilon-insensitive regression on RBF features of the standardised target.
 
     Minimises |w|^2 / 2 + C * sum(max(0, |y - f(x)| - eps)) by full-batch Adam;
-    each step is one Spark job that sums per-batch subgradients.
+    each step is one Spark job that sums subgradients.
     """
     fmap = fourier_map(split.train, split.n_features, components)
     st = split.train.agg(F.avg("label"), F.stddev_pop("label"), F.count(F.lit(1))).first()

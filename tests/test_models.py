@@ -115,6 +115,18 @@ def test_saved_pipeline_predicts_the_same(learnable, spark, tmp_path, learner):
     assert {r["id"]: r["predicted"] for r in again.collect()} == (pytest.approx(want) if value else want)
 
 
+@pytest.mark.parametrize("learner", ["boosting", "bayes"])
+def test_saved_pipeline_of_three_classes(learnable, spark, tmp_path, learner):
+    three = learnable.withColumn("y", F.when(F.col("x1") < -0.5, "a").when(F.col("x1") < 0.5, "b").otherwise("c"))
+    s = supervised_split(three, "y", ["x1", "x2"], "classification", ["id"])
+    fitted = {"boosting": lambda s: mllib.gradient_boosting(s, 2),
+              "bayes": mllib.naive_bayes}[learner](s)
+    saved.save_pipeline(s, fitted, str(tmp_path / "model"))
+    again = saved.load_pipeline(spark, str(tmp_path / "model")).score(s.raw_test, ["id"])
+    want = {r["id"]: r["p"] for r in fitted.predict(s.test).select("id", s.decode(F.col("prediction")).alias("p")).collect()}
+    assert {r["id"]: r["predicted"] for r in again.collect()} == want
+
+
 def test_tree_shapley_values_add_up_and_match_brute_force(learnable, spark):
     import itertools
     import math

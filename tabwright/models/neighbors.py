@@ -242,6 +242,48 @@ def nearest_within(points: DataFrame, refs: DataFrame, eps: float, cell_rows: in
             .agg(F.min_by("rid", F.struct("dist", "rid")).alias("rid")))
 
 
+def _cheapest(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+    """The row of ``r`` whose merge with each row of ``q`` costs least; equal costs go by a hash of the pair."""
+    found = []
+    if len(q) and len(r):
+        X, R, ids, rids = _matrix(q["x"]), _matrix(r["x"]), q["qid"].to_numpy(), r["rid"].to_numpy()
+        n, m = q["n"].to_numpy(dtype=float), r["payload"].to_numpy(dtype=float)
+        slack = 1e-12 * (1.0 + max((R * R).sum(1).max(), (X * X).sum(1).max()))
+        for at in range(0, len(X), STRIPE):
+            x, own, size = X[at:at + STRIPE], ids[at:at + STRIPE], n[at:at + STRIPE, None]
+            d, w = _squares(x, R), size * m / (size + m)
+            d[own[:, None] == rids[None, :]] = np.inf
+            i, j = np.nonzero(((d - slack) * w <= ((d + slack) * w).min(1, keepdims=True)) & np.isfinite(d))
+            # both sides of a pair get the very same cost and hash
+            cost, tie = w[i, j] * ((x[i] - R[j]) ** 2).sum(1), (own[i] ^ rids[j]) * np.int64(0x1E3779B97F4A7C15)
+            order = np.lexsort((tie, cost, i))
+            first = order[np.unique(i[order], return_index=True)[1]]
+            found.append(pd.DataFrame({"qid": own[i[first]], "rid": rids[j[first]], "cost": cost[first], "tie": tie[first]}))
+    return pd.concat(found) if found else pd.DataFrame({"qid": [], "rid": [], "cost": [], "tie": []})
+
+
+def ward_partners(groups: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """(qid, rid, cost): for each of ``groups`` (gid, n, x: size and mean) the one that Ward's rule would merge it with.
+
+    The cost is the growth of the squared distances to the mean, n m / (n + m) times the squared distance of the means.
+    """
+    schema = "qid long, rid long, cost double, tie long"
+    cells = PointCells.build(groups.select(F.col("gid").alias("rid"), F.col("x").alias("x"), F.col("n").alias("payload")), cell_rows)
+    q = materialize(groups.select(F.col("gid").alias("qid"), F.col("n").alias("n"), F.col("x").alias("x"))
+                    .withColumn("cell", cells.home()("x")))
+    near = cells.meet(q, _cheapest, schema)
+    if len(cells.ids) > 1:
+        near = materialize(near)
+        lightest = groups.agg(F.min("n")).first()[0]
+        # no group is lighter, so a cheaper partner lies within this distance
+        reach = F.sqrt(F.col("cost") * (1 / F.col("n") + 1 / F.lit(lightest)))
+        further = q.join(near.groupBy("qid").agg(F.min("cost").alias("cost")), "qid", "left")
+        further = further.select("qid", "n", "x", F.explode(cells.reached()("x", reach, "cell")).alias("cell"))
+        near = near.unionByName(cells.meet(materialize(further), _cheapest, schema))
+    best = F.min_by(F.struct("rid", "cost"), F.struct("cost", "tie"))
+    return near.groupBy("qid").agg(best.alias("best")).select("qid", "best.rid", "best.cost")
+
+
 def _chains(ids: np.ndarray, X: np.ndarray, eps: float) -> np.ndarray:
     """Smallest id that each point reaches by steps of at most ``eps``; ``ids`` ascend."""
     root, todo = ids.copy(), np.arange(len(ids))

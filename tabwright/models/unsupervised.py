@@ -164,26 +164,58 @@ def agglomerative(df: DataFrame, k: int = 3, summaries: int = 200) -> tuple[np.n
     return C, ward_merge(C, w, k)
 
 
-def birch(df: DataFrame, k: int = 3, threshold: float = 0.5, cap: int = MAX_SUMMARIES) -> tuple[np.ndarray, np.ndarray]:
-    """Radius-bounded summaries from a grid of cells, merged by Ward.
+def cell_summaries(df: DataFrame, threshold: float) -> tuple[DataFrame, Column]:
+    """(cell, gid, n, s, ss): count, sum and sum of squares of each occupied cell; and the cell of a row.
 
     Cells have side threshold * 2 / sqrt(d), so every point of a cell lies
-    within ``threshold`` of the cell centre; if more than ``cap`` cells are
-    occupied the side is doubled until they fit.
+    within ``threshold`` of the cell centre.
     """
     d = len(df.select("x").first()["x"])
     side = 2.0 * threshold / math.sqrt(d)
-    while True:
-        cell = F.transform(F.col("x"), lambda v: F.floor(v / F.lit(side)))
-        g = df.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"),
-                                               F.array(*[F.avg(F.col("x")[j]) for j in range(d)]).alias("c"))
-        if g.count() <= cap:
-            break
-        side *= 2
-    rows = g.collect()
-    C = np.array([r["c"] for r in rows], dtype=float)
+    cell = F.transform(F.col("x"), lambda v: F.floor(v / F.lit(side)))
+    square = F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v * v)
+    g = df.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"), F.sum(square).alias("ss"),
+                                           F.array(*[F.sum(F.col("x")[j]) for j in range(d)]).alias("s"))
+    return materialize(g.withColumn("gid", F.monotonically_increasing_id())), cell
+
+
+def ward_level(groups: DataFrame, k: int) -> DataFrame:
+    """(gone, into): pairs of ``groups`` (gid, n, s, ss) that are each other's cheapest partner.
+
+    Ward's dendrogram holds all such pairs, in whatever order they merge. The
+    k - 1 dearest wait, so no merge is made that a cut into k clusters undoes.
+    """
+    near = NB.ward_partners(groups.select("gid", "n", F.transform("s", lambda v: v / F.col("n")).alias("x")))
+    pairs = materialize(near.groupBy(F.greatest("qid", "rid").alias("gone"), F.least("qid", "rid").alias("into"))
+                        .agg(F.count(F.lit(1)).alias("sides"), F.min("cost").alias("cost")).filter("sides = 2"))
+    last = pairs.orderBy(F.desc("cost"), F.desc("gone")).limit(k).collect()[-1]
+    cost = F.col("cost")
+    return pairs.filter((cost < last["cost"]) | ((cost == last["cost"]) & (F.col("gone") <= last["gone"]))).select("gone", "into")
+
+
+def birch(df: DataFrame, k: int = 3, threshold: float = 0.5) -> DataFrame:
+    """``df`` with ``cluster``: radius-bounded summaries from a grid of cells, merged by Ward into ``k``.
+
+    Spark merges the summaries level by level; the driver finishes the
+    last ``MAX_SUMMARIES`` groups, with the same result as merging one pair at a time.
+    """
+    groups, cell = cell_summaries(df, threshold)
+    d = len(groups.first()["s"])
+    owner = groups.select("cell", F.col("gid").alias("group"))
+    while groups.count() > max(MAX_SUMMARIES, k):
+        merges = materialize(ward_level(groups, k))
+        groups = materialize(groups.join(merges, F.col("gid") == F.col("gone"), "left")
+                             .groupBy(F.coalesce("into", "gid").alias("gid"))
+                             .agg(F.sum("n").alias("n"), F.sum("ss").alias("ss"),
+                                  F.array(*[F.sum(F.col("s")[j]) for j in range(d)]).alias("s")))
+        owner = materialize(owner.join(merges, F.col("group") == F.col("gone"), "left")
+                            .select("cell", F.coalesce("into", "group").alias("group")))
+    rows = groups.orderBy("gid").collect()
     w = np.array([r["n"] for r in rows], dtype=float)
-    return C, ward_merge(C, w, min(k, len(C)))
+    merged = ward_merge(np.array([r["s"] for r in rows], dtype=float) / w[:, None], w, min(k, len(rows)))
+    final = df.sparkSession.createDataFrame([(r["gid"], int(g)) for r, g in zip(rows, merged)], "group long, cluster int")
+    owner = owner.join(F.broadcast(final), "group").select("cell", "cluster")
+    return df.withColumn("cell", cell).join(owner, "cell").drop("cell")
 
 
 def label_by_centres(df: DataFrame, centres: np.ndarray, groups: np.ndarray | None = None) -> Column:

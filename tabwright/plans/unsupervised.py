@@ -47,8 +47,7 @@ def clustered(spark: SparkSession, base: str, algorithm: str) -> DataFrame:
         C, g = U.agglomerative(df, 3)
         return _labels(df, U.label_by_centres(df, C, g))
     if algorithm == "birch":
-        C, g = U.birch(df, 3, 0.5)
-        return _labels(df, U.label_by_centres(df, C, g))
+        return U.birch(df, 3, 0.5).select("id", "grade", "x", "cluster")
     if algorithm == "gaussian_mixture":
         return U.gaussian_mixture(df, 3).select("id", "grade", "x", "cluster")
     raise ValueError(algorithm)

@@ -36,8 +36,7 @@ def test_kmeans_family_recovers_groups(blobs):
     assert _purity(core, core.select("id", U.label_by_centres(core, C).alias("cluster"))) > 0.95
     C, g = U.agglomerative(core, 3, summaries=30)
     assert _purity(core, core.select("id", U.label_by_centres(core, C, g).alias("cluster"))) > 0.99
-    C, g = U.birch(core, 3, 0.5)
-    assert _purity(core, core.select("id", U.label_by_centres(core, C, g).alias("cluster"))) > 0.95
+    assert _purity(core, U.birch(core, 3, 0.5).select("id", "cluster")) > 0.95
     gm = U.gaussian_mixture(core, 3).select("id", "cluster")
     assert _purity(core, gm) > 0.95
 
@@ -64,6 +63,20 @@ def test_ward_merge_groups_close_centres():
     assert g[0] == g[1] and g[2] == g[3] and len(set(g)) == 3
 
 
+def test_birch_merges_many_small_summaries_like_one_pair_at_a_time(spark):
+    # made-up points, nearly each in a cell of its own
+    X = np.random.default_rng(5).uniform(0, 100, (1300, 2))
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(X)], "id long, x array<double>")
+    cells = [(r["n"], np.array(r["s"]) / r["n"], r["ss"]) for r in U.cell_summaries(df, 0.5)[0].collect()]
+    assert len(cells) > U.MAX_SUMMARIES and all(ss / n - (c ** 2).sum() <= 0.5 ** 2 for n, c, ss in cells)
+    n, C = np.array([c[0] for c in cells]), np.array([c[1] for c in cells])
+    want = U.ward_merge(C, n, 3)[((X[:, None] - C[None]) ** 2).sum(2).argmin(1)]
+    got = {r["id"]: r["cluster"] for r in U.birch(df, 3, 0.5).collect()}
+    same = np.mean([got[i] == got[j] and want[i] == want[j] or got[i] != got[j] and want[i] != want[j]
+                    for i in range(0, 1300, 7) for j in range(1300)])
+    assert len(got) == 1300 and same > 0.99  # a point near a cell's edge may be nearest to the mean of the next cell
+
+
 @pytest.fixture(scope="module")
 def learnable(spark):
     # made-up rows: class and amount both follow x1 and x2, with a little noise

@@ -6,8 +6,8 @@
 * Multilayer perceptron: each round every partition runs a few epochs of
   Adam on its rows from the broadcast weights; the driver averages the
   returned weights (few, large rounds). Early stopping on a held-out tenth.
-* Extremely randomised trees: trees are grown in parallel tasks from a
-  broadcast training matrix whose size is checked first.
+* Extremely randomised trees: all trees grow together, level by level; rows
+  stay in Spark, which adds up what each random cut sends to its left side.
 * AdaBoost (SAMME and R2) and Newton boosting: a loop of weighted MLlib
   trees; Newton leaf values are recomputed from grouped gradient sums.
 """
@@ -32,7 +32,7 @@ from tabwright.models.base import SupervisedSplit
 from tabwright.session import materialize
 
 SEED = 42
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+NODE_SUMS = 4_000_000  # sums that a task holds while a level of trees grows
 MLP_ROWS_PER_PART = 5000
 CHECKPOINT_EVERY = 10  # rounds between lineage cuts in boosting loops
 
@@ -382,68 +382,51 @@ def mlp(split: SupervisedSplit, hidden: tuple[int, ...] = (64, 32), alpha: float
 
 # ---------------------------------------------------------------- extremely randomised trees
 
-def _grow_extra_tree(X, y, w, task, n_classes, max_depth, max_features, rng, min_split=2):
-    """One tree as arrays (feature, threshold, left, right, value)."""
-    feat, thr, left, right, value = [], [], [], [], []
+def _sums_by_node(data: DataFrame, forest: tuple, roots: range, nodes: range, measure, work, sums: int,
+                  ends: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and minima over the rows in each of ``nodes``, open nodes of the trees that start at ``roots``.
 
-    def leaf_value(idx):
-        if task == "classification":
-            c = np.bincount(y[idx].astype(int), weights=w[idx], minlength=n_classes)
-            return c / c.sum() if c.sum() > 0 else np.full(n_classes, 1.0 / n_classes)
-        return np.array([np.average(y[idx], weights=w[idx])])
-
-    def impurity(c_or_stats):
-        if task == "classification":
-            s = c_or_stats.sum()
-            return 0.0 if s == 0 else s * (1.0 - ((c_or_stats / s) ** 2).sum())
-        sw, sy, syy = c_or_stats
-        return 0.0 if sw == 0 else syy - sy * sy / sw
+    ``work(X, M, at)`` gives both sets of values per row; M holds the row's
+    measures and ``at`` its node, counted from the first of ``nodes``.
+    """
+    first, n = nodes.start, len(nodes)
 
-    def stats(idx):
-        if task == "classification":
-            return np.bincount(y[idx].astype(int), weights=w[idx], minlength=n_classes)
-        ww, yy = w[idx], y[idx]
-        return np.array([ww.sum(), (ww * yy).sum(), (ww * yy * yy).sum()])
-
-    stack = [(np.arange(len(X)), 0, -1, False)]
-    while stack:
-        idx, depth, parent, is_right = stack.pop()
-        node = len(feat)
-        feat.append(-1)
-        thr.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        value.append(leaf_value(idx))
-        if parent >= 0:
-            (right if is_right else left)[parent] = node
-        if depth >= max_depth or len(idx) < min_split:
-            continue
-        st = stats(idx)
-        base = impurity(st)
-        if base <= 1e-12:
-            continue
-        Xi = X[idx]
-        lo, hi = Xi.min(0), Xi.max(0)
-        cand = np.nonzero(hi > lo)[0]
-        if len(cand) == 0:
-            continue
-        cand = rng.permutation(cand)[:max_features]
-        best = None
-        for f in cand:
-            cut = rng.uniform(lo[f], hi[f])
-            m = Xi[:, f] <= cut
-            if m.all() or not m.any():
+    def run(it):
+        total, least, seen = np.zeros((n, sums)), np.full((n, ends), np.inf), np.zeros(n, dtype=bool)
+        feat, thr, left = forest
+        for pdf in it:
+            if pdf.empty:
                 continue
-            gain = base - impurity(stats(idx[m])) - impurity(stats(idx[~m]))
-            if best is None or gain > best[0]:
-                best = (gain, f, cut, m)
-        if best is None:
-            continue
-        _, f, cut, m = best
-        feat[node], thr[node] = int(f), float(cut)
-        stack.append((idx[~m], depth + 1, node, True))
-        stack.append((idx[m], depth + 1, node, False))
-    return (np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(value))
+            X = np.stack(pdf["x"].to_numpy()).astype(float)
+            M, rows = measure(pdf["label"].to_numpy(dtype=float), pdf["weight"].to_numpy(dtype=float)), np.arange(len(X))
+            for root in roots:
+                node = np.full(len(X), root)
+                while (inner := feat[node] >= 0).any():
+                    right = X[rows, np.where(inner, feat[node], 0)] > thr[node]
+                    node = np.where(inner, left[node] + right, node)
+                inside = np.flatnonzero((node >= first) & (node < first + n))
+                if not len(inside):
+                    continue
+                inside = inside[np.argsort(node[inside], kind="stable")]
+                at = node[inside] - first
+                here, starts = np.unique(at, return_index=True)
+                added, low = work(X[inside], M[inside], at)
+                total[here] += np.add.reduceat(added, starts)
+                if ends:
+                    least[here] = np.minimum(least[here], np.minimum.reduceat(low, starts))
+                seen[here] = True
+        if len(at := np.flatnonzero(seen)):
+            yield pd.DataFrame({"node": at, "total": list(total[at]), "least": list(least[at])})
+
+    found = (data.mapInPandas(run, "node long, total array<double>, least array<double>").groupBy("node")
+             .agg(F.array(*[F.sum(F.col("total")[i]) for i in range(sums)]).alias("total"),
+                  F.array(*[F.min(F.col("least")[i]) for i in range(ends)]).alias("least")).collect())
+    total, least = np.zeros((n, sums)), np.full((n, ends), np.inf)
+    for r in found:
+        total[r["node"]] = r["total"]
+        if ends:
+            least[r["node"]] = r["least"]
+    return total, least
 
 
 def _apply_tree(tree, X):
@@ -482,55 +465,87 @@ class ForestFitted:
         return _proba_to_outputs(out, F.col("__v"), k == 2).drop("__v")
 
 
-def _collect_matrix(split: SupervisedSplit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n = split.train.count()
-    size = n * (split.n_features + 2) * 8
-    if size > BROADCAST_LIMIT_BYTES:
-        raise ValueError(f"training matrix of {size} bytes exceeds the broadcast limit for per-tree growth")
-    rows = split.train.select(vector_to_array(F.col("features")).alias("x"), "label", "weight").collect()
-    X = np.array([r["x"] for r in rows], dtype=float)
-    y = np.array([r["label"] for r in rows], dtype=float)
-    w = np.array([r["weight"] for r in rows], dtype=float)
-    return X, y, w
-
-
 def extra_trees(split: SupervisedSplit, n_estimators: int = 100, max_depth: int = 10,
                 max_features: str | int = "auto") -> ForestFitted:
     """Trees without bootstrap, one uniform random cut per candidate feature, best cut kept.
 
-    The training matrix is broadcast after a size check and the trees are
-    grown in parallel Spark tasks, one task per group of trees.
+    Each level takes two passes over the rows: one for the totals and feature
+    ranges of the open nodes, one for the left sides of their random cuts.
+    The driver holds the trees and these sums, never rows.
     """
-    X, y, w = _collect_matrix(split)
-    d = X.shape[1]
-    task = split.task
+    task, d = split.task, split.n_features
     k = len(split.classes) if task == "classification" else 1
     if max_features == "auto":
         max_features = max(1, int(math.sqrt(d))) if task == "classification" else d
-    spark = split.train.sparkSession
-    bc = spark.sparkContext.broadcast((X, y, w))
+    c = min(max_features, d)
+    data = split.train.select(vector_to_array(F.col("features")).alias("x"), "label", "weight")
+    # squares are summed about the mean, where they lose no digits
+    centre = 0.0 if task == "classification" else float(data.agg(F.avg("label")).first()[0])
 
-    def grow(it):
-        Xb, yb, wb = bc.value
-        for pdf in it:
-            out = []
-            for t in pdf["id"].tolist():
-                tree = _grow_extra_tree(Xb, yb, wb, task, k, max_depth, max_features, np.random.default_rng(SEED + t))
-                out.append({"id": t, "tree": [a.tolist() for a in tree[:4]] + [tree[4].tolist()]})
-            yield pd.DataFrame({"id": [o["id"] for o in out],
-                                "feat": [o["tree"][0] for o in out], "thr": [o["tree"][1] for o in out],
-                                "left": [o["tree"][2] for o in out], "right": [o["tree"][3] for o in out],
-                                "value": [o["tree"][4] for o in out]})
-
-    parts = max(1, min(n_estimators, spark.sparkContext.defaultParallelism))
-    rows = (spark.range(n_estimators).repartition(parts)
-            .mapInPandas(grow, "id long, feat array<long>, thr array<double>, left array<long>, "
-                               "right array<long>, value array<array<double>>").collect())
-    bc.unpersist()
-    trees = []
-    for r in sorted(rows, key=lambda r: r["id"]):
-        trees.append((np.array(r["feat"]), np.array(r["thr"]), np.array(r["left"]), np.array(r["right"]),
-                      np.array(r["value"], dtype=float)))
+    def measure(y, w):
+        if task == "classification":
+            return np.eye(k)[y.astype(int)] * w[:, None]
+        return np.stack([w, w * (y - centre), w * (y - centre) ** 2], axis=1)
+
+    def impurity(m):
+        size = m.sum(-1) if task == "classification" else m[..., 0]
+        part = (m ** 2).sum(-1) if task == "classification" else m[..., 1] ** 2
+        return (size if task == "classification" else m[..., 2]) - part / np.where(size > 0, size, 1.0)
+
+    m = k if task == "classification" else 3
+    step = max(1, NODE_SUMS // max(m + 2 * d, c * m))
+    rng = np.random.default_rng(SEED)
+    tree = np.arange(n_estimators)
+    feat, thr, left = np.full(n_estimators, -1), np.zeros(n_estimators), np.full(n_estimators, -1)
+    totals, first = [], 0
+    for depth in range(max_depth + 1):
+        last = len(feat)
+        chosen, cut_at = np.full(last - first, -1), np.zeros(last - first)
+        for a in range(first, last, step):
+            nodes = range(a, min(a + step, last))
+            # nodes of a level lie in the order of their trees
+            roots, forest = range(tree[a], tree[nodes[-1]] + 1), (feat, thr, left)
+            total, ends = _sums_by_node(data, forest, roots, nodes, measure,
+                                        lambda X, M, at: (M, np.hstack([X, -X])), m, 2 * d)
+            totals.append(total)
+            if depth == max_depth:
+                continue
+            low, high = ends[:, :d], -ends[:, d:]
+            order = np.where(high > low, rng.random(low.shape), 2.0).argsort(1)[:, :c]
+            low, high = np.take_along_axis(low, order, 1), np.take_along_axis(high, order, 1)
+            usable = (high > low) & (impurity(total) > 1e-12)[:, None]
+            low, high = np.where(usable, low, 0.0), np.where(usable, high, 0.0)
+            cuts = np.minimum(low + rng.random(low.shape) * (high - low), np.nextafter(high, low))
+            if not usable.any():
+                continue
+
+            def left_sides(X, M, at, order=order, cuts=cuts):
+                goes = np.take_along_axis(X, order[at], 1) <= cuts[at]
+                return (goes[:, :, None] * M[:, None, :]).reshape(len(X), -1), None
+
+            sides, _ = _sums_by_node(data, forest, roots, nodes, measure, left_sides, c * m, 0)
+            sides = sides.reshape(len(nodes), c, m)
+            rest = np.where(usable, impurity(sides) + impurity(total[:, None] - sides), np.inf)
+            best, at = rest.argmin(1), np.arange(len(nodes))
+            split_up = usable.any(1)
+            chosen[a - first:nodes.stop - first] = np.where(split_up, order[at, best], -1)
+            cut_at[a - first:nodes.stop - first] = np.where(split_up, cuts[at, best], 0.0)
+        parents = first + np.flatnonzero(chosen >= 0)
+        feat[first:], thr[first:], left[parents] = chosen, cut_at, last + 2 * np.arange(len(parents))
+        new = 2 * len(parents)
+        tree = np.concatenate([tree, np.repeat(tree[parents], 2)])
+        feat, thr, left = (np.concatenate([v, np.full(new, e)]) for v, e in ((feat, -1), (thr, 0.0), (left, -1)))
+        first = last
+        if not new:
+            break
+    total = np.concatenate(totals)
+    value = total / total.sum(1, keepdims=True) if task == "classification" else centre + total[:, 1:2] / total[:, :1]
+    place, trees = np.zeros(len(feat), dtype=int), []
+    for t in range(n_estimators):
+        own = np.flatnonzero(tree == t)
+        place[own] = np.arange(len(own))
+        to_left = np.where(feat[own] >= 0, place[left[own]], -1)
+        trees.append((feat[own], thr[own], to_left, np.where(to_left >= 0, to_left + 1, -1), value[own]))
     return ForestFitted(trees, task, k)
 
 

@@ -111,6 +111,23 @@ def test_regressors_explain_variance(learnable, learner):
     assert M.regression_scores(p)["r2"] > 0.6
 
 
+@pytest.mark.parametrize("task", ["classification", "regression"])
+def test_extra_trees_grow_without_rows_on_the_driver(learnable, monkeypatch, task):
+    s = supervised_split(learnable, "y" if task == "classification" else "amount", ["x1", "x2"], task, ["id"])
+    rows = s.train.select("features", "label", "weight").collect()
+    collect, fetched = type(s.train).collect, []
+    monkeypatch.setattr(type(s.train), "collect", lambda df: fetched.append(collect(df)) or fetched[-1])
+    trees = custom.extra_trees(s, 3, 4).trees
+    assert max(map(len, fetched)) <= 3 * 2 ** 4
+    X, y, w = np.array([r[0].toArray() for r in rows]), np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    for tree in trees:
+        got = custom._apply_tree(tree, X)
+        assert len(np.unique(got, axis=0)) > 4
+        for leaf in np.unique(got, axis=0):  # a leaf's value is the mean of the rows that reach it
+            here = (got == leaf).all(1)
+            assert np.average(y[here], weights=w[here]) == pytest.approx(leaf[-1])
+
+
 @pytest.mark.parametrize("learner", ["forest", "knn", "svc", "extra", "mlp", "ada", "newton", "svr", "r2"])
 def test_saved_pipeline_predicts_the_same(learnable, spark, tmp_path, learner):
     fit = {"forest": lambda s: mllib.random_forest(s, 5, 3), "knn": custom.knn, "svc": custom.kernel_svc,

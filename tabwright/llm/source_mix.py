@@ -146,9 +146,15 @@ def taken_words(laid: DataFrame, *, block_words: int = BLOCK_WORDS) -> DataFrame
 
 
 def mixed_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``docs`` as often as the mix takes them (a document cut by the end of a target counts by its larger part)."""
+    """``docs`` as often as the mix takes them.
+
+    A document cut by the end of a target counts by its larger part; the first of
+    its source counts once at least, so that no source with a target is left out.
+    """
     taken = taken_words(lay_out(docs, key=key, text=text, source=source))
-    times = (taken.where("size > 0").groupBy("key", "mark").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("#times"))
+    first = ((F.col("at") == 0) & (F.col("taken") > 0)).cast("int")
+    copies = F.greatest(F.round(F.col("taken") / F.col("size")).cast("int"), first)
+    times = (taken.where("size > 0").groupBy("key", "mark").agg(F.max(copies).alias("#times"))
              .where(F.col("#times") > 0).select(F.col("key").alias("#key"), F.col("mark").alias("#mark"), "#times"))
     found = docs.join(times, docs[key].eqNullSafe(times["#key"]) & (F.xxhash64(docs[text]) == times["#mark"]))
     return found.withColumn("#copy", F.explode(F.sequence(F.lit(1), "#times"))).select(docs.columns)

@@ -67,3 +67,9 @@ def test_documents_repeat_and_empty_tables_stay_empty(spark):
     assert collections.Counter(r["doc_id"] for r in got.collect())[2] == 3
     assert sm.mixed_documents(docs.limit(0)).count() == 0
     assert sm.mixed_documents(docs.where("doc_id = 3")).count() == 0
+
+
+def test_a_source_of_one_document_stays_in_the_mix(spark):
+    docs = spark.createDataFrame([(1, "w " * 1100, "a"), (2, "w " * 1000, "b"), (3, "w " * 1000, "c")],
+                                 "doc_id long, text string, source string")
+    assert collections.Counter(r["doc_id"] for r in sm.mixed_documents(docs).collect()) == {1: 1, 2: 1, 3: 2}

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabwright.llm import (bpe_transducer, exact_dedup, line_dedup, ngram_join, pu_quality, quality_rules, sharding,
-                           source_mix, token_counts, token_store)
+                           source_mix, token_counts, token_store, web_archives)
 from tabwright.session import work_path
 
 #: The id that closes each document of the token store.
@@ -97,3 +97,12 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return (pu_quality.score_documents(docs, model)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list what the archives hold: payload sizes, digests and repeated payloads."""
+    archives = web_archives.write_archives(read_input(spark, folder, "pages"), work_path(spark, "archives"))
+    records = web_archives.read_archives(spark, archives, payloads=False).where("record_type is distinct from 'warcinfo'")
+    key = lambda address: F.nullif(web_archives.key_of(address), F.lit("")).cast("long")
+    return records.select(key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          key("refers_to").alias("refers_to"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabwright.llm import (bpe_transducer, exact_dedup, line_dedup, ngram_join, pu_quality, quality_rules, sharding,
-                           source_mix, token_counts, token_store, web_archives)
+                           source_mix, token_alignment, token_counts, token_store, web_archives)
 from tabwright.session import work_path
 
 #: The id that closes each document of the token store.
@@ -106,3 +106,15 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     key = lambda address: F.nullif(web_archives.key_of(address), F.lit("")).cast("long")
     return records.select(key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           key("refers_to").alias("refers_to"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two vocabularies in all texts and rate the links by how many documents have them."""
+    aligned = token_alignment.align_tokens(read_input(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json").decode(),
+                                           read_vocabulary("piece_bpe_32k.model"))
+    path = work_path(spark, "alignment")
+    aligned.write.parquet(f"{path}/documents", compression="zstd")
+    aligned = spark.read.parquet(f"{path}/documents")
+    token_alignment.count_pairs(aligned).write.parquet(f"{path}/pairs")
+    return (token_alignment.rate_links(aligned, spark.read.parquet(f"{path}/pairs"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))

@@ -54,6 +54,18 @@ def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Itera
         row = stop
 
 
+def stretches(data: np.ndarray, size: int = BLOCK_BYTES) -> list[int]:
+    """Bounds of stretches of about ``size`` bytes of one text, each but the first beginning with a single space.
+
+    The characters on both sides of that space are ASCII and no white space, so no
+    tokenizer that keeps words apart joins anything across it. Without such a place a stretch goes on.
+    """
+    plain = ~IS_SPACE[data] & (data < 0x80)
+    at = np.flatnonzero(plain[:-2] & (data[1:-1] == 32) & plain[2:]) + 1
+    next_at = np.searchsorted(at, np.arange(size, len(data), size))
+    return [0, *np.unique(at[next_at[next_at < len(at)]]).tolist(), len(data)]
+
+
 def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``flags`` within consecutive bounds (empty ranges give 0)."""
     total = np.zeros(len(flags) + 1, np.int64)

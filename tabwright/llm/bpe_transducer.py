@@ -29,6 +29,8 @@ from tabwright.session import materialize, ship_package
 
 #: Words in the lexicon, at most; it bounds the compiled file to a few MB.
 LEXICON_WORDS = 65_536
+#: Words with more characters stay out of it.
+LONGEST_WORD = 64
 MAGIC = np.dtype("<i8")
 _PARTS = ("edges", "target", "passed", "final", "start", "length", "pool")
 
@@ -40,7 +42,7 @@ def frequent_words(docs: DataFrame, *, text: str = "text", limit: int = LEXICON_
     fit the limit, so only the chosen words leave the executors.
     """
     words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(r" ?\p{L}+"), F.lit(0))).alias("w"))
-    counted = words.groupBy("w").agg(F.count("*").alias("n")).where("n > 1")
+    counted = words.where(F.length("w") <= LONGEST_WORD).groupBy("w").agg(F.count("*").alias("n")).where("n > 1")
     counted = materialize(counted.withColumn("order", F.floor(F.log2("n") * 8).cast("int")))
     left, lowest = limit, None
     for order, n in sorted(((r["order"], r["count"]) for r in counted.groupBy("order").count().collect()), reverse=True):

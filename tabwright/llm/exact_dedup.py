@@ -5,12 +5,14 @@ Two texts are equal when they are identical after every run of white space
 texts by a 64-bit hash and the text itself: a collision of hashes only puts two texts on
 one chain, and their bytes decide. One record for each different text goes
 into the index. Its directory doubles until no bucket holds more records than
-it may, and each bucket is written by the task that owns its range of hashes. Documents then find their record by hash and digest.
+it may, and each bucket is written by the task that owns its range of hashes. A document finds its group
+through the index alone: the directory names the bucket for its hash, and the bucket holds the record with its digest.
 
 Copies are counted before they are shuffled, so a text copied a million times
 costs one record per task. Null texts count as empty, and all empty texts are copies of
 each other. The copy with the smallest key stays; a null key stays only where no copy has a key. Rows
-that repeat key and text are marked alike; :func:`keep_first` returns one of them.
+that repeat key and text are marked alike; :func:`keep_first` returns one of them. An empty table gives no
+rows. Other columns, whatever their names, are kept by :func:`keep_first` and left out by :func:`mark_copies`.
 """
 
 from __future__ import annotations
@@ -50,30 +52,39 @@ def directory(records: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH
     return out
 
 
+def _prefix(hash_column: str) -> Column:
+    return F.shiftrightunsigned(hash_column, 64 - MAX_DEPTH).cast("int")
+
+
 def build_index(docs: DataFrame, folder: str, *, key: str = "doc_id", text: str = "text",
-                bucket_records: int = BUCKET_RECORDS) -> DataFrame:
-    """Write one record for each different text to ``folder``, by bucket: hash, digest, ``keep_id``, ``group_size``."""
+                bucket_records: int = BUCKET_RECORDS) -> tuple[DataFrame, DataFrame]:
+    """Write one record for each different text to ``folder``, by bucket: hash, digest, ``keep_id``, ``group_size``.
+
+    Returns the directory (``prefix``, ``bucket``) and the records.
+    """
     spark = docs.sparkSession
     (docs.select(F.col(key).alias("k"), normalized(text).alias("t")).withColumn("hash", F.xxhash64("t"))
      .groupBy("hash", "t").agg(F.min("k").alias("keep_id"), F.count("*").alias("group_size"))
      .select("hash", F.sha2("t", 256).alias("digest"), "keep_id", "group_size").write.parquet(f"{folder}/records"))
-    prefix = F.shiftrightunsigned("hash", 64 - MAX_DEPTH).cast("int")
-    records = spark.read.parquet(f"{folder}/records").withColumn("prefix", prefix)
+    records = spark.read.parquet(f"{folder}/records").withColumn("prefix", _prefix("hash"))
     full = {r["prefix"]: r["count"] for r in records.groupBy("prefix").count().collect()}
-    buckets = lookup_table(spark, directory(full, bucket_records), "prefix", "bucket")
+    lookup_table(spark, directory(full, bucket_records), "prefix", "bucket").write.parquet(f"{folder}/directory")
+    buckets = spark.read.parquet(f"{folder}/directory")
     (records.join(F.broadcast(buckets), "prefix").drop("prefix").repartition("bucket")
      .sortWithinPartitions("bucket", "hash").write.partitionBy("bucket").parquet(f"{folder}/index"))
-    return spark.read.schema("hash long, digest string, keep_id " + docs.schema[key].dataType.simpleString()
+    return buckets, spark.read.schema("hash long, digest string, keep_id " + docs.schema[key].dataType.simpleString()
                              + ", group_size long, bucket int").parquet(f"{folder}/index")
 
 
-def _find(docs: DataFrame, text: str, index: DataFrame) -> DataFrame:
-    """``docs`` (columns named by the caller) with the index record of each text."""
+def find_records(docs: DataFrame, text: str, buckets: DataFrame, records: DataFrame) -> DataFrame:
+    """``docs`` with the record of each text, looked up in the bucket that the directory names for its hash."""
     known = normalized(text)
+    named = buckets.select(F.col("prefix").alias("#prefix"), F.col("bucket").alias("#bucket"))
     return (docs.withColumns({"#hash": F.xxhash64(known), "#digest": F.sha2(known, 256)})
-            .join(index.select(F.col("hash").alias("#hash"), F.col("digest").alias("#digest"),
-                               F.col("keep_id").alias("#keep"), F.col("group_size").alias("#size")),
-                  ["#hash", "#digest"]))
+            .withColumn("#prefix", _prefix("#hash")).join(F.broadcast(named), "#prefix")
+            .join(records.select(F.col("bucket").alias("#bucket"), F.col("hash").alias("#hash"), F.col("digest").alias("#digest"),
+                                 F.col("keep_id").alias("#keep"), F.col("group_size").alias("#size")),
+                  ["#bucket", "#hash", "#digest"]))
 
 
 def mark_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -81,7 +92,7 @@ def mark_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     """Per document: its key, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the normalised text."""
     index = build_index(docs, work_path(docs.sparkSession, "exact-dedup"), key=key, text=text,
                         bucket_records=bucket_records)
-    found = _find(docs.select(F.col(key).alias("#k"), F.col(text).alias("#t")), "#t", index)
+    found = find_records(docs.select(F.col(key).alias("#k"), F.col(text).alias("#t")), "#t", *index)
     return found.select(F.col("#k").alias(key), F.col("#keep").alias("keep_id"), F.col("#size").alias("group_size"),
                         F.col("#k").eqNullSafe(F.col("#keep")).alias("kept"), F.col("#digest").alias("text_sha256"))
 
@@ -89,5 +100,5 @@ def mark_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 def keep_first(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of every group of copies, with all columns of ``docs``."""
     index = build_index(docs, work_path(docs.sparkSession, "exact-dedup"), key=key, text=text)
-    found = _find(docs, text, index).where(F.col(key).eqNullSafe(F.col("#keep")))
+    found = find_records(docs, text, *index).where(F.col(key).eqNullSafe(F.col("#keep")))
     return found.dropDuplicates(["#hash", "#digest"]).select(docs.columns)

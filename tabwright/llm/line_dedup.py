@@ -52,4 +52,4 @@ def remove_shared_lines(docs: DataFrame, *, text: str = "text", site: str = "sou
     rest = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("#gone", at))
     return found.select(*[F.when(F.col("#gone").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n")).alias(c)
                           if c == text else F.col(c) for c in docs.columns if c != removed],
-                        F.coalesce(F.size("#gone"), F.lit(0)).alias(removed))
+                        F.when(F.col("#gone").isNull(), 0).otherwise(F.size("#gone")).alias(removed))

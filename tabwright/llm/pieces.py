@@ -179,6 +179,9 @@ class PieceEncoder:
         """The ids of all texts, one text after the other, and the bounds of each text's ids."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+        if len(bounds) == 2 and len(data) > 2 * ta.BLOCK_BYTES and len(cuts := ta.stretches(data)) > 2:
+            ids = np.concatenate([self.encode(data[i:j], np.array([0, j - i]))[0] for i, j in zip(cuts, cuts[1:])])
+            return ids, np.array([0, len(ids)])
         if len(self.known.keys) > self.known.limit:
             self.known.clear()
         start, end, how = self._cut(data, bounds)

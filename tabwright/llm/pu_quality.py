@@ -105,20 +105,14 @@ def learn(good: np.ndarray, mixed: np.ndarray) -> PuClassifier:
     return PuClassifier(w[:-1], float(-cut), prior)
 
 
-def fit_classifier(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, *, key: str = "doc_id",
-                   text: str = "text", trusted_rows: int = TRUSTED_ROWS,
-                   unlabelled_rows: int = UNLABELLED_ROWS) -> PuClassifier:
-    """Learn from the documents whose keys stand in ``trusted`` and ``unlabelled``.
-
-    Of either, the rows with the smallest hash of their key are taken. With fewer
-    than ten of one kind there is nothing to learn, and every text scores 0.5.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
+def read_profiles(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, trusted_rows: int, unlabelled_rows: int, *,
+                  key: str = "doc_id", text: str = "text") -> pa.Table:
+    """Profiles of the documents to learn from: the rows of either kind with the smallest hashes of their keys."""
     pick = lambda df, n, good: (df.where(F.col(key).isNotNull()).select(F.col(key).alias("k")).distinct()
                                 .orderBy(F.xxhash64("k"), "k").limit(n).withColumn("good", F.lit(good)))
     chosen = pick(trusted, trusted_rows, True).union(pick(unlabelled, unlabelled_rows, False))
-    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(chosen), "k")
+    rows = (docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(chosen), "k")
+            .groupBy("k", "good").agg(F.min("t").alias("t")))
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +123,19 @@ def fit_classifier(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, *
                      pa.array([row.tobytes() for row in x.astype(np.float16)], pa.binary())], ["k", "good", "x"])
 
     kind = docs.schema[key].dataType.simpleString()
-    held = rows.mapInArrow(profiles, f"k {kind}, good boolean, x binary").toArrow().sort_by([("k", "ascending"), ("good", "ascending")])
+    return rows.mapInArrow(profiles, f"k {kind}, good boolean, x binary").toArrow().sort_by([("k", "ascending"), ("good", "ascending")])
+
+
+def fit_classifier(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, *, key: str = "doc_id",
+                   text: str = "text", trusted_rows: int = TRUSTED_ROWS,
+                   unlabelled_rows: int = UNLABELLED_ROWS) -> PuClassifier:
+    """Learn from the documents whose keys stand in ``trusted`` and ``unlabelled``.
+
+    Of documents that repeat a key, the one with the smallest text is taken. With fewer
+    than ten of one kind there is nothing to learn, and every text scores 0.5.
+    """
+    ship_package(docs.sparkSession)
+    held = read_profiles(docs, trusted, unlabelled, trusted_rows, unlabelled_rows, key=key, text=text)
     good = held.column("good").to_numpy()
     x = np.frombuffer(b"".join(held.column("x").to_pylist()), np.float16).reshape(len(held), -1).astype(np.float32) if len(held) else np.zeros((0, 1))
     if min(good.sum(), (~good).sum()) < 10:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from tabwright.llm import text_arrays as ta
@@ -102,7 +102,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id"
     """Train on at most ``max_rows`` labelled documents, chosen by a hash of their key.
 
     Rows without a key or label are left out, as are keys with contradicting
-    labels. A fifth of the rows is held back from training and calibrates the
+    labels; of documents that repeat a key, the one with the smallest text counts. A fifth of the rows is held back from training and calibrates the
     probabilities. Where all labels agree, or none exist, the model gives every
     text that label's probability (1 without labels).
     """
@@ -113,7 +113,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id"
               .where("y = y2").select("k", F.col("y").cast("double").alias("y"), F.xxhash64("k").alias("h"))
               .orderBy("h", "k").limit(max_rows))
     rows = (docs.select(F.col(key).alias("k"), F.col(text).alias("t"))
-            .join(F.broadcast(chosen), "k").select("y", (F.pmod("h", F.lit(5)) == 0).alias("held"), "t"))
+            .join(F.broadcast(chosen), "k").groupBy("k", "y", "h").agg(F.min("t").alias("t"))
+            .select("y", (F.pmod("h", F.lit(5)) == 0).alias("held"), "t"))
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +136,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id"
             data.where("not held"))
         weights = fit.coefficients.toArray().astype(np.float32)
         held = (fit.transform(data.where("held"))
-                .select("y", F.udf(lambda v: float(v[1]), "double")("rawPrediction").alias("z")).collect())
+                .select("y", vector_to_array("rawPrediction")[1].alias("z")).collect())
     finally:
         data.unpersist()
     scale, shift = calibrate(np.array([r["z"] for r in held]), np.array([r["y"] for r in held]))

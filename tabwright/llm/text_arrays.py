@@ -3,19 +3,20 @@
 A word is a run of bytes other than space and ``\\t\\n\\v\\f\\r``. All functions
 work on the UTF-8 bytes of many texts at once, so a task spends its time in
 array operations instead of per-word Python. Memory is a few dozen bytes per
-text byte of one block; a block holds ``BLOCK_BYTES`` of text, or a single
-text where that is longer.
+text byte of one block, and the profiles of its texts; a block holds ``BLOCK_BYTES`` of text and
+``BLOCK_TEXTS`` texts at most, or a single text where that is longer.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 19, 512
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -38,8 +39,18 @@ class Words(NamedTuple):
     first: np.ndarray  # first[i]:first[i + 1] are the words of text i
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The texts of a column in blocks of about ``size`` bytes; null counts as empty."""
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+
+
+def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES, texts: int = BLOCK_TEXTS) -> Iterator[Block]:
+    """The texts of a column in blocks of about ``size`` bytes and ``texts`` texts at most; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -49,9 +60,10 @@ def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Itera
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
+        stop = min(max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1), row + texts)
         yield Block(row, data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row])
         row = stop
+    release_memory()
 
 
 def stretches(data: np.ndarray, size: int = BLOCK_BYTES) -> list[int]:

@@ -9,7 +9,8 @@ Layout of a store folder:
   shards that count: a task that was run twice leaves a file nobody refers to).
 * ``index/<bucket>.<name>``: minimal perfect hash functions. Keys are dealt to buckets
   of bounded size by hash; a bucket maps its n keys to the slots 0..n-1, and a
-  slot holds a fingerprint of its key, the shard and the place in it. Finding
+  slot holds a fingerprint of its key, the shard and the place in it. Keys whose hash another
+  key has too stand behind the slots, told apart by their fingerprints. Finding
   one document reads one bucket and one range of one shard, whatever the size
   of the store.
 
@@ -53,13 +54,13 @@ def piece_encoder(config: str) -> PieceEncoder:
 # --- minimal perfect hashing -------------------------------------------------------------------------------------
 
 def build_perfect_hash(keys: np.ndarray) -> dict[str, np.ndarray]:
-    """Map distinct 64-bit keys one to one to 0..n-1.
+    """Map the distinct 64-bit keys among ``keys`` one to one to 0..n-1.
 
     Keys fall on a bit array twice their number; those that stand alone mark
     their bit, the others try again on a next, smaller array. A key's value is the
     number of marked bits before its own.
     """
-    sizes, words, level = [], [], 0
+    sizes, words, level, keys = [], [], 0, np.unique(keys)
     while len(keys):
         size = -(-2 * len(keys) // 64) * 64
         at = ta.mix(keys + np.uint64(level)) % np.uint64(size)
@@ -86,8 +87,22 @@ def perfect_hash(table: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprint(keys: np.ndarray) -> np.ndarray:
-    return (ta.mix(keys ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(32)).astype(np.uint32)
+def index_keys(keys: np.ndarray) -> dict[str, np.ndarray]:
+    """A perfect hash of ``keys``, the ``slot`` of every key, and ``again``: the keys behind the slots, which repeat one before them."""
+    table, later = build_perfect_hash(keys), np.ones(len(keys), bool)
+    later[np.unique(keys, return_index=True)[1]] = False
+    slot = perfect_hash(table, keys)
+    slot[later] = len(keys) - later.sum() + np.arange(later.sum())
+    return {**table, "slot": slot, "again": keys[later]}
+
+
+def find_slots(table: dict[str, np.ndarray], keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The slot whose key and fingerprint (``table["mark"]``) are asked for; -1 where there is none."""
+    slot = perfect_hash(table, keys)
+    slot[(slot < 0) | (table["mark"][slot] != marks)] = -1
+    for i, key in enumerate(table["again"].tolist(), len(table["mark"]) - len(table["again"])):
+        slot[(keys == key) & (marks == table["mark"][i])] = i
+    return slot
 
 
 # --- writing -------------------------------------------------------------------------------------------------------
@@ -160,6 +175,7 @@ def write_store(docs: DataFrame, config: str, folder: str, *, end_id: int, key:
 
 def _hashed(df: DataFrame, buckets: int) -> DataFrame:
     return (df.withColumn("h", F.xxhash64("key", "copy"))
+            .withColumn("mark", F.shiftrightunsigned(F.xxhash64(F.lit(1), "key", "copy"), 32))  # the fingerprint
             .withColumn("bucket", F.pmod(F.xxhash64("h"), F.lit(buckets)).cast("int")))
 
 
@@ -174,9 +190,9 @@ def _write_index(spark: SparkSession, folder: str, width: int, bucket_keys: int)
 
     def write_bucket(key: tuple, table: pa.Table) -> pa.Table:
         h = table.column("h").to_numpy().view(np.uint64)
-        found = build_perfect_hash(h)
-        slot = perfect_hash(found, h)
-        held = {"mark": fingerprint(h),
+        found = index_keys(h)
+        slot = found.pop("slot")
+        held = {"mark": table.column("mark").to_numpy().astype(np.uint32),
                 "shard": np.array([order.value[x] for x in table.column("name").to_pylist()], np.int32),
                 "at": table.column("at").to_numpy(), "n": table.column("n").to_numpy()}
         for name, values in held.items():
@@ -186,7 +202,7 @@ def _write_index(spark: SparkSession, folder: str, width: int, bucket_keys: int)
         write_arrays(f"{folder}/index", name, **found)
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "file": [name]})
 
-    (_hashed(entries, buckets).select("bucket", "h", "name", "at", "n").groupBy("bucket")
+    (_hashed(entries, buckets).select("bucket", "h", "mark", "name", "at", "n").groupBy("bucket")
      .applyInArrow(write_bucket, "bucket int, file string").write.parquet(f"{folder}/buckets"))
     return TokenStore(folder, width, buckets)
 
@@ -210,8 +226,7 @@ def find_documents(store: TokenStore, keys: DataFrame) -> DataFrame:
             slot = np.full(len(table), -1)
         else:
             found = read_arrays(f"{folder}/index", name)
-            slot = perfect_hash(found, h := table.column("h").to_numpy().view(np.uint64))
-            slot[found["mark"][slot] != fingerprint(h)] = -1
+            slot = find_slots(found, table.column("h").to_numpy().view(np.uint64), table.column("mark").to_numpy())
         table, slot = table.filter(pa.array(slot >= 0)), slot[slot >= 0]
         held = {k: found[k][slot] if len(slot) else np.zeros(0, np.int64) for k in ("shard", "at", "n")}
         return pa.table({"key": table.column("key"), "copy": table.column("copy"),

@@ -55,3 +55,8 @@ def test_frequent_words_fit_the_limit(spark):
     assert sorted(bt.frequent_words(docs)) == [" cat", " dog", " of", " the"]
     assert sorted(bt.frequent_words(docs, limit=3)) == [" of", " the"]
     assert bt.frequent_words(docs, limit=0) == []
+
+
+def test_long_words_stay_out_of_the_lexicon(spark):
+    docs = spark.createDataFrame([("x" * 1000 + " the the",)] * 3, "text string")
+    assert bt.frequent_words(docs) == [" the"]

@@ -35,6 +35,15 @@ def test_copies_against_a_plain_count(spark, small):
     assert ed.mark_copies(docs.limit(0)).count() == 0
 
 
+def test_documents_are_found_through_the_directory(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 40}") for i in range(90)], "doc_id long, text string")
+    buckets, records = ed.build_index(docs, tempfile.mkdtemp(prefix="index-") + "/i", bucket_records=3)
+    assert records.select("bucket").distinct().count() > 10
+    assert ed.find_records(docs, "text", buckets, records).count() == 90
+    wrong = buckets.withColumn("bucket", F.col("bucket") + 1)
+    assert ed.find_records(docs, "text", wrong, records).count() == 0
+
+
 def test_directory_splits_full_buckets_only():
     records = {0: 30, 1: 30, 128: 5, 255: 100}
     table = ed.directory(records, 50, max_depth=8)
@@ -77,3 +86,16 @@ def test_lines_on_many_sites_go(spark):
     assert got[100] == (None, 0) and got[101] == ("", 0) and got[102] == ("", 1)
     assert ld.remove_shared_lines(docs).count() == len(rows)
     assert ld.remove_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_texts_without_shared_lines_lose_none(spark):
+    docs = spark.createDataFrame([(i, f"menu\nown {i}", f"s{i}") for i in range(12)] + [(12, "x", "s1"), (13, None, None)],
+                                 "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            found = ld.remove_shared_lines(docs)
+            assert [r["n_removed"] for r in found.orderBy("doc_id").collect()] == [1] * 12 + [0, 0]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

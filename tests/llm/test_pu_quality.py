@@ -31,3 +31,12 @@ def test_odd_rows(spark):
     model = pu.fit_classifier(docs, docs, docs.limit(0))
     assert [r["score"] for r in pu.score_documents(docs, model).collect()] == [0.5] * 5
     assert pu.score_documents(docs.where(F.lit(False)), model).count() == 0
+
+
+def test_repeated_keys_stay_within_the_limit(spark):
+    """Twelve keys of each kind, every one on a hundred rows, are still twelve rows to learn from."""
+    rows = [(i, f"{'fine words here' if i < 12 else 'bad %%% junk'} {i} {k}") for i in range(24) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = docs.select("doc_id").distinct()
+    held = pu.read_profiles(docs, keys.where("doc_id < 12"), keys.where("doc_id >= 12"), 12, 12)
+    assert len(held) == 24

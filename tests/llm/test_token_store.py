@@ -24,6 +24,17 @@ def test_perfect_hash(n):
     assert (ts.perfect_hash(table, keys + np.uint64(1)) < max(n, 1)).all()
 
 
+def test_keys_with_equal_hashes():
+    keys, marks = np.array([5, 5, 9, 5], np.uint64), np.array([1, 2, 1, 3])
+    table = ts.index_keys(keys)
+    slot = table.pop("slot")
+    assert sorted(slot) == [0, 1, 2, 3]
+    table["mark"] = np.empty(4, np.uint32)
+    table["mark"][slot] = marks
+    assert ts.find_slots(table, keys, marks).tolist() == slot.tolist()
+    assert ts.find_slots(table, np.array([5, 9, 7], np.uint64), np.array([4, 2, 1])).tolist() == [-1, -1, -1]
+
+
 def test_round_trip_by_key(spark, small, config):
     docs = spark.read.parquet(f"{small}/../sf0.01/documents.parquet").select("doc_id", "text", "source")
     odd = [(-1, None, "x"), (None, "no key", "x"), (7, "again", "x"), (7, "again", "x"), (7, "zz", None), (-2, "", "")]

@@ -261,7 +261,7 @@ def read_documents(store: TokenStore, keys: DataFrame) -> DataFrame:
                     opened, f = shard[row], system.open_input_file(f"{path}/{names[shard[row]]}")
                 f.seek(int(at[row]) * width)
                 held = np.frombuffer(f.read(int((at[stop - 1] + n[stop - 1] - at[row]) * width)), f"<u{width}")
-                held, low = held.astype("<u4").data.cast("B"), (at[row:stop] - at[row]) * 4
+                held, low = held.astype("<u4").tobytes(), (at[row:stop] - at[row]) * 4
                 part = batch.slice(row, stop - row)
                 ids = [held[a:b] for a, b in zip(low.tolist(), (low + n[row:stop] * 4).tolist())]
                 yield pa.RecordBatch.from_arrays(

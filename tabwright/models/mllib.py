@@ -86,21 +86,6 @@ def random_forest(split: SupervisedSplit, n_estimators: int = 100, max_depth: in
     return _fit(split, est, True, True)
 
 
-def gradient_boosting(split: SupervisedSplit, n_estimators: int = 100, learning_rate: float = 0.1) -> MLlibFitted:
-    """Log-loss boosting of depth-3 trees; one-vs-rest for more than two classes."""
-    est = MC.GBTClassifier(featuresCol="features", labelCol="label", maxIter=n_estimators, maxDepth=3,
-                           stepSize=learning_rate, lossType="logistic", maxBins=64, seed=SEED)
-    return _fit(split, est, False, True, ovr=True)
-
-
-def hist_boosting(split: SupervisedSplit, learning_rate: float = 0.1, max_iter: int = 100) -> MLlibFitted:
-    """Boosting on at most 255 bins, trees of at most 32 leaves, 20 rows per leaf."""
-    est = MC.GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=5,
-                           stepSize=learning_rate, maxBins=255, minInstancesPerNode=20, lossType="logistic",
-                           seed=SEED)
-    return _fit(split, est, True, True, ovr=True)
-
-
 def naive_bayes(split: SupervisedSplit) -> MLlibFitted:
     """Gaussian naive Bayes (variances smoothed by 1e-9 times the largest)."""
     est = MC.NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian")
@@ -151,16 +136,3 @@ def random_forest_reg(split: SupervisedSplit, n_estimators: int = 100, max_depth
                                    maxDepth=max_depth, featureSubsetStrategy="all", bootstrap=True, maxBins=64,
                                    seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True)
     return _fit(split, est, False, False)
-
-
-def gradient_boosting_reg(split: SupervisedSplit, n_estimators: int = 100, learning_rate: float = 0.1) -> MLlibFitted:
-    est = MR.GBTRegressor(featuresCol="features", labelCol="label", maxIter=n_estimators, maxDepth=3,
-                          stepSize=learning_rate, lossType="squared", maxBins=64, seed=SEED)
-    return _fit(split, est, False, False)
-
-
-def hist_boosting_reg(split: SupervisedSplit, learning_rate: float = 0.1, max_iter: int = 100) -> MLlibFitted:
-    est = MR.GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=5,
-                          stepSize=learning_rate, maxBins=255, minInstancesPerNode=20, lossType="squared",
-                          seed=SEED)
-    return _fit(split, est, False, False)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import q
-from tabwright.models import custom, mllib
+from tabwright.models import boosting, custom, mllib
 from tabwright.models.base import SupervisedSplit, supervised_split
 from tabwright.models.saved import keep
 from tabwright.plans.common import (APPLICATION_FEATURES, APPLICATION_KEY, READINGS, cleaned_applications,
@@ -86,9 +86,9 @@ def cls_random_forest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cls_hist_boosting(spark: SparkSession, base: str) -> DataFrame:
-    """Default risk by binned gradient boosting (255 bins, 100 rounds, 20 rows per leaf)."""
+    """Default risk by binned gradient boosting (255 bins, 100 rounds, 31 leaves, 20 rows per leaf)."""
     s = default_split(spark, base)
-    return default_rows(s, keep(s, mllib.hist_boosting(s), "cls_hist_boosting"))
+    return default_rows(s, keep(s, boosting.hist_boosting(s), "cls_hist_boosting"))
 
 
 def cls_adaboost(spark: SparkSession, base: str) -> DataFrame:
@@ -118,9 +118,9 @@ def cls_extra_trees(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cls_gradient_boosting(spark: SparkSession, base: str) -> DataFrame:
-    """Grade by log-loss gradient boosting of depth-3 trees (one booster per grade)."""
+    """Grade by log-loss gradient boosting of depth-3 trees (one tree per grade and round)."""
     s = grade_split(spark, base, class_weight="none")
-    return grade_rows(s, keep(s, mllib.gradient_boosting(s), "cls_gradient_boosting"))
+    return grade_rows(s, keep(s, boosting.gradient_boosting(s), "cls_gradient_boosting"))
 
 
 def cls_naive_bayes(spark: SparkSession, base: str) -> DataFrame:
@@ -194,13 +194,13 @@ def reg_extra_trees(spark: SparkSession, base: str) -> DataFrame:
 def reg_gradient_boosting(spark: SparkSession, base: str) -> DataFrame:
     """Loan amount by squared-loss gradient boosting of depth-3 trees."""
     s = amount_split(spark, base)
-    return amount_rows(s, keep(s, mllib.gradient_boosting_reg(s), "reg_gradient_boosting"))
+    return amount_rows(s, keep(s, boosting.gradient_boosting(s), "reg_gradient_boosting"))
 
 
 def reg_hist_boosting(spark: SparkSession, base: str) -> DataFrame:
-    """Loan amount by binned gradient boosting (255 bins, 100 rounds, 20 rows per leaf)."""
+    """Loan amount by binned gradient boosting (255 bins, 100 rounds, 31 leaves, 20 rows per leaf)."""
     s = amount_split(spark, base)
-    return amount_rows(s, keep(s, mllib.hist_boosting_reg(s), "reg_hist_boosting"))
+    return amount_rows(s, keep(s, boosting.hist_boosting(s), "reg_hist_boosting"))
 
 
 def reg_adaboost(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.models import custom, mllib, saved
+from tabwright.models import boosting, custom, mllib, saved
 from tabwright.models import unsupervised as U
 from tabwright.models.base import supervised_split
 from tabwright.operators import metrics as M
@@ -149,7 +149,7 @@ def test_saved_pipeline_predicts_the_same(learnable, spark, tmp_path, learner):
 def test_saved_pipeline_of_three_classes(learnable, spark, tmp_path, learner):
     three = learnable.withColumn("y", F.when(F.col("x1") < -0.5, "a").when(F.col("x1") < 0.5, "b").otherwise("c"))
     s = supervised_split(three, "y", ["x1", "x2"], "classification", ["id"])
-    fitted = {"boosting": lambda s: mllib.gradient_boosting(s, 2),
+    fitted = {"boosting": lambda s: boosting.gradient_boosting(s, 2),
               "bayes": mllib.naive_bayes}[learner](s)
     saved.save_pipeline(s, fitted, str(tmp_path / "model"))
     again = saved.load_pipeline(spark, str(tmp_path / "model")).score(s.raw_test, ["id"])

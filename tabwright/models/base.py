@@ -8,7 +8,7 @@ margin) and ``proba`` (array of class probabilities when available).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def _label_expr(df: DataFrame, target: str, task: str, classes: list[str] | None
 
 def supervised_split(df: DataFrame, target: str, features: list[str], task: str, key_cols: list[str],
                      test_frac: float = 0.2, class_weight: str = "auto", salt: str = "split",
-                     config: list[PR.ColumnPrep] | None = None) -> SupervisedSplit:
+                     config: list[PR.ColumnPrep] | None = None, scale_encoded: bool = False) -> SupervisedSplit:
     """Split, then learn preparation (and class weights) on the training rows only.
 
     The split is stratified for classification; both prepared sides are
@@ -69,13 +69,16 @@ def supervised_split(df: DataFrame, target: str, features: list[str], task: str,
     split = materialize(S.train_test_split(df, key_cols, strat, test_frac, salt))
     train = split.filter(F.col("part") == "train").drop("part")
     test = split.filter(F.col("part") == "test").drop("part")
-    return prepare_pair(train, test, target, features, task, key_cols, class_weight, config)
+    return prepare_pair(train, test, target, features, task, key_cols, class_weight, config, scale_encoded)
 
 
 def prepare_pair(train: DataFrame, test: DataFrame, target: str, features: list[str], task: str,
                  key_cols: list[str], class_weight: str = "auto",
-                 config: list[PR.ColumnPrep] | None = None) -> SupervisedSplit:
-    """Learn preparation and class weights on ``train``; prepare both sides."""
+                 config: list[PR.ColumnPrep] | None = None, scale_encoded: bool = False) -> SupervisedSplit:
+    """Learn preparation and class weights on ``train``; prepare both sides.
+
+    ``scale_encoded`` standardises target-encoded columns too, for learners that measure distances.
+    """
     classes, counts, weights = None, None, None
     if task == "classification":
         rows = (train.groupBy(category_text(q(target), train.schema[target].dataType).alias("c")).count().collect())
@@ -86,6 +89,8 @@ def prepare_pair(train: DataFrame, test: DataFrame, target: str, features: list[
         if class_weight == "balanced" or (class_weight == "auto" and imbalanced):
             weights = S.balanced_weights(sorted(counts.items()))
     cfg = config if config is not None else PR.auto_config(train, features, supervised=True)
+    if scale_encoded:
+        cfg = [replace(p, scale="Standard") if p.encode == "target" else p for p in cfg]
     kind = "continuous" if task == "regression" else ("binary" if len(classes) == 2 else "multiclass")
     prep = PR.fit_prep(train, cfg, target, kind, classes, key_cols)
     keep = key_cols + [target]

@@ -8,8 +8,7 @@
   returned weights (few, large rounds). Early stopping on a held-out tenth.
 * Extremely randomised trees: all trees grow together, level by level; rows
   stay in Spark, which adds up what each random cut sends to its left side.
-* AdaBoost (SAMME and R2) and Newton boosting: a loop of weighted MLlib
-  trees; Newton leaf values are recomputed from grouped gradient sums.
+* AdaBoost (SAMME and R2): a loop of weighted MLlib trees.
 """
 
 from __future__ import annotations
@@ -228,12 +227,12 @@ def kernel_svr(split: SupervisedSplit, C: float = 1.0, epsilon: float = 0.1, com
 
 # ---------------------------------------------------------------- multilayer perceptron
 
-def _mlp_forward(params, X):
+def _mlp_forward(params, X, activation="relu"):
     acts = [X]
     h = X
     for i, (Wl, bl) in enumerate(params):
         z = h @ Wl + bl
-        h = np.maximum(z, 0.0) if i < len(params) - 1 else z
+        h = z if i == len(params) - 1 else np.tanh(z) if activation == "tanh" else np.maximum(z, 0.0)
         acts.append(h)
     return acts
 
@@ -244,7 +243,7 @@ def _softmax(z):
     return e / e.sum(1, keepdims=True)
 
 
-def _mlp_local(params, X, Y, task, alpha, lr, epochs, batch, seed, n_total):
+def _mlp_local(params, X, Y, task, alpha, lr, epochs, batch, seed, n_total, activation):
     """A few epochs of Adam on one partition's rows, starting from ``params``."""
     rng = np.random.default_rng(seed)
     params = [(Wl.copy(), bl.copy()) for Wl, bl in params]
@@ -256,7 +255,7 @@ def _mlp_local(params, X, Y, task, alpha, lr, epochs, batch, seed, n_total):
         for lo in range(0, len(X), batch):
             idx = order[lo:lo + batch]
             xb, yb = X[idx], Y[idx]
-            acts = _mlp_forward(params, xb)
+            acts = _mlp_forward(params, xb, activation)
             out = acts[-1]
             if task == "classification":
                 delta = (_softmax(out) - yb) / len(xb)
@@ -269,7 +268,8 @@ def _mlp_local(params, X, Y, task, alpha, lr, epochs, batch, seed, n_total):
                 gb = delta.sum(0)
                 grads.append((gW, gb))
                 if li > 0:
-                    delta = (delta @ Wl.T) * (acts[li] > 0)
+                    slope = 1 - acts[li] ** 2 if activation == "tanh" else acts[li] > 0
+                    delta = (delta @ Wl.T) * slope
             grads.reverse()
             t += 1
             for li, (gW, gb) in enumerate(grads):
@@ -294,29 +294,31 @@ class MlpFitted:
     y_sd: float = 1.0
     n_classes: int = 0
     history: list = field(default_factory=list)
+    activation: str = "relu"
 
     def predict(self, df: DataFrame) -> DataFrame:
-        params, task, ym, ys = self.params, self.task, self.y_mean, self.y_sd
+        params, task, ym, ys, activation = self.params, self.task, self.y_mean, self.y_sd, self.activation
         from pyspark.sql.functions import pandas_udf
 
         if task == "regression":
             @pandas_udf(T.DoubleType())
             def pred(col: pd.Series) -> pd.Series:
                 X = np.array(col.tolist(), dtype=float)
-                return pd.Series(_mlp_forward(params, X)[-1][:, 0] * ys + ym)
+                return pd.Series(_mlp_forward(params, X, activation)[-1][:, 0] * ys + ym)
             return df.withColumn("prediction", pred(vector_to_array(F.col("features"))))
 
         @pandas_udf(T.ArrayType(T.DoubleType()))
         def proba(col: pd.Series) -> pd.Series:
             X = np.array(col.tolist(), dtype=float)
-            return pd.Series(list(_softmax(_mlp_forward(params, X)[-1])))
+            return pd.Series(list(_softmax(_mlp_forward(params, X, activation)[-1])))
 
         return _proba_to_outputs(df, proba(vector_to_array(F.col("features"))), self.n_classes == 2)
 
 
 def mlp(split: SupervisedSplit, hidden: tuple[int, ...] = (64, 32), alpha: float = 1e-4, lr: float = 1e-3,
-        max_epochs: int = 500, local_epochs: int = 10, patience: int = 3, batch: int = 200) -> MlpFitted:
-    """Relu network, softmax (classes) or linear (standardised target) output."""
+        max_epochs: int = 500, local_epochs: int = 10, patience: int = 3, batch: int = 200,
+        activation: str = "relu") -> MlpFitted:
+    """Relu or tanh network, softmax (classes) or linear (standardised target) output."""
     task = split.task
     data = split.train.select(vector_to_array(F.col("features")).alias("x"), F.col("label"),
                               (row_hash("mlp-valid", split.key_cols) % F.lit(10) == 0).alias("valid"))
@@ -349,13 +351,13 @@ def mlp(split: SupervisedSplit, hidden: tuple[int, ...] = (64, 32), alpha: float
                 Xv, Yv = X[vmask], Y[vmask]
                 vloss = 0.0
                 if len(Xv):
-                    out = _mlp_forward(cur, Xv)[-1]
+                    out = _mlp_forward(cur, Xv, activation)[-1]
                     if task == "classification":
                         vloss = float(-(Yv * np.log(_softmax(out) + 1e-12)).sum())
                     else:
                         vloss = float(((out - Yv) ** 2).sum())
                 Xt, Yt = X[~vmask], Y[~vmask]
-                newp = _mlp_local(cur, Xt, Yt, task, alpha, lr, local_epochs, batch, SEED + rnd, n_total) if len(Xt) else cur
+                newp = _mlp_local(cur, Xt, Yt, task, alpha, lr, local_epochs, batch, SEED + rnd, n_total, activation) if len(Xt) else cur
                 flat = np.concatenate([np.concatenate([Wl.ravel(), bl]) for Wl, bl in newp])
                 yield pd.DataFrame({"w": [flat.tolist()], "n": [len(Xt)], "vloss": [vloss], "nv": [len(Xv)]})
 
@@ -377,7 +379,7 @@ def mlp(split: SupervisedSplit, hidden: tuple[int, ...] = (64, 32), alpha: float
             bl = flat[off:off + b_]
             off += b_
             params.append((Wl, bl))
-    return MlpFitted(best_params, task, ym, ys, k, history)
+    return MlpFitted(best_params, task, ym, ys, k, history, activation)
 
 
 # ---------------------------------------------------------------- extremely randomised trees
@@ -553,34 +555,20 @@ def extra_trees(split: SupervisedSplit, n_estimators: int = 100, max_depth: int
 
 @dataclass
 class StagedFitted:
-    """Trees applied in sequence; ``combine`` turns their outputs into predictions."""
+    """Trees whose votes (``samme``) or values (``r2``) are combined by their weights."""
 
     models: list
     alphas: list
     task: str
     kind: str
     n_classes: int = 2
-    base: float = 0.0
-    lr: float = 1.0
-    leaf_values: list = field(default_factory=list)
 
-    def _stage_outputs(self, df: DataFrame) -> DataFrame:
-        cur = df
-        cols = []
+    def _stage_outputs(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        cur, cols = df, []
         for i, m in enumerate(self.models):
-            name = f"__s{i}"
-            if self.kind == "newton":
-                m = m.copy().setLeafCol(name).setPredictionCol(f"__p{i}")
-                cur = m.transform(cur).drop(f"__p{i}")
-                lv = self.leaf_values[i]
-                mp = F.create_map(*[x for k_, v in lv.items() for x in (F.lit(float(k_)), F.lit(float(v)))])
-                cur = cur.withColumn(name, F.coalesce(F.element_at(mp, F.col(name)), F.lit(0.0)))
-            else:
-                cur = m.copy().setPredictionCol(name).transform(cur)
-                for extra in ("rawPrediction", "probability"):
-                    if extra in cur.columns and extra not in df.columns:
-                        cur = cur.drop(extra)
-            cols.append(name)
+            cols.append(f"__s{i}")
+            cur = m.copy().setPredictionCol(cols[-1]).transform(cur)
+            cur = cur.drop(*[extra for extra in ("rawPrediction", "probability") if extra not in df.columns])
         return cur, cols
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -597,19 +585,12 @@ class StagedFitted:
                 if k == 2 else F.lit(None).cast("double")
             return out.withColumn("score", score).withColumn("proba", F.lit(None).cast("array<double>")) \
                 .drop("__votes", *cols)
-        if self.kind == "r2":
-            pairs = F.array(*[F.struct(F.col(c).alias("p"), F.lit(a).alias("a")) for c, a in zip(cols, self.alphas)])
-            srt = F.array_sort(pairs)
-            half = 0.5 * sum(self.alphas)
-            cum = F.transform(srt, lambda e, i: F.aggregate(F.slice(srt, 1, i + 1), F.lit(0.0), lambda acc, x: acc + x["a"]))
-            idx = F.array_position(F.transform(cum, lambda c: c >= F.lit(half)), True)
-            return cur.withColumn("prediction", F.element_at(srt, idx.cast("int"))["p"]).drop(*cols)
-        raw = F.lit(self.base) + F.lit(self.lr) * sum((F.col(c) for c in cols), F.lit(0.0))
-        if self.task == "regression":
-            return cur.withColumn("prediction", raw).drop(*cols)
-        p = 1.0 / (1.0 + F.exp(-raw))
-        return (cur.withColumn("score", p).withColumn("prediction", (p > 0.5).cast("double"))
-                .withColumn("proba", F.array(1.0 - p, p)).drop(*cols))
+        pairs = F.array(*[F.struct(F.col(c).alias("p"), F.lit(a).alias("a")) for c, a in zip(cols, self.alphas)])
+        srt = F.array_sort(pairs)
+        half = 0.5 * sum(self.alphas)
+        cum = F.transform(srt, lambda e, i: F.aggregate(F.slice(srt, 1, i + 1), F.lit(0.0), lambda acc, x: acc + x["a"]))
+        idx = F.array_position(F.transform(cum, lambda c: c >= F.lit(half)), True)
+        return cur.withColumn("prediction", F.element_at(srt, idx.cast("int"))["p"]).drop(*cols)
 
 
 def adaboost_classifier(split: SupervisedSplit, n_estimators: int = 50, learning_rate: float = 1.0) -> StagedFitted:
@@ -677,38 +658,3 @@ def adaboost_regressor(split: SupervisedSplit, n_estimators: int = 50, learning_
         if (m + 1) % CHECKPOINT_EVERY == 0:
             data = materialize(data)
     return StagedFitted(models, alphas, "regression", "r2")
-
-
-def newton_boosting(split: SupervisedSplit, n_estimators: int = 100, learning_rate: float = 0.1,
-                    max_depth: int = 6, reg_lambda: float = 1.0) -> StagedFitted:
-    """Second-order boosting: each tree fits -g/h with weight h; leaf value -G / (H + lambda).
-
-    Log loss for binary targets (start at 0 = probability 0.5), squared loss
-    for regression (start at the training mean). Running margins live in a
-    column that is checkpointed every few rounds to keep lineage short.
-    """
-    reg = split.task == "regression"
-    base = float(split.train.agg(F.avg("label")).first()[0]) if reg else 0.0
-    data = materialize(split.train.select("features", "label", F.lit(base).alias("F")))
-    models, leaf_values = [], []
-    for m in range(n_estimators):
-        if reg:
-            g, h = F.col("F") - F.col("label"), F.lit(1.0)
-        else:
-            p = 1.0 / (1.0 + F.exp(-F.col("F")))
-            g, h = p - F.col("label"), F.greatest(p * (1.0 - p), F.lit(1e-16))
-        step = data.select("features", "label", "F", g.alias("g"), h.alias("h"))
-        step = step.withColumn("z", -F.col("g") / F.col("h"))
-        tree = MR.DecisionTreeRegressor(featuresCol="features", labelCol="z", weightCol="h", maxDepth=max_depth,
-                                        maxBins=64, leafCol="leaf", seed=SEED).fit(step)
-        leafed = tree.transform(step)
-        lv = {r["leaf"]: -r["G"] / (r["H"] + reg_lambda)
-              for r in leafed.groupBy("leaf").agg(F.sum("g").alias("G"), F.sum("h").alias("H")).collect()}
-        mp = F.create_map(*[x for k_, v in lv.items() for x in (F.lit(float(k_)), F.lit(float(v)))])
-        data = leafed.select("features", "label",
-                             (F.col("F") + F.lit(learning_rate) * F.element_at(mp, F.col("leaf"))).alias("F"))
-        if (m + 1) % CHECKPOINT_EVERY == 0:
-            data = materialize(data)
-        models.append(tree)
-        leaf_values.append(lv)
-    return StagedFitted(models, [], split.task, "newton", 2, base, learning_rate, leaf_values)

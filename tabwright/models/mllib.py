@@ -56,7 +56,7 @@ def _fit(split: SupervisedSplit, est, weighted: bool, has_proba: bool, ovr: bool
     if weighted and split.class_weights and hasattr(est, "setWeightCol"):
         est = est.setWeightCol("weight")
     if ovr and not binary:
-        est = MC.OneVsRest(classifier=est, featuresCol="features", labelCol="label")
+        est = MC.OneVsRest(classifier=est, featuresCol="features", labelCol="label", weightCol="weight")
         has_proba = False
     model = est.fit(split.train)
     return MLlibFitted(model, binary, has_proba, split.task)
@@ -64,14 +64,21 @@ def _fit(split: SupervisedSplit, est, weighted: bool, has_proba: bool, ovr: bool
 
 # ---------------------------------------------------------------- classifiers
 
-def logistic(split: SupervisedSplit, C: float = 1.0) -> MLlibFitted:
+def logistic(split: SupervisedSplit, C: float = 1.0, tol: float = 1e-6) -> MLlibFitted:
     """L2 logistic regression; regParam = 1 / (C * total weight) matches C * sum(loss) + |w|^2 / 2."""
     est = MC.LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (C * _weight_sum(split)),
-                                elasticNetParam=0.0, standardization=False, maxIter=2000, tol=1e-6,
+                                elasticNetParam=0.0, standardization=False, maxIter=2000, tol=tol,
                                 family="multinomial")
     return _fit(split, est, True, True)
 
 
+def linear_svm(split: SupervisedSplit, C: float = 1.0) -> MLlibFitted:
+    """Hinge loss with an L2 penalty; one classifier per class where there are more than two."""
+    est = MC.LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (C * _weight_sum(split)), standardization=False,
+                       maxIter=200)
+    return _fit(split, est, True, False, ovr=True)
+
+
 def decision_tree(split: SupervisedSplit, max_depth: int = 5) -> MLlibFitted:
     est = MC.DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth,
                                     impurity="gini", maxBins=64, seed=SEED)

@@ -11,7 +11,7 @@ import dataclasses
 import importlib
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.util import MLWritable
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.models.base import SupervisedSplit
+from tabwright.operators.outliers import Fence, apply_action
 from tabwright.operators.prep import PreparedModel
 from tabwright.session import ship_package, work_path
 from tabwright.sources.model_store import prep_from_json, prep_to_json, read_text, write_text
@@ -34,9 +35,12 @@ class Pipeline:
     prep: PreparedModel
     fitted: object
     classes: list[str] | None
+    fences: dict[str, list[float]] = field(default_factory=dict)  # columns that were clipped in training
 
     def score(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         """``keep`` columns, ``predicted`` (class text or value) and, for classifiers, ``score``."""
+        if self.fences:
+            rows = apply_action(rows, {c: Fence(c, *f) for c, f in self.fences.items()}, "clip")
         out = self.fitted.predict(self.prep.transform(rows, keep=list(dict.fromkeys([*keep, *self.prep.key_cols]))))
         if self.classes is None:
             return out.select(*keep, F.col("prediction").alias("predicted"))
@@ -96,7 +100,7 @@ def _unpack(value, spark: SparkSession, path: str):
 def save_pipeline(split: SupervisedSplit, fitted, path: str) -> None:
     """Write the preparation, the class names and the fitted model of any learner to a new folder."""
     spark, parts = split.train.sparkSession, []
-    text = json.dumps({"classes": split.classes, "fitted": _pack(fitted, parts)})
+    text = json.dumps({"classes": split.classes, "fitted": _pack(fitted, parts), "fences": getattr(split, "fences", {})})
 
     def write(i: int) -> None:
         (parts[i].write.parquet if isinstance(parts[i], DataFrame) else parts[i].save)(f"{path}/parts/{i}")
@@ -112,7 +116,7 @@ def load_pipeline(spark: SparkSession, path: str) -> Pipeline:
     ship_package(spark)
     saved = json.loads(read_text(spark, f"{path}/fitted"))
     return Pipeline(prep_from_json(read_text(spark, f"{path}/prep")), _unpack(saved["fitted"], spark, path),
-                    saved["classes"])
+                    saved["classes"], saved.get("fences", {}))
 
 
 def keep(split: SupervisedSplit, fitted, name: str):

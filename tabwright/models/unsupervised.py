@@ -394,7 +394,7 @@ def isolation_forest(df: DataFrame, n_estimators: int = 100, max_samples: int =
     trees_idx = F.explode(F.sequence(F.lit(0), F.lit(n_estimators - 1))).alias("tree")
     cand = df.select("id", "x", trees_idx)
     h = F.xxhash64(F.lit("iforest"), F.col("tree"), F.col("id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    cand = cand.withColumn("__h", h).filter(F.col("__h") < F.lit(int(keep * 0x7FFFFFFFFFFFFFFF)))
+    cand = cand.withColumn("__h", h).filter(F.col("__h") <= F.lit(min(int(keep * (1 << 63)), (1 << 63) - 1)))
     w = Window.partitionBy("tree").orderBy("__h", "id")
     sample = cand.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= m).select("tree", "x")
     max_depth = int(math.ceil(math.log2(max(m, 2))))

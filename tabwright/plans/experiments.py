@@ -3,29 +3,29 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import q
-from tabwright.models import custom, mllib
+from tabwright.models import boosting, custom, mllib
 from tabwright.models.base import SupervisedSplit, prepare_pair
-from tabwright.models.saved import keep
+from tabwright.models.training import LOW_R2, OVERFIT_GAP, Recipe, class_scores, compare, fit_label, reg_scores
 from tabwright.operators import metrics as M
 from tabwright.operators import sampling as S
-from tabwright.plans.common import APPLICATION_FEATURES, APPLICATION_KEY, cleaned_applications
-from tabwright.plans.supervised import amount_split, default_split, grade_split
+from tabwright.plans.common import (APPLICATION_FEATURES, APPLICATION_KEY, MEASUREMENT_KEY, READINGS, cleaned_applications,
+                                    measurements_dedup)
+from tabwright.plans.splits import metric_baseline
+from tabwright.plans.supervised import default_split
 from tabwright.session import materialize, work_path
 from tabwright.sources import model_store as MS
 from tabwright.sources.tables import is_written, read_table
 
 CV_MAX_ROWS = 20_000
-OVERFIT_GAP = 0.15
 
 CLASSIFIERS = {
     "Logistic Regression": (mllib.logistic, True),
     "KNN": (custom.knn, False),
     "SVM": (custom.kernel_svc, True),
-    "Random Forest": (mllib.random_forest, True),
 }
 REGRESSORS = {
     "Linear Regression": mllib.linear,
@@ -34,37 +34,6 @@ REGRESSORS = {
 }
 
 
-# ---------------------------------------------------------------- scoring helpers
-
-def class_scores(split: SupervisedSplit, fitted, df: DataFrame, with_pr_auc: bool = True) -> dict:
-    """accuracy, macro F1, balanced accuracy and (binary) PR-AUC for the training minority."""
-    p = fitted.predict(df).select("label", "prediction", "score")
-    if with_pr_auc:
-        p = materialize(p)
-    counts = M.confusion_counts(p, "label", "prediction")
-    s = M.scores_from_counts(counts)
-    s["pr_auc"] = None
-    if with_pr_auc and split.positive is not None:
-        pos = float(split.classes.index(split.positive))
-        sc = F.col("score") if pos == 1.0 else -F.col("score")
-        d = p.select(F.when(F.col("label") == pos, "p").otherwise("n").alias("y"), sc.alias("s"))
-        s["pr_auc"] = M.average_precision(d.filter(F.col("s").isNotNull()), "y", "s", "p")
-    return s
-
-
-def reg_scores(fitted, df: DataFrame) -> dict:
-    p = fitted.predict(df).select(F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
-    return M.regression_scores(p)
-
-
-def fit_label(task: str, train_score: float, gap: float, baseline: float) -> str:
-    if gap > OVERFIT_GAP:
-        return "over"
-    if train_score < (baseline + 0.05 if task == "classification" else 0.3):
-        return "under"
-    return "ok"
-
-
 def fold_pairs(split: SupervisedSplit) -> list[SupervisedSplit]:
     """Cross-validation folds over the training rows, each with its own preparation.
 
@@ -103,90 +72,67 @@ def _mean_or_none(scores: list[float | None]) -> float | None:
     return float(np.mean(scores)) if scores and all(s is not None for s in scores) else None
 
 
-def _error(e: Exception) -> str:
-    return f"{type(e).__name__}: {e}"[:120]
+# ---------------------------------------------------------------- leaderboards
 
+def _table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    names = [c.split()[0] for c in columns.split(", ")]
+    return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], columns)
 
-# ---------------------------------------------------------------- leaderboards
 
-def _classifier_board(spark: SparkSession, split: SupervisedSplit, names: list[str], n_rows: int,
-                      out: str, with_pr_auc: bool) -> list[tuple]:
-    metric = "f1_macro" if split.class_weights else "accuracy"
-    baseline = 1.0 / len(split.classes) if metric == "f1_macro" else \
-        max(split.train_counts.values()) / sum(split.train_counts.values())
-    train_eval = materialize(split.finish(split.raw_train, False))
-    pairs = fold_pairs(split) if n_rows <= CV_MAX_ROWS else None
-    rows = []
-    for name in names:
-        learner, takes_weights = CLASSIFIERS[name]
-        try:
-            fitted = keep(split, learner(split), name.replace(" ", "_"))
-            test = class_scores(split, fitted, split.test)
-            train = class_scores(split, fitted, train_eval)
-            fitted.predict(split.test).select(*split.key_cols, q(split.target).alias("actual"),
-                                              split.decode(F.col("prediction")).alias("predicted")) \
-                .write.mode("overwrite").parquet(f"{out}/predictions/{name}")
-            cv = _mean_or_none(cross_val(pairs, learner, metric)) if pairs else None
-            gap = train[metric] - test[metric]
-            row = [name, test["accuracy"], test["f1_macro"], test["balanced_accuracy"]]
-            if with_pr_auc:
-                row.append(test["pr_auc"])
-            row += [train[metric], gap, fit_label("classification", train[metric], gap, baseline), cv,
-                    bool(split.class_weights) and takes_weights, None]
-            rows.append(tuple(row))
-        except Exception as e:  # a failing algorithm becomes an error row
-            rows.append(tuple([name] + [None] * (9 if with_pr_auc else 8) + [_error(e)]))
-    rows.sort(key=lambda r: (r[2] is None, -(r[2] or 0.0)))
-    return rows
+def _classifier_board(df: DataFrame, target: str, features: list[str], key: list[str], out: str) -> list[dict]:
+    small = df.count() <= CV_MAX_ROWS
+    rows, split = compare(df, target, features, "classification", key, {n: f for n, (f, _) in CLASSIFIERS.items()},
+                          Recipe(cross_validate=small), out)
+    return [r if "error" in r else {**r, "class_weight": bool(split.class_weights) and CLASSIFIERS[r["algorithm"]][1]} for r in rows]
 
 
 def supervised_leaderboard(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Logistic regression, kNN and SVM for defaulted, ranked by test macro F1."""
-    out = out_dir or work_path(spark, "supervised_leaderboard")
-    n_rows = cleaned_applications(spark, base, columns=[], stored=False).after["rows"]
-    split = default_split(spark, base)
-    rows = _classifier_board(spark, split, ["Logistic Regression", "KNN", "SVM"], n_rows, out, True)
-    return spark.createDataFrame(rows, "algorithm string, accuracy double, f1_macro double, balanced_accuracy double, "
-                                       "pr_auc double, train_score double, gap double, fit string, cv_mean double, "
-                                       "class_weight boolean, error string")
+    df = cleaned_applications(spark, base, columns=APPLICATION_FEATURES).table
+    rows = _classifier_board(df, "defaulted", APPLICATION_FEATURES, APPLICATION_KEY, out_dir or work_path(spark, "supervised_leaderboard"))
+    return _table(spark, rows, "algorithm string, accuracy double, f1_macro double, balanced_accuracy double, pr_auc double, "
+                               "train_score double, gap double, fit string, cv_mean double, class_weight boolean, error string")
 
 
 def grade_leaderboard(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Logistic regression, kNN and SVM for the measurement grade, ranked by the key metric."""
-    out = out_dir or work_path(spark, "grade_leaderboard")
-    split = grade_split(spark, base)
-    n_rows = split.train.count() + split.test.count()
-    rows = _classifier_board(spark, split, ["Logistic Regression", "KNN", "SVM"], n_rows, out, False)
-    return spark.createDataFrame(rows, "algorithm string, accuracy double, f1_macro double, balanced_accuracy double, "
-                                       "train_score double, gap double, fit string, cv_mean double, "
-                                       "class_weight boolean, error string")
+    df = measurements_dedup(spark, base).filter(q("grade").isNotNull())
+    rows = _classifier_board(df, "grade", READINGS, MEASUREMENT_KEY, out_dir or work_path(spark, "grade_leaderboard"))
+    return _table(spark, rows, "algorithm string, accuracy double, f1_macro double, balanced_accuracy double, "
+                               "train_score double, gap double, fit string, cv_mean double, class_weight boolean, error string")
 
 
 def regression_leaderboard(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Least squares, ridge and lasso for loan_amount, ranked by test R squared."""
-    out = out_dir or work_path(spark, "regression_leaderboard")
-    n_rows = cleaned_applications(spark, base, "loan_amount", "regression", columns=[], stored=False).after["rows"]
-    split = amount_split(spark, base)
-    train_eval = materialize(split.finish(split.raw_train, False))
-    pairs = fold_pairs(split) if n_rows <= CV_MAX_ROWS else None
-    rows = []
-    for name, learner in REGRESSORS.items():
-        try:
-            fitted = keep(split, learner(split), name.replace(" ", "_"))
-            test = reg_scores(fitted, split.test)
-            train = reg_scores(fitted, train_eval)
-            fitted.predict(split.test).select(*split.key_cols, q(split.target).alias("actual"),
-                                              F.col("prediction").alias("predicted")) \
-                .write.mode("overwrite").parquet(f"{out}/predictions/{name}")
-            cv = _mean_or_none(cross_val(pairs, learner, "r2")) if pairs else None
-            gap = train["r2"] - test["r2"]
-            rows.append((name, test["r2"], test["rmse"], test["mae"], train["r2"], gap,
-                         fit_label("regression", train["r2"], gap, 0.0), cv, None))
-        except Exception as e:  # a failing algorithm becomes an error row
-            rows.append((name, None, None, None, None, None, None, None, _error(e)))
-    rows.sort(key=lambda r: (r[1] is None, -(r[1] or 0.0)))
-    return spark.createDataFrame(rows, "algorithm string, r2 double, rmse double, mae double, train_score double, "
-                                       "gap double, fit string, cv_mean double, error string")
+    df = cleaned_applications(spark, base, "loan_amount", "regression", columns=APPLICATION_FEATURES).table
+    rows, _ = compare(df, "loan_amount", APPLICATION_FEATURES, "regression", APPLICATION_KEY, REGRESSORS,
+                      Recipe(cross_validate=df.count() <= CV_MAX_ROWS), out_dir or work_path(spark, "regression_leaderboard"))
+    return _table(spark, rows, "algorithm string, r2 double, rmse double, mae double, train_score double, gap double, fit string, "
+                               "cv_mean double, error string")
+
+
+def train_chosen_classifiers(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Three chosen classifiers for defaulted with clipped incomes and debts, synthetic minority rows and a quarter of the rows as test."""
+    df = cleaned_applications(spark, base, columns=APPLICATION_FEATURES).table
+    chosen = {"logistic": lambda s: mllib.logistic(s, C=0.5), "random_forest": lambda s: mllib.random_forest(s, 50, 12),
+              "newton_boosting": lambda s: boosting.newton_boosting(s, 50, 0.2)}
+    recipe = Recipe("pr_auc", 0.25, ("annual_income", "debt_ratio"), smote=True, cross_validate=True)
+    rows, _ = compare(df, "defaulted", APPLICATION_FEATURES, "classification", APPLICATION_KEY, chosen, recipe,
+                      out_dir or work_path(spark, "chosen_classifiers"))
+    return _table(spark, rows, "algorithm string, accuracy double, f1_macro double, balanced_accuracy double, pr_auc double, "
+                               "train_score double, gap double, fit string, cv_mean double, n_train bigint, n_test bigint, "
+                               "n_synthetic bigint, error string")
+
+
+def train_without_outliers(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Three chosen grade classifiers, trained without the rows that an isolation forest flags; all test rows stay."""
+    df = measurements_dedup(spark, base).filter(q("grade").isNotNull())
+    chosen = {"knn": lambda s: custom.knn(s, 15), "svm": mllib.linear_svm,
+              "mlp": lambda s: custom.mlp(s, (32, 16), activation="tanh")}
+    rows, _ = compare(df, "grade", READINGS, "classification", MEASUREMENT_KEY, chosen,
+                      Recipe("balanced_accuracy", 0.3, contamination=0.05), out_dir or work_path(spark, "without_outliers"))
+    return _table(spark, rows, "algorithm string, accuracy double, f1_macro double, balanced_accuracy double, train_score double, "
+                               "gap double, fit string, n_train bigint, n_removed bigint, n_test bigint, error string")
 
 
 def cross_validate(spark: SparkSession, base: str) -> DataFrame:
@@ -287,8 +233,41 @@ def model_catalog(spark: SparkSession, base: str, out_dir: str | None = None) ->
     return cat
 
 
+def diagnose(latest: DataFrame, chance: DataFrame) -> DataFrame:
+    """Over- and underfitting of saved models (``m``, ``meta_json``) from their own scores and each metric's chance level."""
+    scores = F.from_json("meta_json", "metrics map<string, variant>")["metrics"]
+
+    def number(name: Column) -> Column:
+        value = F.try_element_at(scores, name)
+        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(value, "$", "double"))
+
+    regression = F.col("task") == "regression"
+    rows = latest.select("m.model_name", "m.algorithm", "m.task", F.col("m.main_metric").alias("metric"),
+                         number(F.lit("Train score")).alias("train_score"), number(F.col("m.main_metric")).alias("test_score"))
+    rows = rows.join(F.broadcast(chance), "metric", "left").withColumn("baseline", F.when(regression, 0.0).otherwise(F.col("baseline")))
+    low = F.when(regression, LOW_R2).otherwise(F.col("baseline") + 0.05)
+    known = F.col("train_score").isNotNull() & F.col("test_score").isNotNull() & F.col("baseline").isNotNull()
+    fit = F.when(F.col("train_score") - F.col("test_score") > OVERFIT_GAP, "over").when(F.col("train_score") < low, "under").otherwise("ok")
+    return rows.select("model_name", "algorithm", "task", "metric", "train_score", "test_score", "baseline", F.when(known, fit).alias("fit"))
+
+
+def fit_diagnosis(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each saved model is overfitted, underfitted or ok."""
+    latest, _ = MS.latest_records(read_table(spark, base, "saved_models"))
+    return diagnose(latest, metric_baseline(spark, base))
+
+
 # ---------------------------------------------------------------- explanation
 
+def linear_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Readings ranked by the mean size of their weights in a class-weighted linear grade classifier over all rows."""
+    df = measurements_dedup(spark, base).filter(q("grade").isNotNull())
+    split = prepare_pair(df, df.limit(0), "grade", READINGS, "classification", MEASUREMENT_KEY, "balanced")
+    weights = np.abs(mllib.logistic(split, tol=1e-10).model.coefficientMatrix.toArray()).mean(axis=0)
+    rows = sorted(zip(split.prep.names, weights.tolist()), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(n, v, i) for i, (n, v) in enumerate(rows, 1)], "feature string, importance double, rank int")
+
+
 def model_importance(spark: SparkSession, base: str) -> DataFrame:
     """Impurity importance of each prepared column of the default-risk forest."""
     split, fitted = _fit_forest(spark, base)

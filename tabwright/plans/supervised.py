@@ -15,6 +15,7 @@ from tabwright.models.base import SupervisedSplit, supervised_split
 from tabwright.models.saved import keep
 from tabwright.plans.common import (APPLICATION_FEATURES, APPLICATION_KEY, READINGS, cleaned_applications,
                                     measurements_dedup)
+from tabwright.session import work_path
 
 DEFAULT_TARGET = "defaulted"
 AMOUNT_TARGET = "loan_amount"
@@ -28,10 +29,10 @@ def default_split(spark: SparkSession, base: str, class_weight: str = "auto") ->
                             class_weight=class_weight)
 
 
-def amount_split(spark: SparkSession, base: str) -> SupervisedSplit:
+def amount_split(spark: SparkSession, base: str, scale_encoded: bool = False) -> SupervisedSplit:
     """Cleaned applications with target loan_amount, random 80/20, preparation on train."""
     df = cleaned_applications(spark, base, AMOUNT_TARGET, "regression", columns=APPLICATION_FEATURES).table
-    return supervised_split(df, AMOUNT_TARGET, APPLICATION_FEATURES, "regression", APPLICATION_KEY)
+    return supervised_split(df, AMOUNT_TARGET, APPLICATION_FEATURES, "regression", APPLICATION_KEY, scale_encoded=scale_encoded)
 
 
 def grade_split(spark: SparkSession, base: str, class_weight: str = "auto") -> SupervisedSplit:
@@ -100,7 +101,19 @@ def cls_adaboost(spark: SparkSession, base: str) -> DataFrame:
 def cls_newton_boosting(spark: SparkSession, base: str) -> DataFrame:
     """Default risk by second-order boosting of depth-6 trees (no class weights)."""
     s = default_split(spark, base, class_weight="none")
-    return default_rows(s, keep(s, custom.newton_boosting(s), "cls_newton_boosting"))
+    return default_rows(s, keep(s, boosting.newton_boosting(s), "cls_newton_boosting"))
+
+
+def export_predictions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the logistic model's test rows with their cleaned features, the actual and the predicted class."""
+    s = default_split(spark, base)
+    fitted = keep(s, mllib.logistic(s), "export_predictions")
+    out = out_dir or work_path(spark, "exported_predictions")
+    rows = s.raw_test.select(*[q(c) for c in [*APPLICATION_KEY, *APPLICATION_FEATURES]], q(s.target).alias("actual"))
+    guess = fitted.predict(s.test).select(*[q(c).alias(f"__{c}") for c in APPLICATION_KEY], s.decode(F.col("prediction")).alias("predicted"))
+    same = [q(c).eqNullSafe(q(f"__{c}")) for c in APPLICATION_KEY]
+    rows.join(guess, same).drop(*[f"__{c}" for c in APPLICATION_KEY]).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 # ---------------------------------------------------------------- grade
@@ -163,13 +176,13 @@ def reg_elastic_net(spark: SparkSession, base: str) -> DataFrame:
 
 def reg_knn(spark: SparkSession, base: str) -> DataFrame:
     """Loan amount as the mean of the 5 nearest training rows."""
-    s = amount_split(spark, base)
+    s = amount_split(spark, base, scale_encoded=True)
     return amount_rows(s, keep(s, custom.knn(s, 5), "reg_knn"))
 
 
 def reg_svr(spark: SparkSession, base: str) -> DataFrame:
     """Loan amount by epsilon-insensitive RBF regression on the standardised target."""
-    s = amount_split(spark, base)
+    s = amount_split(spark, base, scale_encoded=True)
     return amount_rows(s, keep(s, custom.kernel_svr(s), "reg_svr"))
 
 
@@ -218,4 +231,4 @@ def reg_mlp(spark: SparkSession, base: str) -> DataFrame:
 def reg_newton_boosting(spark: SparkSession, base: str) -> DataFrame:
     """Loan amount by second-order boosting of depth-6 trees with leaf penalty 1."""
     s = amount_split(spark, base)
-    return amount_rows(s, keep(s, custom.newton_boosting(s), "reg_newton_boosting"))
+    return amount_rows(s, keep(s, boosting.newton_boosting(s), "reg_newton_boosting"))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import q
+from tabwright.functions.columns import nan_to_null, q
 from tabwright.models import unsupervised as U
 from tabwright.operators import metrics as M
 from tabwright.operators import prep as PR
@@ -35,8 +35,8 @@ def _labels(df: DataFrame, cluster: F.Column) -> DataFrame:
     return df.select("id", "grade", "x", cluster.cast("int").alias("cluster"))
 
 
-def clustered(spark: SparkSession, base: str, algorithm: str) -> DataFrame:
-    df = prepared_measurements(spark, base)
+def clustered(df: DataFrame, algorithm: str) -> DataFrame:
+    """Prepared rows with the ``cluster`` that an algorithm gives them."""
     if algorithm == "kmeans":
         C, _ = U.kmeans(df, 3, n_init=10)
         return _labels(df, U.label_by_centres(df, C))
@@ -59,27 +59,27 @@ def _export(df: DataFrame) -> DataFrame:
 
 def clu_kmeans(spark: SparkSession, base: str) -> DataFrame:
     """Three k-means clusters, best of ten starts, every row labelled."""
-    return _export(clustered(spark, base, "kmeans"))
+    return _export(clustered(prepared_measurements(spark, base), "kmeans"))
 
 
 def clu_minibatch_kmeans(spark: SparkSession, base: str) -> DataFrame:
     """Three mini-batch k-means clusters, best of three starts."""
-    return _export(clustered(spark, base, "minibatch_kmeans"))
+    return _export(clustered(prepared_measurements(spark, base), "minibatch_kmeans"))
 
 
 def clu_agglomerative(spark: SparkSession, base: str) -> DataFrame:
     """Three Ward clusters merged from bounded k-means summaries."""
-    return _export(clustered(spark, base, "agglomerative"))
+    return _export(clustered(prepared_measurements(spark, base), "agglomerative"))
 
 
 def clu_gaussian_mixture(spark: SparkSession, base: str) -> DataFrame:
     """Three full-covariance Gaussian components, most probable per row."""
-    return _export(clustered(spark, base, "gaussian_mixture"))
+    return _export(clustered(prepared_measurements(spark, base), "gaussian_mixture"))
 
 
 def clu_birch(spark: SparkSession, base: str) -> DataFrame:
     """Radius-bounded summaries merged by Ward into three clusters."""
-    return _export(clustered(spark, base, "birch"))
+    return _export(clustered(prepared_measurements(spark, base), "birch"))
 
 
 def clu_dbscan(spark: SparkSession, base: str) -> DataFrame:
@@ -88,8 +88,8 @@ def clu_dbscan(spark: SparkSession, base: str) -> DataFrame:
     return U.dbscan(df, 2.0, 5).select(F.col("id").alias("sample_id"), "cluster", "is_core")
 
 
-def _anomalies(spark: SparkSession, base: str, algorithm: str) -> DataFrame:
-    df = prepared_measurements(spark, base)
+def anomalies(df: DataFrame, algorithm: str) -> DataFrame:
+    """What an anomaly detector says of each prepared row."""
     if algorithm == "isolation_forest":
         out = U.isolation_forest(df, 100, 256, 0.05)
     elif algorithm == "lof":
@@ -105,22 +105,22 @@ def _anomalies(spark: SparkSession, base: str, algorithm: str) -> DataFrame:
 
 def ano_isolation_forest(spark: SparkSession, base: str) -> DataFrame:
     """About 5% of rows flagged by mean isolation path length (100 trees of 256 rows)."""
-    return _anomalies(spark, base, "isolation_forest")
+    return anomalies(prepared_measurements(spark, base), "isolation_forest")
 
 
 def ano_lof(spark: SparkSession, base: str) -> DataFrame:
     """Rows whose local outlier factor (20 neighbours) is above the 95th percentile."""
-    return _anomalies(spark, base, "lof")
+    return anomalies(prepared_measurements(spark, base), "lof")
 
 
 def ano_one_class_svm(spark: SparkSession, base: str) -> DataFrame:
     """Rows outside a one-class RBF boundary leaving about 5% outside."""
-    return _anomalies(spark, base, "one_class_svm")
+    return anomalies(prepared_measurements(spark, base), "one_class_svm")
 
 
 def ano_elliptic_envelope(spark: SparkSession, base: str) -> DataFrame:
     """The 5% of rows farthest in robust Mahalanobis distance."""
-    return _anomalies(spark, base, "elliptic_envelope")
+    return anomalies(prepared_measurements(spark, base), "elliptic_envelope")
 
 
 def dim_pca(spark: SparkSession, base: str) -> DataFrame:
@@ -135,6 +135,18 @@ def dim_truncated_svd(spark: SparkSession, base: str) -> DataFrame:
     return U.truncated_svd(df, 2).project(df, [F.col("id").alias("sample_id")])
 
 
+def export_labeled(spark: SparkSession, base: str, clustering: str = "kmeans", detector: str = "isolation_forest",
+                   out_dir: str | None = None) -> DataFrame:
+    """Every measurement with its readings as delivered, its cluster and whether it is an anomaly; one table is written per algorithm."""
+    out = out_dir or work_path(spark, "labeled")
+    df = prepared_measurements(spark, base)
+    rows = measurements_dedup(spark, base).select("sample_id", *[nan_to_null(q(c)).alias(c) for c in READINGS])
+    for name, found in ((clustering, clustered(df, clustering).select(F.col("id").alias("sample_id"), "cluster")),
+                        (detector, anomalies(df, detector).select("sample_id", "is_anomaly"))):
+        rows.join(found, "sample_id").write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/{clustering}").join(spark.read.parquet(f"{out}/{detector}").select("sample_id", "is_anomaly"), "sample_id")
+
+
 # ---------------------------------------------------------------- leaderboards
 
 def _cluster_row(df: DataFrame, name: str) -> tuple:
@@ -158,7 +170,7 @@ def unsupervised_leaderboard(spark: SparkSession, base: str, out_dir: str | None
     for algo, name in (("kmeans", "KMeans"), ("minibatch_kmeans", "MiniBatch KMeans"),
                        ("agglomerative", "Agglomerative")):
         try:
-            lab = clustered(spark, base, algo)
+            lab = clustered(df, algo)
             lab.select(F.col("id").alias("sample_id"), "cluster").write.mode("overwrite").parquet(f"{out}/labels/{algo}")
             rows.append(_cluster_row(lab, name))
         except Exception as e:  # a failing algorithm becomes an error row
@@ -178,7 +190,7 @@ def anomaly_leaderboard(spark: SparkSession, base: str, out_dir: str | None = No
     for algo, name in (("isolation_forest", "Isolation Forest"), ("lof", "Local Outlier Factor"),
                        ("one_class_svm", "One-Class SVM")):
         try:
-            flagged = _anomalies(spark, base, algo)
+            flagged = anomalies(df, algo)
             flagged.write.mode("overwrite").parquet(f"{out}/labels/{algo}")
             k = spark.read.parquet(f"{out}/labels/{algo}").filter("is_anomaly").count()
             rows.append((name, k, missing_pct(k, n), None))

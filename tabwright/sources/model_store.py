@@ -75,8 +75,8 @@ META_SCHEMA = T.StructType([
 ])
 
 
-def catalog(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(catalog, rejected) from metadata records (record_id, saved_at, meta_json).
+def latest_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(latest, rejected) from metadata records (record_id, saved_at, meta_json); ``m`` holds the parsed record.
 
     Records that do not parse or lack model_name are rejected. The latest
     save per exact name wins (ties to the larger record_id).
@@ -86,7 +86,12 @@ def catalog(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = parsed.filter(~ok).select("record_id", "saved_at")
     good = parsed.filter(ok)
     w = Window.partitionBy("m.model_name").orderBy(F.desc("saved_at"), F.desc("record_id"))
-    latest = good.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1)
+    return good.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1).drop("__r"), rejected
+
+
+def catalog(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(catalog, rejected): one row per saved model name with its main score."""
+    latest, rejected = latest_records(records)
     score = F.when(F.col("m.main_metric").isNotNull(),
                    F.try_element_at(F.col("m.metrics"), F.col("m.main_metric")).try_cast("double"))
     out = latest.select(F.col("m.model_name").alias("model_name"), F.col("m.algorithm").alias("algorithm"),

@@ -3,8 +3,7 @@
 Classification metrics derive from the confusion counts (one grouped count
 bounded by classes squared). Average precision walks distinct scores with
 running sums computed per score bucket plus bucket offsets, so no single
-task sees every row. Cluster metrics use grouped sums; the silhouette uses
-all points against a bounded reference sample per label.
+task sees every row. Cluster separation uses grouped sums.
 """
 
 from __future__ import annotations
@@ -12,13 +11,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.functions.columns import q, row_hash
-from tabwright.session import ship_package
+from tabwright.functions.columns import q
 
 
 # ---------------------------------------------------------------- classification
@@ -165,77 +162,3 @@ def cluster_separation(df: DataFrame, cols: list[str], label: str) -> dict:
         db += worst
     ch = (B / (k - 1)) / (W / (n - k)) if W > 0 else None
     return {"davies_bouldin": db / k, "calinski_harabasz": ch, "k": k, "n": n}
-
-
-def silhouette(df: DataFrame, cols: list[str], label: str, key_cols: list[str],
-               ref_per_label: int = 4000, salt: str = "silhouette") -> dict:
-    """Mean Euclidean silhouette over all points (noise label -1 excluded).
-
-    Each point's mean distance to a label is taken over all of that label's
-    points when it has at most ``ref_per_label`` of them, else over a
-    hash-chosen sample of that size; the reference set is collected after
-    its size is checked and broadcast. Work grows linearly with rows.
-    """
-    ship_package(df.sparkSession)
-    d = df
-    if isinstance(df.schema[label].dataType, T.NumericType):
-        d = df.filter(q(label) != F.lit(-1))
-    d = d.select(q(label).cast("string").alias("__lab"), F.array(*[q(c).cast("double") for c in cols]).alias("__x"),
-                 row_hash(salt, key_cols).alias("__h"))
-    sizes = {r["__lab"]: int(r["count"]) for r in d.groupBy("__lab").count().collect()}
-    k = len(sizes)
-    n = sum(sizes.values())
-    if k < 2 or n <= k:
-        return {"silhouette": None, "n": n, "k": k}
-    w = Window.partitionBy("__lab").orderBy("__h")
-    ref = d.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= ref_per_label)
-    ref_rows = ref.select("__lab", "__x", "__h").collect()
-    labs = sorted(sizes)
-    X = {lab: [] for lab in labs}
-    H = {lab: [] for lab in labs}
-    for r in ref_rows:
-        X[r["__lab"]].append(r["__x"])
-        H[r["__lab"]].append(r["__h"])
-    refs = {lab: (np.array(X[lab], dtype=float), np.array(H[lab], dtype=np.int64)) for lab in labs}
-    bc = d.sparkSession.sparkContext.broadcast(refs)
-
-    lab_index = {lab: j for j, lab in enumerate(labs)}
-    singles = np.array([sizes[lab] <= 1 for lab in labs])
-
-    def score(it):
-        rf = bc.value
-        for pdf in it:
-            if pdf.empty:
-                continue
-            x_all = np.array(pdf["__x"].tolist(), dtype=float)
-            own_all = np.array([lab_index[v] for v in pdf["__lab"]])
-            h_all = pdf["__h"].to_numpy()
-            out = np.zeros(len(x_all))
-            for lo in range(0, len(x_all), 512):
-                xb, ob, hb = x_all[lo:lo + 512], own_all[lo:lo + 512], h_all[lo:lo + 512]
-                xx = (xb * xb).sum(1)[:, None]
-                mean = np.empty((len(xb), len(labs)))
-                for j, lab in enumerate(labs):
-                    R, RH = rf[lab]
-                    d2 = xx + (R * R).sum(1)[None, :] - 2.0 * xb @ R.T
-                    dist = np.sqrt(np.maximum(d2, 0.0))
-                    me = (ob == j)[:, None] & (hb[:, None] == RH[None, :])
-                    dist[me] = 0.0
-                    cnt = len(R) - me.sum(1)
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        mean[:, j] = np.where(cnt > 0, dist.sum(1) / np.maximum(cnt, 1), np.inf)
-                rows = np.arange(len(xb))
-                a = mean[rows, ob]
-                other = mean.copy()
-                other[rows, ob] = np.inf
-                b = other.min(1)
-                m = np.maximum(a, b)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    sv = np.where(m > 0, (b - a) / m, 0.0)
-                sv[singles[ob]] = 0.0
-                out[lo:lo + 512] = sv
-            yield pd.DataFrame({"s": out})
-
-    res = d.mapInPandas(score, "s double").agg(F.avg("s")).first()[0]
-    bc.unpersist()
-    return {"silhouette": float(res) if res is not None else None, "n": n, "k": k}

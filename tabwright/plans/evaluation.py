@@ -15,6 +15,7 @@ from tabwright.operators import metrics as M
 from tabwright.operators import outliers as O
 from tabwright.operators import profile as P
 from tabwright.operators.clean import drop_duplicate_rows
+from tabwright.operators.silhouettes import silhouette
 from tabwright.plans.common import (APPLICATION_KEY, READINGS, applications, cleaned_applications,
                                     complete_readings, measurements_dedup, standardized)
 from tabwright.sources.tables import read_table
@@ -86,7 +87,7 @@ def graded_points(spark: SparkSession, base: str) -> DataFrame:
 
 def silhouette_score(spark: SparkSession, base: str) -> DataFrame:
     """Mean Euclidean silhouette of the standardised readings grouped by grade."""
-    s = M.silhouette(graded_points(spark, base), READINGS, "grade", ["sample_id"])
+    s = silhouette(graded_points(spark, base), READINGS, "grade")
     return spark.createDataFrame([(s["n"], s["k"], s["silhouette"])], "n bigint, n_labels bigint, silhouette double")
 
 

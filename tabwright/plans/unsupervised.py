@@ -15,6 +15,7 @@ from tabwright.models import unsupervised as U
 from tabwright.operators import metrics as M
 from tabwright.operators import prep as PR
 from tabwright.operators.profile import missing_pct
+from tabwright.operators.silhouettes import fit_cells, silhouette
 from tabwright.plans.common import READINGS, complete_readings, measurements_dedup, standardized
 from tabwright.session import materialize, ship_package, work_path
 
@@ -155,7 +156,7 @@ def _cluster_row(df: DataFrame, name: str) -> tuple:
     sizes = {r["cluster"]: r["count"] for r in df.groupBy("cluster").count().collect()}
     n_noise = sizes.get(-1, 0)
     n_clusters = len([c for c in sizes if c != -1])
-    sil = M.silhouette(flat, FEATURE_NAMES, "cluster", ["id"])["silhouette"]
+    sil = silhouette(flat, FEATURE_NAMES, "cluster")["silhouette"]
     sep = M.cluster_separation(flat, FEATURE_NAMES, "cluster")
     return (name, n_clusters, n_noise, sil, sep["davies_bouldin"], sep["calinski_harabasz"], None)
 
@@ -218,12 +219,13 @@ def k_sweep(spark: SparkSession, base: str, kmax: int = 10, n_init: int = 5) ->
     pts = standardized(pts, READINGS, ["sample_id"])
     df = materialize(pts.select(F.col("sample_id").alias("id"), F.array(*[q(c) for c in READINGS]).alias("x")))
     n = df.count()
+    cells = fit_cells(df.select(*[F.col("x")[i].alias(c) for i, c in enumerate(READINGS)]), READINGS)
     rows = []
     for k in range(2, min(kmax, n - 1) + 1):
         C, cost = U.kmeans(df, k, n_init=n_init)
         lab = df.select("id", *[F.col("x")[i].alias(c) for i, c in enumerate(READINGS)],
                         U.nearest_centre(F.col("x"), C).alias("cluster"))
-        sil = M.silhouette(lab, READINGS, "cluster", ["id"])["silhouette"]
+        sil = silhouette(lab, READINGS, "cluster", cells)["silhouette"]
         rows.append((k, float(cost), sil))
     best = max(rows, key=lambda r: (r[2] if r[2] is not None else -np.inf, -r[0]))[0]
     return spark.createDataFrame([(k, i, s, k == best) for k, i, s in rows],

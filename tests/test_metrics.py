@@ -1,6 +1,7 @@
 import pytest
 
 from tabwright.operators import metrics as M
+from tabwright.operators.silhouettes import silhouette
 
 
 def test_classification_scores(spark):
@@ -21,21 +22,21 @@ def test_average_precision_ties_enter_together(spark):
 def test_cluster_scores(spark):
     df = spark.createDataFrame([(i, float(x), c) for i, (x, c) in enumerate(zip([0, 1, 4, 6], [0, 0, 1, 1]))],
                                "id long, x double, cluster long")
-    assert M.silhouette(df, ["x"], "cluster", ["id"])["silhouette"] == pytest.approx(0.65373, abs=1e-5)
+    assert silhouette(df, ["x"], "cluster")["silhouette"] == pytest.approx(0.65373, abs=1e-5)
     sep = M.cluster_separation(df, ["x"], "cluster")
     assert sep["davies_bouldin"] == pytest.approx(0.33333, abs=1e-5)
     assert sep["calinski_harabasz"] == pytest.approx(16.2)
 
 
-def test_silhouette_with_sampled_references_is_close(spark):
+def test_silhouette_with_few_cells_is_close(spark):
     import numpy as np
     rng = np.random.default_rng(0)
     pts = np.vstack([rng.normal(0, 1, (300, 2)), rng.normal(4, 1, (300, 2))])
     lab = [0] * 300 + [1] * 300
     df = spark.createDataFrame([(i, float(a), float(b), c) for i, ((a, b), c) in enumerate(zip(pts, lab))],
                                "id long, a double, b double, c long")
-    exact = M.silhouette(df, ["a", "b"], "c", ["id"])["silhouette"]
-    approx = M.silhouette(df, ["a", "b"], "c", ["id"], ref_per_label=150)["silhouette"]
+    exact = silhouette(df, ["a", "b"], "c")["silhouette"]
+    approx = silhouette(df, ["a", "b"], "c", max_cells=150)["silhouette"]
     d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
     lab = np.array(lab)
     s = []

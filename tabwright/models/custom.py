@@ -3,9 +3,8 @@
 * k nearest neighbours: exact neighbour search over space cells, then a grouped vote or mean.
 * Kernel SVC / SVR: random Fourier features of the RBF kernel (computed in
   Arrow batches), then a linear model on them.
-* Multilayer perceptron: each round every partition runs a few epochs of
-  Adam on its rows from the broadcast weights; the driver averages the
-  returned weights (few, large rounds). Early stopping on a held-out tenth.
+* Multilayer perceptron: each round trains blocks of rows, chosen by key hash,
+  from shared weights; Spark averages the results. Early stopping on a held-out tenth.
 * Extremely randomised trees: all trees grow together, level by level; rows
   stay in Spark, which adds up what each random cut sends to its left side.
 * AdaBoost (SAMME and R2): a loop of weighted MLlib trees.
@@ -21,6 +20,7 @@ import pandas as pd
 from pyspark.ml import classification as MC
 from pyspark.ml import regression as MR
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +32,7 @@ from tabwright.session import materialize
 
 SEED = 42
 NODE_SUMS = 4_000_000  # sums that a task holds while a level of trees grows
-MLP_ROWS_PER_PART = 5000
+MLP_BLOCK = 5000  # rows that a network learns from between two averages
 CHECKPOINT_EVERY = 10  # rounds between lineage cuts in boosting loops
 
 
@@ -150,15 +150,28 @@ def kernel_svc(split: SupervisedSplit, C: float = 1.0, components: int = 200) ->
 
 # ---------------------------------------------------------------- distributed gradient loop
 
-def _partition_sums(df: DataFrame, fn, width: int) -> np.ndarray:
-    """Sum of ``fn(pdf) -> vector`` over all Arrow batches.
+def _whole_groups(batches, column: str):
+    """Batches cut where ``column`` changes; rows of one value must follow each other."""
+    kept = []
+    for pdf in batches:
+        for _, rows in pdf.groupby(column, sort=False):
+            if kept and kept[-1][column].iloc[0] != rows[column].iloc[0]:
+                yield pd.concat(kept)
+                kept = []
+            kept.append(rows)
+    if kept:
+        yield pd.concat(kept)
+
+
+def _partition_sums(df: DataFrame, fn, width: int, whole: str | None = None) -> np.ndarray:
+    """Sum of ``fn(pdf) -> vector`` over all Arrow batches, or over all groups of column ``whole``.
 
     Tasks add up their own batches and Spark adds the tasks, so the driver
     receives ``width`` numbers however long the table is.
     """
     def run(it):
         total = np.zeros(width)
-        for pdf in it:
+        for pdf in _whole_groups(it, whole) if whole else it:
             if not pdf.empty:
                 total += fn(pdf)
         yield pd.DataFrame({"at": np.arange(width), "g": total})
@@ -243,46 +256,28 @@ def _softmax(z):
     return e / e.sum(1, keepdims=True)
 
 
-def _mlp_local(params, X, Y, task, alpha, lr, epochs, batch, seed, n_total, activation):
-    """A few epochs of Adam on one partition's rows, starting from ``params``."""
-    rng = np.random.default_rng(seed)
-    params = [(Wl.copy(), bl.copy()) for Wl, bl in params]
-    m = [(np.zeros_like(Wl), np.zeros_like(bl)) for Wl, bl in params]
-    v = [(np.zeros_like(Wl), np.zeros_like(bl)) for Wl, bl in params]
-    t = 0
-    for _ in range(epochs):
-        order = rng.permutation(len(X))
-        for lo in range(0, len(X), batch):
-            idx = order[lo:lo + batch]
-            xb, yb = X[idx], Y[idx]
-            acts = _mlp_forward(params, xb, activation)
-            out = acts[-1]
-            if task == "classification":
-                delta = (_softmax(out) - yb) / len(xb)
-            else:
-                delta = (out - yb) / len(xb)
-            grads = []
-            for li in range(len(params) - 1, -1, -1):
-                Wl, bl = params[li]
-                gW = acts[li].T @ delta + alpha * Wl / len(xb)
-                gb = delta.sum(0)
-                grads.append((gW, gb))
-                if li > 0:
-                    slope = 1 - acts[li] ** 2 if activation == "tanh" else acts[li] > 0
-                    delta = (delta @ Wl.T) * slope
-            grads.reverse()
-            t += 1
-            for li, (gW, gb) in enumerate(grads):
-                mW, mb = m[li]
-                vW, vb = v[li]
-                mW[:] = 0.9 * mW + 0.1 * gW
-                mb[:] = 0.9 * mb + 0.1 * gb
-                vW[:] = 0.999 * vW + 0.001 * gW * gW
-                vb[:] = 0.999 * vb + 0.001 * gb * gb
-                c1, c2 = 1 - 0.9 ** t, 1 - 0.999 ** t
-                Wl, bl = params[li]
-                params[li] = (Wl - lr * (mW / c1) / (np.sqrt(vW / c2) + 1e-8),
-                              bl - lr * (mb / c1) / (np.sqrt(vb / c2) + 1e-8))
+def _mlp_gradient(params, X, Y, task, activation):
+    """Loss and its slope for every weight, both summed over the rows."""
+    acts = _mlp_forward(params, X, activation)
+    out = _softmax(acts[-1]) if task == "classification" else acts[-1]
+    loss = -(Y * np.log(out + 1e-12)).sum() if task == "classification" else ((out - Y) ** 2).sum() / 2
+    delta, slopes = out - Y, []
+    for at in range(len(params) - 1, -1, -1):
+        slopes.append((acts[at].T @ delta, delta.sum(0)))
+        if at:
+            delta = (delta @ params[at][0].T) * (1 - acts[at] ** 2 if activation == "tanh" else acts[at] > 0)
+    return float(loss), _flat(slopes[::-1])
+
+
+def _flat(params) -> np.ndarray:
+    return np.concatenate([part for W, b in params for part in (W.ravel(), b)])
+
+
+def _layers(flat: np.ndarray, sizes: list[int]) -> list:
+    params, at = [], 0
+    for a, b in zip(sizes[:-1], sizes[1:]):
+        params.append((flat[at:at + a * b].reshape(a, b), flat[at + a * b:at + a * b + b]))
+        at += a * b + b
     return params
 
 
@@ -315,71 +310,74 @@ class MlpFitted:
         return _proba_to_outputs(df, proba(vector_to_array(F.col("features"))), self.n_classes == 2)
 
 
+def _mlp_local(flat, sizes, X, Y, task, alpha, lr, epochs, batch, seed, activation):
+    """A few epochs of Adam on one block of rows, starting from the shared weights."""
+    rng = np.random.default_rng(seed)
+    decay = _flat([(np.full((a, b), alpha), np.zeros(b)) for a, b in zip(sizes[:-1], sizes[1:])])
+    m, v, step = np.zeros_like(flat), np.zeros_like(flat), 0
+    for _ in range(epochs):
+        order = rng.permutation(len(X))
+        for lo in range(0, len(X), batch):
+            idx = order[lo:lo + batch]
+            g = (_mlp_gradient(_layers(flat, sizes), X[idx], Y[idx], task, activation)[1] + decay * flat) / len(idx)
+            step += 1
+            m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+            flat = flat - lr * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+    return flat
+
+
 def mlp(split: SupervisedSplit, hidden: tuple[int, ...] = (64, 32), alpha: float = 1e-4, lr: float = 1e-3,
         max_epochs: int = 500, local_epochs: int = 10, patience: int = 3, batch: int = 200,
         activation: str = "relu") -> MlpFitted:
-    """Relu or tanh network, softmax (classes) or linear (standardised target) output."""
-    task = split.task
+    """Relu or tanh network, softmax (classes) or linear (standardised target) output.
+
+    A hash of the key deals the rows to blocks of about ``MLP_BLOCK``. Each round trains every block for
+    ``local_epochs`` from the shared weights, and Spark averages what they learned. Blocks follow from the
+    keys alone, so neither cores nor partitions change the model. A tenth of the rows is held out; training
+    ends after ``patience`` rounds that do not lower its loss, and keeps the best weights.
+    """
+    task, k = split.task, len(split.classes) if split.task == "classification" else 1
+    st = split.train.agg(F.avg("label"), F.stddev_pop("label"), F.count(F.lit(1)),
+                         Summarizer.mean(F.col("features")), Summarizer.std(F.col("features"))).first()
+    ym, ys = (float(st[0] or 0.0), float(st[1] or 1.0)) if task == "regression" else (0.0, 1.0)
+    # encoded columns may be thousands wide, so training sees all of them at one scale
+    middle, width = st[3].toArray(), np.where(st[4].toArray() > 0, st[4].toArray(), 1.0)
+    order = row_hash("mlp-order", split.key_cols)
     data = split.train.select(vector_to_array(F.col("features")).alias("x"), F.col("label"),
-                              (row_hash("mlp-valid", split.key_cols) % F.lit(10) == 0).alias("valid"))
-    st = data.filter(~F.col("valid")).agg(F.avg("label"), F.stddev_pop("label"), F.count(F.lit(1))).first()
-    ym, ys = (float(st[0]), float(st[1] or 1.0)) if task == "regression" else (0.0, 1.0)
-    n_total = int(st[2])
-    # enough rows per partition that each local run makes real progress before averaging
-    parts = max(1, min(split.train.sparkSession.sparkContext.defaultParallelism, n_total // MLP_ROWS_PER_PART))
-    data = materialize(data.repartition(parts))
-    k = len(split.classes) if task == "classification" else 1
+                              (row_hash("mlp-valid", split.key_cols) % F.lit(10) == 0).alias("valid"),
+                              (row_hash("mlp-block", split.key_cols) % F.lit(max(1, int(st[2]) // MLP_BLOCK))).alias("block"),
+                              order.alias("order"))
+    data = materialize(data.repartition("block").sortWithinPartitions("block", "order", "label", "x"))
     sizes = [split.n_features, *hidden, k]
     rng = np.random.default_rng(SEED)
-    params = []
-    for a, b_ in zip(sizes[:-1], sizes[1:]):
-        lim = math.sqrt(6.0 / (a + b_))
-        params.append((rng.uniform(-lim, lim, (a, b_)), np.zeros(b_)))
-    best, best_params, bad, history = math.inf, params, 0, []
-    rounds = max(1, max_epochs // local_epochs)
-    for rnd in range(rounds):
-        cur = params
-
-        def local(it, cur=cur, rnd=rnd):
-            for pdf in it:
-                if pdf.empty:
-                    continue
-                X = np.array(pdf["x"].tolist(), dtype=float)
-                y = pdf["label"].to_numpy(dtype=float)
-                vmask = pdf["valid"].to_numpy(dtype=bool)
-                Y = np.eye(k)[y.astype(int)] if task == "classification" else ((y - ym) / ys)[:, None]
-                Xv, Yv = X[vmask], Y[vmask]
-                vloss = 0.0
-                if len(Xv):
-                    out = _mlp_forward(cur, Xv, activation)[-1]
-                    if task == "classification":
-                        vloss = float(-(Yv * np.log(_softmax(out) + 1e-12)).sum())
-                    else:
-                        vloss = float(((out - Yv) ** 2).sum())
-                Xt, Yt = X[~vmask], Y[~vmask]
-                newp = _mlp_local(cur, Xt, Yt, task, alpha, lr, local_epochs, batch, SEED + rnd, n_total, activation) if len(Xt) else cur
-                flat = np.concatenate([np.concatenate([Wl.ravel(), bl]) for Wl, bl in newp])
-                yield pd.DataFrame({"w": [flat.tolist()], "n": [len(Xt)], "vloss": [vloss], "nv": [len(Xv)]})
-
-        rows = data.mapInPandas(local, "w array<double>, n long, vloss double, nv long").collect()
-        tot_n = sum(r["n"] for r in rows)
-        flat = sum(np.asarray(r["w"]) * r["n"] for r in rows) / max(tot_n, 1)
-        vloss = sum(r["vloss"] for r in rows) / max(1, sum(r["nv"] for r in rows))
-        history.append(vloss)
-        if vloss < best - 1e-4:
-            best, best_params, bad = vloss, cur, 0
+    flat = _flat([(rng.uniform(-lim, lim, (a, b)), np.zeros(b))
+                  for a, b in zip(sizes[:-1], sizes[1:]) for lim in (math.sqrt(6.0 / (a + b)),)])
+    best, best_flat, bad, history = math.inf, flat, 0, []
+    for rnd in range(max(1, max_epochs // local_epochs)):
+        def learn(rows, flat=flat, rnd=rnd):
+            """Held-out rows and their loss, other rows, and the weights learned from these times their number."""
+            X, y = (np.stack(rows["x"].to_numpy()).astype(float) - middle) / width, rows["label"].to_numpy(dtype=float)
+            out = rows["valid"].to_numpy(dtype=bool)
+            Y = np.eye(k)[y.astype(int)] if task == "classification" else ((y - ym) / ys)[:, None]
+            loss = _mlp_gradient(_layers(flat, sizes), X[out], Y[out], task, activation)[0]
+            seed = [SEED, rnd, int(rows["block"].iloc[0])]
+            new = _mlp_local(flat, sizes, X[~out], Y[~out], task, alpha, lr, local_epochs, batch, seed, activation)
+            return np.concatenate([[out.sum(), loss, (~out).sum()], new * (~out).sum()])
+
+        held, loss, n, *learned = _partition_sums(data, learn, 3 + len(flat), whole="block")
+        history.append(float(loss / max(held, 1)))
+        if history[-1] < best - 1e-4:
+            best, best_flat, bad = history[-1], flat, 0
         else:
             bad += 1
             if bad >= patience:
                 break
-        params, off = [], 0
-        for a, b_ in zip(sizes[:-1], sizes[1:]):
-            Wl = flat[off:off + a * b_].reshape(a, b_)
-            off += a * b_
-            bl = flat[off:off + b_]
-            off += b_
-            params.append((Wl, bl))
-    return MlpFitted(best_params, task, ym, ys, k, history, activation)
+        if n:
+            flat = np.array(learned) / n
+    # without held-out rows there is nothing to choose by
+    (W, b), *rest = _layers(best_flat if held else flat, sizes)
+    W = W / width[:, None]  # the first layer takes over the scaling
+    return MlpFitted([(W, b - middle @ W), *rest], task, ym, ys, k, history, activation)
 
 
 # ---------------------------------------------------------------- extremely randomised trees

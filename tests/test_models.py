@@ -1,5 +1,7 @@
 """Learners on small made-up tables with planted structure."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from tabwright.models import boosting, custom, mllib, saved
 from tabwright.models import unsupervised as U
 from tabwright.models.base import supervised_split
 from tabwright.operators import metrics as M
+from tabwright.operators.prep import ColumnPrep
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +114,20 @@ def test_regressors_explain_variance(learnable, learner):
     assert M.regression_scores(p)["r2"] > 0.6
 
 
+def test_network_depends_on_rows_but_not_on_their_partitions(spark, learnable, monkeypatch):
+    monkeypatch.setattr(custom, "MLP_BLOCK", 100)
+    wide = learnable.withColumn("x2", F.col("x2") * 50_000)
+    split = supervised_split(wide, "amount", ["x1", "x2"], "regression", ["id"],
+                             config=[ColumnPrep(c, "numeric", "median", "None", None, False) for c in ("x1", "x2")])
+    found = []
+    for parts in (1, 7):
+        found.append(custom.mlp(replace(split, train=split.train.repartition(parts)), max_epochs=200))
+    for (W, b), (V, c) in zip(found[0].params, found[1].params):
+        assert np.allclose(W, V, rtol=1e-6, atol=1e-12) and np.allclose(b, c, rtol=1e-6, atol=1e-9)
+    p = found[0].predict(split.test).select(F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+    assert M.regression_scores(p)["r2"] > 0.9
+
+
 @pytest.mark.parametrize("task", ["classification", "regression"])
 def test_extra_trees_grow_without_rows_on_the_driver(learnable, monkeypatch, task):
     s = supervised_split(learnable, "y" if task == "classification" else "amount", ["x1", "x2"], task, ["id"])

@@ -1,17 +1,20 @@
 """Stand-alone imputers, encoders and scalers.
 
-Each ``fit_*`` runs one aggregate over the training rows and returns plain
-numbers; each ``apply_*`` is a projection with those numbers as literals, so
-new rows are scored without joins or shuffles.
+Fills, one-hot levels and scales are plain numbers and texts, applied as
+literals in a projection. Ordinal and target encodings are tables with a row
+per level, written once and joined to the rows. Spark broadcasts such a table
+where its measured size allows and shuffles it otherwise, so a column may have
+any number of levels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import category_text, q, to_number
 from tabwright.operators.quantiles import exact_quantiles
+from tabwright.session import materialize
 
 MAX_LEVELS = 100_000
 
@@ -93,57 +96,60 @@ def onehot(df: DataFrame, levels: dict[str, list[str]], keep: list[str]) -> Data
     return df.select(*[q(k) for k in keep], *cols)
 
 
-def _map(d: dict) -> Column:
-    return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(float(v)))])
+def _with_level(df: DataFrame, col: str, table: DataFrame, name: str) -> DataFrame:
+    """``df`` with the ``value`` of its level as column ``name``; NULL where the table lacks the level."""
+    known = table.select(F.col("level").alias("__level"), F.col("value").alias(name))
+    return df.join(known, category_text(q(col), df.schema[col].dataType).eqNullSafe(F.col("__level")), "left").drop("__level")
 
 
-def ordinal(df: DataFrame, levels: dict[str, list[str]], keep: list[str], suffix: str = "_code") -> DataFrame:
-    """Zero-based position among the sorted training levels; unseen -1; NULL stays NULL."""
-    cols = []
-    for c, lv in levels.items():
-        x = category_text(q(c), df.schema[c].dataType)
-        code = F.coalesce(F.try_element_at(_map({v: i for i, v in enumerate(lv)}), x), F.lit(-1.0)) if lv else F.lit(-1.0)
-        cols.append(F.when(x.isNotNull(), code).cast("double").alias(f"{c}{suffix}"))
-    return df.select(*[q(k) for k in keep], *cols)
+def fit_ordinal(df: DataFrame, col: str) -> DataFrame:
+    """Level and value, its zero-based position among the sorted non-null levels (code-point order)."""
+    levels = df.select(category_text(q(col), df.schema[col].dataType).alias("level")).filter("level IS NOT NULL").distinct()
+    # each part holds one range of levels, so a position is the one in the part plus all levels in earlier parts
+    ranges = materialize(levels.repartitionByRange("level").withColumn("part", F.spark_partition_id()))
+    before, starts = 0, []
+    for r in ranges.groupBy("part").count().orderBy("part").collect():
+        starts.append((r["part"], before))
+        before += r["count"]
+    start = df.sparkSession.createDataFrame(starts, "part int, start long")
+    place = F.row_number().over(Window.partitionBy("part").orderBy("level"))
+    return materialize(ranges.withColumn("place", place).join(start, "part")
+                       .select("level", (F.col("start") + F.col("place") - 1).cast("double").alias("value")))
 
 
-def fit_target_encoding(df: DataFrame, col: str, y: Column) -> tuple[dict, float | None, float]:
-    """Smoothed level means of ``y``: (table for non-null levels, value for NULL, global mean).
+def ordinal(df: DataFrame, codes: dict[str, DataFrame], keep: list[str], suffix: str = "_code") -> DataFrame:
+    """Positions from ``fit_ordinal`` per column; unseen levels give -1, NULL stays NULL."""
+    out = df
+    for i, (c, table) in enumerate(codes.items()):
+        out = _with_level(out, c, table, f"__code_{i}")
+    return out.select(*[q(k) for k in keep], *[
+        F.when(category_text(q(c), df.schema[c].dataType).isNotNull(), F.coalesce(f"__code_{i}", F.lit(-1.0))).alias(f"{c}{suffix}")
+        for i, c in enumerate(codes)])
 
-    lam = n_c * v / (n_c * v + var_c) with population variances; lam = 1 when
-    that denominator is 0. A NULL level is a level of its own.
-    """
-    x = category_text(q(col), df.schema[col].dataType)
-    stats = (df.select(x.alias("v"), y.cast("double").alias("y"))
-             .groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"), F.sum(F.col("y") * F.col("y")).alias("ss")))
-    rows = stats.limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError("too many levels to hold as literals")
-    n = sum(r["n"] for r in rows)
-    s = sum(r["s"] for r in rows)
-    ss = sum(r["ss"] for r in rows)
-    m = s / n
-    v = max(ss / n - m * m, 0.0)
-    table, null_value = {}, None
-    for r in rows:
-        mean_c = r["s"] / r["n"]
-        var_c = max(r["ss"] / r["n"] - mean_c * mean_c, 0.0)
-        den = r["n"] * v + var_c
-        lam = 1.0 if den == 0 else r["n"] * v / den
-        e = lam * mean_c + (1 - lam) * m
-        if r["v"] is None:
-            null_value = e
-        else:
-            table[r["v"]] = e
-    return table, null_value, m
 
+def fit_target_encoding(df: DataFrame, col: str, y: Column) -> tuple[DataFrame, float | None]:
+    """Smoothed mean of ``y`` per level (level, value) and over all rows; NULL is a level of its own.
 
-def apply_target_encoding(df: DataFrame, col: str, table: dict, null_value: float | None, m: float,
-                          name: str) -> Column:
-    x = category_text(q(col), df.schema[col].dataType)
-    hit = F.try_element_at(_map(table), x) if table else F.lit(None).cast("double")
-    return F.when(x.isNull(), F.lit(m if null_value is None else null_value)).otherwise(
-        F.coalesce(hit, F.lit(m))).cast("double").alias(name)
+    lam = n_c * v / (n_c * v + var_c) with population variances; lam = 1 when
+    that denominator is 0. The mean is null for an empty table.
+    """
+    n, s, ss = F.col("n"), F.col("s"), F.col("ss")
+    stats = materialize(df.select(category_text(q(col), df.schema[col].dataType).alias("level"), y.cast("double").alias("y"))
+                        .groupBy("level").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"), F.sum(F.col("y") * F.col("y")).alias("ss")))
+    rows, total, squares = stats.agg(F.sum("n"), F.sum("s"), F.sum("ss")).first()
+    if not rows:
+        return stats.select("level", F.lit(None).cast("double").alias("value")), None
+    m = total / rows
+    v = max(squares / rows - m * m, 0.0)
+    spread = n * F.lit(v) + F.greatest(ss / n - (s / n) * (s / n), F.lit(0.0))
+    lam = F.when(spread == 0, 1.0).otherwise(n * F.lit(v) / F.when(spread != 0, spread))
+    return stats.select("level", (lam * s / n + (1 - lam) * F.lit(m)).alias("value")), m
+
+
+def apply_target_encoding(df: DataFrame, col: str, table: DataFrame, m: float | None, keep: list[str], name: str) -> DataFrame:
+    """``keep`` and the encoding of ``col`` as ``name``; levels that training lacks, NULL too, get ``m``."""
+    return _with_level(df, col, table, "__encoded").select(
+        *[q(k) for k in keep], F.coalesce("__encoded", F.lit(m).cast("double")).alias(name))
 
 
 def fit_scaler(df: DataFrame, cols: list[str], kind: str) -> dict[str, tuple[float, float]]:

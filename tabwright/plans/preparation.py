@@ -36,56 +36,57 @@ def manual_prep_config(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame([p.row() for p in merged], PR.CONFIG_SCHEMA)
 
 
-def _train_and_new(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return cleaned_applications(spark, base).table, read_table(spark, base, "new_applications")
+def _train_and_new(spark: SparkSession, base: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The cleaned training rows and the new ones, of which only ``columns`` are read."""
+    return cleaned_applications(spark, base, columns=columns).table, read_table(spark, base, "new_applications")
 
 
 def impute_numeric(spark: SparkSession, base: str) -> DataFrame:
     """Median, mean, most frequent and zero fills learned on the cleaned table, applied to new rows."""
-    train, new = _train_and_new(spark, base)
     spec = {"age": "median", "annual_income": "mean", "n_dependents": "most_frequent", "debt_ratio": "constant"}
+    train, new = _train_and_new(spark, base, list(spec))
     fills = E.fit_impute(train, spec)
     return E.apply_impute(new, {c: float(v) for c, v in fills.items()}, ["application_id"])
 
 
 def impute_categorical(spark: SparkSession, base: str) -> DataFrame:
     """'missing' for employment, training mode for channel and employer_sector, on new rows."""
-    train, new = _train_and_new(spark, base)
-    fills = E.fit_impute(train, {"employment": "missing", "channel": "most_frequent",
-                                 "employer_sector": "most_frequent"})
+    spec = {"employment": "missing", "channel": "most_frequent", "employer_sector": "most_frequent"}
+    train, new = _train_and_new(spark, base, list(spec))
+    fills = E.fit_impute(train, spec)
     return E.apply_impute(new, fills, ["application_id"])
 
 
 def missing_indicators(spark: SparkSession, base: str) -> DataFrame:
     """0/1 missing flags on new rows for the columns that had NULLs in training."""
-    train, new = _train_and_new(spark, base)
-    cols = E.fit_null_presence(train, ["age", "annual_income", "debt_ratio", "n_dependents", "term_months"])
+    looked_at = ["age", "annual_income", "debt_ratio", "n_dependents", "term_months"]
+    train, new = _train_and_new(spark, base, looked_at)
+    cols = E.fit_null_presence(train, looked_at)
     return E.apply_indicators(new, cols, ["application_id"])
 
 
 def onehot_encode(spark: SparkSession, base: str) -> DataFrame:
     """employment and home_owner one-hot columns from training levels, on new rows."""
-    train, new = _train_and_new(spark, base)
+    train, new = _train_and_new(spark, base, ["employment", "home_owner"])
     return E.onehot(new, E.fit_levels(train, ["employment", "home_owner"]), ["application_id"])
 
 
 def ordinal_encode(spark: SparkSession, base: str) -> DataFrame:
     """employer_sector as its rank among training levels (unseen -1), on new rows."""
-    train, new = _train_and_new(spark, base)
-    return E.ordinal(new, E.fit_levels(train, ["employer_sector"]), ["application_id"])
+    train, new = _train_and_new(spark, base, ["employer_sector"])
+    return E.ordinal(new, {"employer_sector": E.fit_ordinal(train, "employer_sector")}, ["application_id"])
 
 
 def target_encode(spark: SparkSession, base: str) -> DataFrame:
     """employer_sector as its smoothed default rate learned on training, on new rows."""
-    train, new = _train_and_new(spark, base)
+    train, new = _train_and_new(spark, base, ["employer_sector"])
     y = (q(TARGET) == F.lit("yes")).cast("double")
-    table, null_value, m = E.fit_target_encoding(train, "employer_sector", y)
-    return new.select("application_id",
-                      E.apply_target_encoding(new, "employer_sector", table, null_value, m, "employer_sector_te"))
+    table, mean = E.fit_target_encoding(train, "employer_sector", y)
+    return E.apply_target_encoding(new, "employer_sector", table, mean, ["application_id"], "employer_sector_te")
 
 
 def _scaled(spark: SparkSession, base: str, kind: str) -> DataFrame:
-    train, new = _train_and_new(spark, base)
+    train, new = _train_and_new(spark, base, SCALED)
     return E.apply_scaler(new, E.fit_scaler(train, SCALED, kind), ["application_id"])
 
 

@@ -46,13 +46,31 @@ def test_prep_json_round_trip(spark):
 
 def test_target_encoding_formula(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 0.0), ("b", 1.0), (None, 0.0)], "c string, y double")
-    table, null_value, m = E.fit_target_encoding(df, "c", F.col("y"))
+    levels, m = E.fit_target_encoding(df, "c", F.col("y"))
+    table = {r["level"]: r["value"] for r in levels.collect()}
     v = 0.25  # population variance of y
     lam_a = 2 * v / (2 * v + 0.25)
     assert m == pytest.approx(0.5)
     assert table["a"] == pytest.approx(lam_a * 0.5 + (1 - lam_a) * 0.5)
     assert table["b"] == pytest.approx(1.0)
-    assert null_value == pytest.approx(0.0)
+    assert table[None] == pytest.approx(0.0)
+    new = spark.createDataFrame([(1, "b"), (2, None), (3, "z")], "id long, c string")
+    got = {r["id"]: r["c_te"] for r in E.apply_target_encoding(new, "c", levels, m, ["id"], "c_te").collect()}
+    assert got == pytest.approx({1: 1.0, 2: 0.0, 3: 0.5})
+    assert E.apply_target_encoding(new, "c", *E.fit_target_encoding(df.limit(0), "c", F.col("y")), ["id"], "c_te").first()["c_te"] is None
+
+
+def test_a_million_levels_are_encoded(spark):
+    df = spark.range(1_000_000).select(F.format_string("%07d", "id").alias("level"), (F.col("id") % 2).alias("y"), "id")
+    df = df.union(spark.createDataFrame([(None, 1, -1)], "level string, y long, id long"))
+    codes = E.fit_ordinal(df, "level")
+    found = E.ordinal(df, {"level": codes}, ["id"])
+    assert found.filter("level_code = id").count() == 1_000_000 and found.filter("level_code IS NULL").count() == 1
+    unseen = spark.createDataFrame([("new", 0)], "level string, value long")
+    assert [tuple(r) for r in E.ordinal(unseen, {"level": codes}, ["value"]).collect()] == [(0, -1.0)]
+    table, mean = E.fit_target_encoding(df, "level", F.col("y"))
+    found = E.apply_target_encoding(df, "level", table, mean, ["y"], "te")
+    assert found.count() == 1_000_001 and found.filter("abs(te - y) > 1e-9").count() == 0
 
 
 def test_manual_config_merge():

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import category_text, q
+from tabwright.functions.columns import category_text, is_numeric_type, q
 from tabwright.operators import clean as C
 from tabwright.operators import encoders as E
 from tabwright.operators import prep as PR
+from tabwright.operators.drift import column_drift
 from tabwright.plans.cleaning import user_overrides
 from tabwright.plans.common import APPLICATION_FEATURES, cleaned_applications
 from tabwright.sources.tables import read_table
@@ -120,6 +121,15 @@ def prepare_matrix(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(model.layout(), "position int, name string, source string, role string, width int")
 
 
+def scoring_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Where new applications differ from the training rows: missing values, shifts and unknown levels per model feature."""
+    before = cleaned_applications(spark, base, columns=APPLICATION_FEATURES).table
+    now = C.drop_duplicate_rows(read_table(spark, base, "new_applications"))
+    used = [c for c in APPLICATION_FEATURES if c in before.columns]
+    numeric = [c for c in used if is_numeric_type(before.schema[c].dataType)]
+    return column_drift(before, now, numeric, [c for c in used if c not in numeric])
+
+
 def encode_label(spark: SparkSession, base: str) -> DataFrame:
     """Class text to zero-based index (code-point order) for defaulted and grade."""
     rows = []

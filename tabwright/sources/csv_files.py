@@ -1,8 +1,8 @@
-"""CSV files on shared storage, read with a dialect sniffed from a bounded head.
+"""CSV files on shared storage, read with a sniffed dialect.
 
-The head (first lines of the files) picks the charset and the delimiter;
-the whole files are then read by Spark's CSV source in parallel, with the
-missing-value tokens turned into NULL and the header names cleaned.
+All lines decide on the charset and the header on the delimiter; the files
+are then read by Spark's CSV source in parallel, with the missing-value
+tokens turned into NULL and the header names cleaned.
 """
 
 from __future__ import annotations
@@ -12,20 +12,13 @@ from pyspark.sql import functions as F
 
 from tabwright.sources.uploads import NULL_TOKENS, clean_headers, sniff_delimiter
 
-HEAD_LINES = 1000
-REPLACEMENT = "\ufffd"
-
 
 def sniff(spark: SparkSession, path: str, encoding: str | None = None) -> tuple[str, str, list[str]]:
-    """(charset, delimiter, raw header fields) from at most ``HEAD_LINES`` lines."""
-    charsets = [encoding] if encoding else ["UTF-8", "windows-1256"]
-    chosen = charsets[-1]
-    for cs in charsets:
-        head = [r[0] for r in spark.read.option("encoding", cs).option("lineSep", "\n")
-                .csv(path, sep="\u0001", quote="\u0000").limit(HEAD_LINES).collect()]
-        if not any(REPLACEMENT in (h or "") for h in head):
-            chosen = cs
-            break
+    """(charset, delimiter, raw header fields); files in which any line is not valid UTF-8 count as Windows-1256."""
+    chosen = encoding
+    if chosen is None:
+        foreign = spark.read.text(path).filter(~F.is_valid_utf8("value"))
+        chosen = "UTF-8" if foreign.isEmpty() else "windows-1256"
     first = [r[0] for r in spark.read.option("encoding", chosen).csv(path, sep="\u0001", quote="\u0000")
              .limit(1).collect()]
     header = (first[0] or "").lstrip("\ufeff").rstrip("\r") if first else ""

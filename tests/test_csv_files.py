@@ -19,3 +19,11 @@ def test_read_utf8_bom_pipe_and_cp1256_semicolon(spark):
     df = read_csv(spark, os.path.join(d, "b.csv"))
     assert df.columns == ["الاسم", "العمر"]
     assert sorted(r["العمر"] for r in df.collect() if r["العمر"] is not None) == [30]
+
+
+def test_charset_follows_from_all_lines(spark):
+    d = tempfile.mkdtemp(prefix="tabwright-csv-")
+    # made-up file whose only Arabic name comes late
+    with open(os.path.join(d, "late.csv"), "wb") as f:
+        f.write(b"name,n\n" + b"x,1\n" * 3000 + "علي,2\n".encode("cp1256"))
+    assert read_csv(spark, os.path.join(d, "late.csv")).filter("n = 2").first()["name"] == "علي"

@@ -158,6 +158,41 @@ def cross_validate(spark: SparkSession, base: str) -> DataFrame:
 MODEL_NAME = "  Risk model v3! "
 
 
+def backtest(df: DataFrame, target: str, positive: str, features: list[str], key: list[str], happened: str, known: str, fit=mllib.logistic) -> list[dict]:
+    """Scores of a classifier refitted before each calendar quarter of ``happened`` and tried on that quarter.
+
+    A row is learned from once ``happened`` and ``known`` both lie before the quarter. Quarters without rows
+    on either side are left out, as are rows without a time; where either side holds one class only, the scores are null.
+    """
+    quarter = F.date_trunc("quarter", q(happened))
+    starts = [r[0] for r in df.select(quarter.cast("date").alias("d")).filter("d IS NOT NULL").distinct().orderBy("d").collect()]
+    out = []
+    for start in starts:
+        before = F.lit(start).cast("timestamp")
+        train, test = df.filter((q(happened) < before) & (q(known) < before)), df.filter(quarter == before)
+        (n_train, good_train), (n_test, good_test) = (
+            d.agg(F.count(F.lit(1)), F.count_if(q(target) == F.lit(positive))).first() for d in (train, test))
+        if not n_train or not n_test:
+            continue
+        row = {"quarter": start, "n_train": n_train, "n_test": n_test, "n_yes": good_test, "pr_auc": None, "balanced_accuracy": None}
+        if 0 < good_train < n_train and 0 < good_test < n_test:
+            split = prepare_pair(train, test, target, features, "classification", key)
+            found = materialize(fit(split).predict(split.test).select(
+                q(target).alias("actual"), split.decode(F.col("prediction")).alias("predicted"),
+                (F.col("score") if split.classes[1] == positive else -F.col("score")).alias("score")))
+            row["pr_auc"] = M.average_precision(found, "actual", "score", positive)
+            row["balanced_accuracy"] = M.classification_scores(found)["balanced_accuracy"]
+        out.append(row)
+    return out
+
+
+def backtest_default_risk(spark: SparkSession, base: str) -> DataFrame:
+    """The logistic default model through time: each quarter's applications scored by what was known before it."""
+    df = cleaned_applications(spark, base, columns=[*APPLICATION_FEATURES, "applied_at"]).table
+    rows = backtest(df, "defaulted", "yes", APPLICATION_FEATURES, APPLICATION_KEY, "applied_at", "received_at")
+    return _table(spark, rows, "quarter date, n_train bigint, n_test bigint, n_yes bigint, pr_auc double, balanced_accuracy double")
+
+
 def _fit_forest(spark: SparkSession, base: str):
     split = default_split(spark, base)
     fitted = mllib.random_forest(split)

@@ -10,13 +10,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import nan_to_null, q
+from tabwright.functions.columns import is_numeric_type, nan_to_null, q
 from tabwright.models import unsupervised as U
 from tabwright.operators import metrics as M
+from tabwright.operators import outliers as O
 from tabwright.operators import prep as PR
+from tabwright.operators.clean import clean_table
 from tabwright.operators.profile import missing_pct
 from tabwright.operators.silhouettes import fit_cells, silhouette
-from tabwright.plans.common import READINGS, complete_readings, measurements_dedup, standardized
+from tabwright.plans.common import (APPLICATION_FEATURES, APPLICATION_KEY, READINGS, applications, complete_readings,
+                                    measurements_dedup, standardized)
 from tabwright.session import materialize, ship_package, work_path
 
 FEATURE_NAMES = [f"x{i}" for i in range(len(READINGS))]
@@ -148,6 +151,24 @@ def export_labeled(spark: SparkSession, base: str, clustering: str = "kmeans", d
     return spark.read.parquet(f"{out}/{clustering}").join(spark.read.parquet(f"{out}/{detector}").select("sample_id", "is_anomaly"), "sample_id")
 
 
+def segment_applicants(spark: SparkSession, base: str, segments: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The segment of every applicant by numeric and text features; writes the rows and the mean of each numeric feature per segment."""
+    ship_package(spark)
+    out = out_dir or work_path(spark, "segments")
+    raw = applications(spark, base).select(*APPLICATION_KEY, *APPLICATION_FEATURES)
+    df = clean_table(raw, None).table
+    df = O.apply_action(df, O.fit_iqr(df, ["age", "annual_income", "debt_ratio"]), "clip")
+    features = [c for c in APPLICATION_FEATURES if c in df.columns]
+    model = PR.fit_prep(df, PR.auto_config(df, features, supervised=False))
+    points = materialize(model.transform(df, keep=[*APPLICATION_KEY, *features], vector=None, array="x"))
+    centres, _ = U.kmeans(points, segments, n_init=10)
+    points.select(*APPLICATION_KEY, *features, U.nearest_centre(F.col("x"), centres).alias("segment")).write.mode("overwrite").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    means = [F.avg(q(c)).alias(c) for c in features if is_numeric_type(df.schema[c].dataType)]
+    rows.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), *means).write.mode("overwrite").parquet(f"{out}/profile")
+    return rows.select(*APPLICATION_KEY, "segment")
+
+
 # ---------------------------------------------------------------- leaderboards
 
 def _cluster_row(df: DataFrame, name: str) -> tuple:

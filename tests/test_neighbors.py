@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from tabwright.models import neighbors as NB
@@ -82,3 +83,13 @@ def test_pca_and_svd_match_numpy(spark):
     _, _, vt = np.linalg.svd(X, full_matrices=False)
     for a, b in zip(s.components, vt[:2]):
         assert abs(abs(a @ b) - 1) < 1e-8
+
+
+def test_further_cells_return_only_rows_within_reach():
+    rng = np.random.default_rng(2)
+    Q, R = rng.normal(0, 1, (40, 3)), rng.normal(0, 1, (300, 3))
+    q = pd.DataFrame({"qid": np.arange(40), "x": list(Q), "reach": 0.5})
+    got = NB._top(20, False, True)(q, pd.DataFrame({"rid": np.arange(300), "x": list(R), "payload": 0.0}))
+    d = np.sqrt(((Q[:, None] - R[None]) ** 2).sum(-1))
+    want = {(i, j) for i in range(40) for j in np.argsort(d[i])[:20] if d[i, j] <= 0.5}
+    assert 0 < len(want) < 800 and set(zip(got["qid"], got["rid"])) == want

@@ -93,3 +93,11 @@ def test_further_cells_return_only_rows_within_reach():
     d = np.sqrt(((Q[:, None] - R[None]) ** 2).sum(-1))
     want = {(i, j) for i in range(40) for j in np.argsort(d[i])[:20] if d[i, j] <= 0.5}
     assert 0 < len(want) < 800 and set(zip(got["qid"], got["rid"])) == want
+
+
+def test_chains_send_few_rows_of_one_cluster_to_other_cells(spark, monkeypatch):
+    sent, meet = [], NB.PointCells.meet
+    monkeypatch.setattr(NB.PointCells, "meet", lambda self, q, *rest: sent.append(q.count()) or meet(self, q, *rest))
+    df = spark.createDataFrame([(i, [i % 40 / 10, i // 40 / 10]) for i in range(1600)], "pid long, x array<double>")
+    assert {r["label"] for r in NB.chained(df, 1.0, cell_rows=100).collect()} == {0}
+    assert sum(sent) < 1600

@@ -82,3 +82,11 @@ def test_boosting_ends_when_held_out_rows_gain_no_more(spark):
     y = np.where(rng.random(600) < 0.3, rng.integers(0, 2, 600), x[:, 0] > 0).astype(int)
     fitted = B.hist_boosting(made_split(spark, x, y, ["no", "yes"]), learning_rate=0.5, max_iter=60, patience=3)
     assert 1 <= len(fitted.rounds) < 30
+
+
+def test_stored_rows_are_held_together(spark):
+    rng = np.random.default_rng(4)
+    block = boosting.Block(rng.integers(0, 9, (3, 50)).astype(np.uint8), rng.random(50), rng.random(50), rng.random(50) > 0.9, rng.random((50, 2)))
+    batch = block.pack()
+    again, = boosting.Block.unpack(iter([batch]), 3, 2)
+    assert len(batch) == 1 and all((getattr(again, n) == getattr(block, n)).all() for n in boosting.Block.NAMES)

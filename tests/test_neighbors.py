@@ -101,3 +101,11 @@ def test_chains_send_few_rows_of_one_cluster_to_other_cells(spark, monkeypatch):
     df = spark.createDataFrame([(i, [i % 40 / 10, i // 40 / 10]) for i in range(1600)], "pid long, x array<double>")
     assert {r["label"] for r in NB.chained(df, 1.0, cell_rows=100).collect()} == {0}
     assert sum(sent) < 1600
+
+
+def test_kernel_values_times_projection_are_the_kernel_features():
+    L = np.random.default_rng(6).normal(0, 1, (30, 3))
+    K = U._kernel(pd.Series(list(L)), L, 0.7)
+    vals, vecs = np.linalg.eigh(K)
+    features = K @ (vecs / np.sqrt(vals))
+    assert np.allclose(features @ features.T, K)

@@ -86,7 +86,7 @@ def test_boosting_ends_when_held_out_rows_gain_no_more(spark):
 
 def test_stored_rows_are_held_together(spark):
     rng = np.random.default_rng(4)
-    block = boosting.Block(rng.integers(0, 9, (3, 50)).astype(np.uint8), rng.random(50), rng.random(50), rng.random(50) > 0.9, rng.random((50, 2)))
+    block = B.Block(rng.integers(0, 9, (3, 50)).astype(np.uint8), rng.random(50), rng.random(50), rng.random(50) > 0.9, rng.random((50, 2)), rng.random((50, 2)))
     batch = block.pack()
-    again, = boosting.Block.unpack(iter([batch]), 3, 2)
-    assert len(batch) == 1 and all((getattr(again, n) == getattr(block, n)).all() for n in boosting.Block.NAMES)
+    again, = B.Block.unpack(iter([batch]), 3, 2)
+    assert len(batch) == 1 and all((getattr(again, n) == getattr(block, n)).all() for n in B.Block.NAMES)

@@ -1,5 +1,6 @@
 """Boosted trees against cuts found by trying them all, and on rows they never saw."""
 
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -90,3 +91,27 @@ def test_stored_rows_are_held_together(spark):
     batch = block.pack()
     again, = B.Block.unpack(iter([batch]), 3, 2)
     assert len(batch) == 1 and all((getattr(again, n) == getattr(block, n)).all() for n in B.Block.NAMES)
+
+
+def test_rows_that_stop_early_cost_no_more_in_a_deep_tree():
+    """Of 200,000 rows all but 300 stop at the first cut, so 300 more cuts take about as long as one."""
+    def chain(depth: int) -> B.Tree:
+        inner = np.arange(2 * depth + 1) % 2 == 0
+        inner[-1] = False
+        at = np.arange(2 * depth + 1)
+        return B.Tree(np.where(inner, 0, -1), np.where(inner, at // 2, 0), np.where(inner, at + 1, -1), np.zeros(len(at)))
+
+    def seconds(tree: B.Tree) -> float:
+        took = []
+        for _ in range(5):
+            began = time.perf_counter()
+            tree.node_of(x)
+            took.append(time.perf_counter() - began)
+        return min(took)
+
+    x = np.zeros((200_000, 1))
+    x[:300, 0] = np.arange(1, 301)
+    found = chain(300).node_of(x)
+    assert found[300:].tolist() == [1] * (len(x) - 300)
+    assert found[:300].tolist() == [2 * v + 1 for v in range(1, 300)] + [600]
+    assert seconds(chain(300)) < 30 * seconds(chain(1))

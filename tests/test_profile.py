@@ -62,3 +62,16 @@ def test_describe_categorical_top_and_empty_column(spark):
     rows = {r["column"]: r for r in P.describe_categorical(df).collect()}
     assert (rows["c"]["count"], rows["c"]["unique"], rows["c"]["top"], rows["c"]["freq"]) == (4, 2, "a", 2)
     assert (rows["e"]["count"], rows["e"]["unique"], rows["e"]["top"]) == (0, 0, None)
+
+
+def test_distinct_values_are_counted_column_by_column(spark, monkeypatch):
+    """Counting them together would hold each row once per column."""
+    df = spark.createDataFrame([(1, "a", 0.0), (1, "A", -0.0), (2, None, None), (None, "a", 1.5)], "a int, b string, c double")
+    plans, kind = [], type(df)
+    for name in ("collect", "first"):
+        def seen(d, run=getattr(kind, name)):
+            plans.append(d._jdf.queryExecution().optimizedPlan().toString())
+            return run(d)
+        monkeypatch.setattr(kind, name, seen)
+    assert P.column_stats(df) == (4, {"a": (1, 2), "b": (1, 2), "c": (1, 2)})
+    assert plans and not any("Expand" in p for p in plans)

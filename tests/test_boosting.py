@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tabwright.models import adaboost as A
 from tabwright.models import boosting as B
 
 
@@ -115,3 +116,28 @@ def test_rows_that_stop_early_cost_no_more_in_a_deep_tree():
     assert found[300:].tolist() == [1] * (len(x) - 300)
     assert found[:300].tolist() == [2 * v + 1 for v in range(1, 300)] + [600]
     assert seconds(chain(300)) < 30 * seconds(chain(1))
+
+
+def test_adaboost_takes_one_pass_per_stump_and_equals_a_plain_loop(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 20, (400, 2)).astype(float)
+    y = ((x[:, 0] > 8) ^ (x[:, 1] > 14)).astype(int)
+    split, w, votes = made_split(spark, x, y, ["no", "yes"]), np.ones(400), np.zeros(400)
+    for _ in range(12):
+        def impurity(f, c):
+            sides = [w[m] @ np.eye(2)[y[m]] for m in (x[:, f] <= c, x[:, f] > c)]
+            return -sum((s ** 2).sum() / s.sum() for s in sides)
+        _, f, c = min((impurity(f, c), f, c) for f in (0, 1) for c in np.unique(x[:, f])[:-1])
+        left = x[:, f] <= c
+        guess = np.where(left, (w[left] @ np.eye(2)[y[left]]).argmax(), (w[~left] @ np.eye(2)[y[~left]]).argmax())
+        err = w[guess != y].sum() / w.sum()
+        alpha = np.log((1 - err) / err)
+        votes += alpha * np.where(guess == 1, 1, -1)
+        w = w * np.exp(alpha * (guess != y))
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("stumps", "AdaBoost")
+    fitted = A.adaboost_classifier(split, 12)
+    assert len(jobs.getJobIdsForGroup("stumps")) < 12 + 12  # a pass per round, besides bins and storing
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    out = fitted.outputs(x)
+    np.testing.assert_allclose(out[:, 1] - out[:, 0], votes, atol=1e-8)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.models import boosting, custom, mllib, saved
+from tabwright.models import adaboost, boosting, custom, mllib, saved
 from tabwright.models import unsupervised as U
 from tabwright.models.base import supervised_split
 from tabwright.operators import metrics as M
@@ -97,7 +97,7 @@ def test_classifiers_beat_baseline(learnable, learner):
     s = supervised_split(learnable, "y", ["x1", "x2"], "classification", ["id"])
     fit = {"logistic": mllib.logistic, "knn": custom.knn, "svc": custom.kernel_svc,
            "forest": lambda s: mllib.random_forest(s, 20, 5), "extra": lambda s: custom.extra_trees(s, 20, 6),
-           "mlp": lambda s: custom.mlp(s, max_epochs=60), "ada": lambda s: custom.adaboost_classifier(s, 10),
+           "mlp": lambda s: custom.mlp(s, max_epochs=60), "ada": lambda s: adaboost.adaboost_classifier(s, 10),
            "newton": lambda s: boosting.newton_boosting(s, 10)}[learner](s)
     p = fit.predict(s.test).select(F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
     assert M.classification_scores(p)["balanced_accuracy"] > 0.75
@@ -108,7 +108,7 @@ def test_regressors_explain_variance(learnable, learner):
     s = supervised_split(learnable, "amount", ["x1", "x2"], "regression", ["id"])
     fit = {"linear": mllib.linear, "ridge": mllib.ridge, "knn": custom.knn,
            "svr": lambda s: custom.kernel_svr(s, iters=80), "extra": lambda s: custom.extra_trees(s, 20, 6),
-           "ada": lambda s: custom.adaboost_regressor(s, 10), "newton": lambda s: boosting.newton_boosting(s, 20),
+           "ada": lambda s: adaboost.adaboost_regressor(s, 10), "newton": lambda s: boosting.newton_boosting(s, 20),
            "mlp": lambda s: custom.mlp(s, max_epochs=60)}[learner](s)
     p = fit.predict(s.test).select(F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
     assert M.regression_scores(p)["r2"] > 0.6
@@ -149,8 +149,8 @@ def test_extra_trees_grow_without_rows_on_the_driver(learnable, monkeypatch, tas
 def test_saved_pipeline_predicts_the_same(learnable, spark, tmp_path, learner):
     fit = {"forest": lambda s: mllib.random_forest(s, 5, 3), "knn": custom.knn, "svc": custom.kernel_svc,
            "extra": lambda s: custom.extra_trees(s, 5, 3), "mlp": lambda s: custom.mlp(s, max_epochs=10),
-           "ada": lambda s: custom.adaboost_classifier(s, 3), "newton": lambda s: boosting.newton_boosting(s, 3),
-           "svr": lambda s: custom.kernel_svr(s, iters=5), "r2": lambda s: custom.adaboost_regressor(s, 3)}[learner]
+           "ada": lambda s: adaboost.adaboost_classifier(s, 3), "newton": lambda s: boosting.newton_boosting(s, 3),
+           "svr": lambda s: custom.kernel_svr(s, iters=5), "r2": lambda s: adaboost.adaboost_regressor(s, 3)}[learner]
     value = learner in ("svr", "r2")
     s = supervised_split(learnable, "amount" if value else "y", ["x1", "x2"],
                          "regression" if value else "classification", ["id"])

@@ -141,3 +141,18 @@ def test_adaboost_takes_one_pass_per_stump_and_equals_a_plain_loop(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     out = fitted.outputs(x)
     np.testing.assert_allclose(out[:, 1] - out[:, 0], votes, atol=1e-8)
+
+
+def test_adaboost_regression_weighs_rows_by_their_errors(spark):
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 30, (500, 2)).astype(float)
+    y = 1e6 + 100 * np.sin(x[:, 0] / 4) + 40 * (x[:, 1] > 12)
+    fitted = A.adaboost_regressor(made_split(spark, x, y), 25)
+    assert len(fitted.models) > 11 and max(len(t.left) for t in fitted.models) <= 15
+    w = np.ones(500)
+    for tree, alpha in zip(fitted.models, fitted.alphas):
+        error = np.abs(tree.value[tree.node_of(x)] - y)
+        loss = w @ error / w.sum() / error.max()
+        assert alpha == pytest.approx(np.log((1 - loss) / loss))
+        w = w * np.exp(-alpha * (1 - error / error.max()))
+    assert 1 - ((fitted.outputs(x)[:, 0] - y) ** 2).mean() / y.var() > 0.9

@@ -156,3 +156,11 @@ def test_adaboost_regression_weighs_rows_by_their_errors(spark):
         assert alpha == pytest.approx(np.log((1 - loss) / loss))
         w = w * np.exp(-alpha * (1 - error / error.max()))
     assert 1 - ((fitted.outputs(x)[:, 0] - y) ** 2).mean() / y.var() > 0.9
+
+
+def test_long_tables_get_even_bins(spark, monkeypatch):
+    monkeypatch.setattr(B, "RANKED_ROWS", 100)
+    data = spark.range(0, 50_000, 1, 5).select(F.array(F.col("id").cast("double"), F.lit(1.0)).alias("x"))
+    ends, constant = B.bin_edges(data, 2, 50)
+    assert len(constant) == 0 and len(ends) == 49
+    np.testing.assert_allclose(ends, np.arange(1, 50) * 1000, atol=80)

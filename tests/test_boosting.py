@@ -164,3 +164,18 @@ def test_long_tables_get_even_bins(spark, monkeypatch):
     ends, constant = B.bin_edges(data, 2, 50)
     assert len(constant) == 0 and len(ends) == 49
     np.testing.assert_allclose(ends, np.arange(1, 50) * 1000, atol=80)
+
+
+def jobs_of(spark, work) -> int:
+    """Spark jobs that ``work`` runs."""
+    spark.sparkContext.setJobGroup(name := f"counted-{time.time()}", "counted")
+    work()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_a_level_of_a_regression_tree_takes_one_job(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, 2))
+    split = made_split(spark, x, np.sin(x[:, 0]) + x[:, 1])
+    assert jobs_of(spark, lambda: B.boost(split, rounds=12, max_leaves=8, max_depth=3)) < 12 * 3 + 18  # levels, besides bins and storing

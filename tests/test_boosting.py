@@ -179,3 +179,10 @@ def test_a_level_of_a_regression_tree_takes_one_job(spark):
     x = rng.normal(size=(400, 2))
     split = made_split(spark, x, np.sin(x[:, 0]) + x[:, 1])
     assert jobs_of(spark, lambda: B.boost(split, rounds=12, max_leaves=8, max_depth=3)) < 12 * 3 + 18  # levels, besides bins and storing
+
+
+def test_a_level_of_a_newton_tree_for_classes_takes_one_job(spark):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(400, 2))
+    split = made_split(spark, x, (np.sin(3 * x[:, 0]) + x[:, 1] > 0).astype(int), ["no", "yes"])
+    assert jobs_of(spark, lambda: B.newton_boosting(split, 10, max_depth=4)) < 10 * 4 + 18

@@ -186,3 +186,12 @@ def test_a_level_of_a_newton_tree_for_classes_takes_one_job(spark):
     x = rng.normal(size=(400, 2))
     split = made_split(spark, x, (np.sin(3 * x[:, 0]) + x[:, 1] > 0).astype(int), ["no", "yes"])
     assert jobs_of(spark, lambda: B.newton_boosting(split, 10, max_depth=4)) < 10 * 4 + 18
+
+
+def test_held_out_rows_cost_no_further_job(spark):
+    rng = np.random.default_rng(13)
+    x = rng.normal(size=(600, 2))
+    split = made_split(spark, x, (x[:, 0] * x[:, 1] > 0).astype(int), ["no", "yes"])
+    fitted = []
+    jobs = jobs_of(spark, lambda: fitted.append(B.hist_boosting(split, max_iter=8, max_leaves=4, patience=8)))
+    assert len(fitted[0].rounds) > 4 and jobs < 8 * 3 + 18  # four leaves take at most three levels

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.models.base import SupervisedSplit
+from tabwright.models.base import SupervisedSplit, add_up
 from tabwright.models.boosting import GrowingTree, Tree, bin_edges, binned_blocks, with_values
 
 BINS = 64
@@ -67,7 +67,7 @@ class StagedFitted:
 
 def _add(rows: RDD, sums) -> np.ndarray:
     """``sums(x, y, logs)`` of all blocks added up: bins (a row per feature), targets and logs of the weights."""
-    return rows.map(lambda block: sums(*block)).treeReduce(np.add)
+    return add_up(rows.map(lambda block: sums(*block)))
 
 
 def _start(split: SupervisedSplit) -> tuple[RDD, list[np.ndarray]]:
@@ -169,7 +169,7 @@ def adaboost_regressor(split: SupervisedSplit, n_estimators: int = 50, learning_
             error, w = np.abs(tree.value[tree.node_of(x.T)] - y), np.exp(logs + change(x, y, fresh) - shift)
             return error.max(initial=0.0), float(w @ error), float(w.sum())
 
-        most, wrong, total = rows.map(errors).treeReduce(lambda a, b: (max(a[0], b[0]), a[1] + b[1], a[2] + b[2]))
+        most, wrong, total = add_up(rows.map(errors), lambda a, b: (max(a[0], b[0]), a[1] + b[1], a[2] + b[2]))
         loss = wrong / total / most if most else 0.0
         if loss >= 0.5 and trees:
             break

@@ -195,3 +195,16 @@ def test_held_out_rows_cost_no_further_job(spark):
     fitted = []
     jobs = jobs_of(spark, lambda: fitted.append(B.hist_boosting(split, max_iter=8, max_leaves=4, patience=8)))
     assert len(fitted[0].rounds) > 4 and jobs < 8 * 3 + 18  # four leaves take at most three levels
+
+
+def test_adaboost_sums_of_few_tasks_need_no_shuffle(spark):
+    rng = np.random.default_rng(14)
+    x = rng.normal(size=(400, 2))
+    tracker, name = spark.sparkContext.statusTracker(), "stages of AdaBoost"
+    rows, _ = A._start(made_split(spark, x, x[:, 0], parts=8))
+    assert rows.getNumPartitions() == 8
+    spark.sparkContext.setJobGroup(name, name)
+    total = A._add(rows, lambda x, y, logs: np.array([len(y), y.sum()]))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert total.tolist() == pytest.approx([400, x[:, 0].sum()])
+    assert [len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(name)] == [1]
